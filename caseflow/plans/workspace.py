@@ -1,0 +1,40 @@
+"""Where jobs put what they write: below the cluster's shared checkpoint folder.
+
+The folder comes from the session setting ``spark.checkpoint.dir`` (or the
+context's checkpoint directory).  Only when neither is set, as in a local
+test session, a fresh folder is created and registered as the checkpoint
+directory, so lineage cuts and job outputs share one place.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import tempfile
+
+from pyspark.sql import SparkSession
+
+_SESSION_SETTING = "spark.checkpoint.dir"
+
+
+def work_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job outputs of this session."""
+    configured = spark.conf.get(_SESSION_SETTING, None)
+    if not configured:
+        configured = spark.sparkContext.getCheckpointDir()
+    if not configured:
+        configured = tempfile.mkdtemp(prefix="caseflow-work-")
+        spark.conf.set(_SESSION_SETTING, configured)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured.rstrip("/")
+
+
+def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A stable output folder for ``job`` run over the tables of ``data_dir``."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/caseflow/{tag}/{job}"
+
+
+def use_utc(spark: SparkSession) -> None:
+    """Show and write timestamps in UTC; all calendar logic is already zone-independent."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
