@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as white space at either end of a label: ASCII white space,
-# every Unicode separator (no-break space, thin spaces, ideographic space, line
+# Characters treated as white space at either end of a label: ASCII white space
+# (vertical tab included), every Unicode separator (no-break space, thin spaces, ideographic space, line
 # and paragraph separators), the information separators U+001C..U+001F and NEL.
-_WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+_WS = r"[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]"
 TRIM_PATTERN = rf"^{_WS}+|{_WS}+$"
 
 UNKNOWN_ACTIVITY = "UNKNOWN_ACTIVITY"

@@ -1,0 +1,2 @@
+SELECT CAST(range AS INTEGER) AS y
+FROM range((SELECT min(year(start_ts)) FROM clean_log), (SELECT max(year(start_ts)) FROM clean_log) + 2)
