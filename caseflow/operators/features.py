@@ -161,19 +161,35 @@ def mean_predictor_metrics(labelled: DataFrame, target: str = "encounter_duratio
     )
 
 
+def procedure_count_columns(procedures: F.Column, vocab: list[str]) -> list[F.Column]:
+    """Per vocabulary label, how many elements of a list match it after trimming (case kept).
+
+    Higher-order functions on each row's own list: no explode, no shuffle.
+    A null list gives null counts.
+    """
+    trimmed = F.transform(procedures, lambda e: trim_label(e))
+
+    def matches(label: str):
+        # A one-argument lambda: Spark passes (element, index) to two-argument ones.
+        return lambda e: e == F.lit(label)
+
+    return [F.size(F.filter(trimmed, matches(v))).cast("long") for v in vocab]
+
+
 def encode_procedure_lists(requests: DataFrame, vocab: list[str]) -> DataFrame:
     """Long-form counts ``(request_id, activity, n)`` of trimmed list elements in the vocabulary.
 
-    Each list is exploded (lists are small) and matched against the
-    broadcast vocabulary; null elements and unknown labels drop out.
+    Counts come from higher-order functions over each row's list, then only
+    the non-zero entries are exploded; requests never move between tasks.
+    Null elements and unknown labels drop out; null or empty lists give no rows.
     """
-    vocab_df = requests.sparkSession.createDataFrame([(v,) for v in vocab], "activity string")
-    elems = requests.select("request_id", F.explode("procedures").alias("_e")).select(
-        "request_id", trim_label("_e").alias("activity")
-    ).where(F.col("activity").isNotNull())
+    if not vocab:
+        return requests.sparkSession.createDataFrame([], "request_id bigint, activity string, n bigint")
+    counts = procedure_count_columns(F.col("procedures"), vocab)
+    as_map = F.map_from_arrays(F.array(*[F.lit(v) for v in vocab]), F.array(*counts))
     return (
-        elems.join(F.broadcast(vocab_df), "activity", "left_semi")
-        .groupBy("request_id", "activity").agg(F.count(F.lit(1)).alias("n"))
+        requests.where(F.size("procedures") > 0)
+        .select("request_id", F.explode(F.map_filter(as_map, lambda k, n: n > 0)).alias("activity", "n"))
     )
 
 
