@@ -1,7 +1,3 @@
 -- US federal and Massachusetts holidays for the UTC years of clean starts, plus the next year.
-SELECT date, name FROM (
-  SELECT date, name FROM holiday_rules
-  UNION ALL
-  SELECT CASE isodow(date) WHEN 6 THEN date - 1 ELSE date + 1 END, name || ' (observed)'
-  FROM holiday_rules WHERE observed AND isodow(date) IN (6, 7)
-)
+SELECT date, name FROM all_holidays
+WHERE y BETWEEN (SELECT min(year(start_ts)) FROM clean_log) AND (SELECT max(year(start_ts)) FROM clean_log) + 1
