@@ -141,3 +141,45 @@ def holiday_entries(year: Column | str) -> Column:
                        F.struct(obs.alias("date"), F.lit(f"{name} (observed)").alias("name")))
             )
     return F.filter(F.array(*entries), lambda e: e.isNotNull())
+
+
+# Weekday index (Spark ``weekday``: 0 = Monday) of the next_day abbreviations used in the rules.
+_WEEKDAY_INDEX = {"MO": 0, "TU": 1, "WE": 2, "TH": 3, "FR": 4, "SA": 5, "SU": 6}
+
+
+def _rule_matches(d: Column, month: int, kind: str, arg, dow: str | None) -> Column:
+    day = F.dayofmonth(d)
+    same_month = F.month(d) == month
+    if kind == "fixed":
+        return same_month & (day == arg)
+    is_dow = F.weekday(d) == _WEEKDAY_INDEX[dow]
+    if kind == "nth":
+        return same_month & is_dow & day.between(7 * (arg - 1) + 1, 7 * arg)
+    return same_month & is_dow & (day > F.dayofmonth(F.last_day(d)) - 7)
+
+
+def is_holiday_date(date: Column | str) -> Column:
+    """True when the date is in the holiday calendar of :data:`HOLIDAY_RULES`, observed days included.
+
+    A scalar predicate equivalent to looking the date up in
+    :func:`holiday_entries` of its own and the next year: no table, no
+    join and no pass over the data to find the years.
+    """
+    d = _col(date)
+    wd = F.weekday(d)
+    conds = []
+    for _name, month, kind, arg, dow, observed, first_year in HOLIDAY_RULES:
+        hit = _rule_matches(d, month, kind, arg, dow)
+        conds.append(hit if first_year is None else hit & (F.year(d) >= first_year))
+        if observed:
+            # The Friday before a Saturday holiday, the Monday after a Sunday one.
+            friday_before = (wd == 4) & _rule_matches(F.date_add(d, 1), month, "fixed", arg, None)
+            monday_after = (wd == 0) & _rule_matches(F.date_sub(d, 1), month, "fixed", arg, None)
+            obs = friday_before | monday_after
+            if first_year is not None:
+                obs = obs & (F.year(F.date_add(d, 1)) >= first_year)
+            conds.append(obs)
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out

@@ -6,10 +6,10 @@ an offset ``+HH:MM`` / ``-HH:MM``.  No zone means UTC.  The value is that UTC
 instant.  Anything else (empty text, ``N/A``, impossible dates such as
 2024-02-30, day-first dates, a bare time) is unreadable.
 
-The shape is checked with a regular expression and the calendar with Spark's
-strict datetime parser, so an impossible date becomes null instead of rolling
-over.  The zone is always made explicit before parsing, so the result does
-not depend on the session time zone.
+The shape is checked with a regular expression and the calendar by Spark's
+native cast, so an impossible date becomes null instead of rolling over.
+The zone is always made explicit before parsing, so the result does not
+depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 # Shape of an accepted timestamp: date, 'T' or space, time, optional fraction, optional zone.
 TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,22 +32,16 @@ def is_timestamp_text(text: Column | str) -> Column:
 
 
 def parse_timestamp(text: Column | str) -> Column:
-    """Lenient parse: the UTC instant of an accepted text, null for anything else."""
+    """Lenient parse: the UTC instant of an accepted text, null for anything else.
+
+    The regular expression admits only the accepted shape; Spark's native
+    string-to-timestamp cast then checks the calendar (2024-02-30 and hour 24
+    give null) and applies the offset.  Text without a zone gets an explicit
+    ``Z`` first, so the session time zone never matters.
+    """
     t = _col(text)
-    date_part = F.regexp_extract(t, TIMESTAMP_PATTERN, 1)
-    time_part = F.regexp_extract(t, TIMESTAMP_PATTERN, 2)
-    fraction = F.regexp_extract(t, TIMESTAMP_PATTERN, 3)
-    zone = F.regexp_extract(t, TIMESTAMP_PATTERN, 4)
-    zone = F.when(zone == "", F.lit("Z")).otherwise(zone)
-    whole_seconds = F.try_to_timestamp(
-        F.concat(date_part, F.lit(" "), time_part, zone), F.lit("yyyy-MM-dd HH:mm:ssXXX")
-    )
-    # Fraction digits beyond microseconds are truncated.
-    frac_micros = F.when(fraction == "", F.lit(0)).otherwise(
-        F.rpad(F.substring(fraction, 2, 6), 6, "0").cast("long")
-    )
-    parsed = F.timestamp_micros(F.unix_micros(whole_seconds) + frac_micros)
-    return F.when(is_timestamp_text(t), parsed)
+    zoned = F.when(t.rlike(_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(is_timestamp_text(t), zoned.try_cast("timestamp"))
 
 
 def parse_timestamp_strict(text: Column | str, what: str = "timestamp") -> Column:

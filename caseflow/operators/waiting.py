@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.calendar import (
-    day_name, day_type, holiday_entries, is_weekend, shift_of_hour, utc_date, utc_hour,
+    day_name, day_type, holiday_entries, is_holiday_date, is_weekend, shift_of_hour, utc_date, utc_hour,
 )
 from caseflow.functions.numeric import floor_zero, minutes_between, round_half_even
-from caseflow.operators.quantiles import empirical_cdf, exact_quantiles
+from caseflow.operators.quantiles import empirical_cdf, exact_quantiles, quantiles_from_counts, value_counts
 
 # Every (dimension, segment) pair, in display order; summaries list each even when empty.
 SEGMENTS = (
@@ -47,15 +47,21 @@ def holiday_calendar(events: DataFrame, ts_col: str = "start_ts") -> DataFrame:
     )
 
 
-def flag_dates(dates: DataFrame, calendar: DataFrame, date_col: str = "date") -> DataFrame:
+def flag_dates(dates: DataFrame, calendar: DataFrame | None = None, date_col: str = "date") -> DataFrame:
     """Add ``is_holiday``, ``is_weekend`` and ``day_type`` to a table holding a date column.
 
-    The calendar is reduced to distinct dates and broadcast (its size is
-    bounded by the number of years).
+    Without ``calendar`` the built-in rules decide through a scalar
+    predicate (no join, no extra pass).  A custom calendar table is reduced
+    to its distinct dates and broadcast: a holiday table has a handful of
+    rows per year.
     """
-    holidays = calendar.select(F.col("date").alias("_hdate")).distinct().withColumn("_hol", F.lit(True))
-    flagged = dates.join(F.broadcast(holidays), F.col(date_col) == F.col("_hdate"), "left")
-    hol = F.coalesce(F.col("_hol"), F.lit(False))
+    if calendar is None:
+        hol = is_holiday_date(date_col)
+        flagged = dates
+    else:
+        holidays = calendar.select(F.col("date").alias("_hdate")).distinct().withColumn("_hol", F.lit(True))
+        flagged = dates.join(F.broadcast(holidays), F.col(date_col) == F.col("_hdate"), "left")
+        hol = F.coalesce(F.col("_hol"), F.lit(False))
     return flagged.select(
         *dates.columns,
         hol.alias("is_holiday"),
@@ -64,7 +70,7 @@ def flag_dates(dates: DataFrame, calendar: DataFrame, date_col: str = "date") ->
     )
 
 
-def day_types_of_dates(events: DataFrame, calendar: DataFrame, ts_col: str = "start_ts") -> DataFrame:
+def day_types_of_dates(events: DataFrame, calendar: DataFrame | None = None, ts_col: str = "start_ts") -> DataFrame:
     """One row per distinct UTC date of ``ts_col``: day name and calendar flags."""
     dates = events.select(utc_date(ts_col).alias("date")).distinct()
     return flag_dates(dates, calendar).select(
@@ -72,8 +78,11 @@ def day_types_of_dates(events: DataFrame, calendar: DataFrame, ts_col: str = "st
     )
 
 
-def transitions(seq_log: DataFrame, calendar: DataFrame, tie_col: str = "line_no") -> DataFrame:
-    """Every event that has a successor, with gap, floored wait and calendar flags of its start."""
+def transitions(seq_log: DataFrame, calendar: DataFrame | None = None, tie_col: str = "line_no") -> DataFrame:
+    """Every event that has a successor, with gap, floored wait and calendar flags of its start.
+
+    ``calendar`` overrides the built-in holiday rules with a ``(date, name)`` table.
+    """
     pairs = seq_log.where(F.col("seq") < F.col("case_size"))
     gap = round_half_even(minutes_between("end_ts", "next_start"), 2)
     base = pairs.select(
@@ -148,15 +157,15 @@ def approx_wait_summary(segs: DataFrame, segments=SEGMENTS, accuracy: int = 10_0
 def wait_box_stats(segs: DataFrame) -> DataFrame:
     """Box-plot statistics of ``y = ln(1 + wait)`` over positive waits, per non-empty segment.
 
-    Quartiles interpolate between order statistics on the log scale.  The
-    fences are joined back (one row per segment, broadcast) and whiskers and
-    outliers come from conditional aggregates, so no group is gathered.
+    Everything comes from one table of per-value counts: quartiles
+    interpolate between order statistics on the log scale, and the mean,
+    whiskers and outlier count are count-weighted aggregates of the distinct
+    values against the per-segment fences (broadcast, one row per segment).
     """
-    pos = positive_waits(segs)
     keys = ["dimension", "segment"]
-    quart = exact_quantiles(
-        pos, keys, "waiting_min", {"q1": 0.25, "median": 0.5, "q3": 0.75},
-        transform=F.log1p, small_groups=True,
+    vc = value_counts(positive_waits(segs), keys, "waiting_min")
+    quart = quantiles_from_counts(
+        vc, keys, "waiting_min", {"q1": 0.25, "median": 0.5, "q3": 0.75}, transform=F.log1p, small_groups=True,
     )
     fences = quart.select(
         *keys, "n", "q1", "median", "q3",
@@ -164,18 +173,18 @@ def wait_box_stats(segs: DataFrame) -> DataFrame:
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_uf"),
     )
     y = F.log1p("waiting_min")
-    agg = pos.join(F.broadcast(fences), keys).groupBy(*keys).agg(
-        F.avg(y).alias("mean_y"),
+    agg = vc.join(F.broadcast(fences), keys).groupBy(*keys).agg(
+        (F.sum(F.col("_c") * y) / F.sum("_c")).alias("mean_y"),
         F.min(F.when(y >= F.col("_lf"), y)).alias("_lw"),
         F.max(F.when(y <= F.col("_uf"), y)).alias("_uw"),
-        F.count_if((y < F.col("_lf")) | (y > F.col("_uf"))).alias("n_outliers"),
+        F.coalesce(F.sum(F.when((y < F.col("_lf")) | (y > F.col("_uf")), F.col("_c"))), F.lit(0)).alias("n_outliers"),
     )
     out = fences.join(agg, keys)
     return out.select(
         *keys, "n", "mean_y", "q1", "median", "q3",
         F.least(F.col("_lw"), F.col("q1")).alias("lower_whisker"),
         F.greatest(F.col("_uw"), F.col("q3")).alias("upper_whisker"),
-        "n_outliers",
+        F.col("n_outliers").cast("long").alias("n_outliers"),
     )
 
 
@@ -187,16 +196,22 @@ def wait_ecdf(segs: DataFrame) -> DataFrame:
 
 
 def edge_wait_by_day_type(trans: DataFrame) -> DataFrame:
-    """Per edge and day type: transitions, mean and median wait (zeros included), positive waits."""
+    """Per edge and day type: transitions, mean and median wait (zeros included), positive waits.
+
+    All four figures come from one table of per-value counts (waits are
+    rounded to 0.01 minute, so it is much smaller than the transitions).
+    """
     keys = ["activity", "next_activity", "day_type"]
-    stats = trans.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("waiting_min").alias("mean_wait_min"),
-        F.count_if(F.col("waiting_min") > 0).alias("n_positive"),
+    vc = value_counts(trans, keys, "waiting_min")
+    stats = vc.groupBy(*keys).agg(
+        F.sum("_c").alias("n"),
+        (F.sum(F.col("_c") * F.col("waiting_min")) / F.sum("_c")).alias("mean_wait_min"),
+        F.coalesce(F.sum(F.when(F.col("waiting_min") > 0, F.col("_c"))), F.lit(0)).alias("n_positive"),
     )
-    med = exact_quantiles(trans, keys, "waiting_min", {"median_wait_min": 0.5}).drop("n")
+    med = quantiles_from_counts(vc, keys, "waiting_min", {"median_wait_min": 0.5}).drop("n")
     return stats.join(med, keys, "left").select(
-        *keys, "n", "mean_wait_min", "median_wait_min", "n_positive"
+        *keys, F.col("n").cast("long").alias("n"), "mean_wait_min", "median_wait_min",
+        F.col("n_positive").cast("long").alias("n_positive"),
     )
 
 

@@ -3,5 +3,5 @@
 Every public function here takes ``(spark, data_dir)`` and returns a
 DataFrame; jobs that write (processed logs, feature tables, models,
 snapshots) write below the session's shared work folder, see
-:func:`caseflow.plans.workspace.work_dir`.
+:func:`caseflow.workspace.work_dir`.
 """

@@ -73,13 +73,12 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_type_of_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holiday, weekend or weekday label of every UTC start date of the clean log."""
     events = _events(spark, data_dir)
-    return wait.day_types_of_dates(events, wait.holiday_calendar(events))
+    return wait.day_types_of_dates(events)
 
 
 def _transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = _events(spark, data_dir)
-    seq = disc.discovery_log(events, tie_col=TIE)
-    return wait.transitions(seq, wait.holiday_calendar(events), TIE)
+    seq = disc.discovery_log(_events(spark, data_dir), tie_col=TIE)
+    return wait.transitions(seq, tie_col=TIE)
 
 
 def waiting_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import features as feat
 from caseflow.plans.ingest import clean_log, ingest_clean_log
-from caseflow.plans.workspace import job_dir, use_utc
+from caseflow.workspace import job_dir, use_utc
 from caseflow.sources.csv_logs import read_event_log
 from caseflow.sources.feature_tables import read_feature_table, write_feature_table
 from caseflow.sources.tables import read_scoring_requests

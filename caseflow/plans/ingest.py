@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.labels import activity_category, discovery_label
 from caseflow.operators import cleaning
-from caseflow.plans.workspace import job_dir, use_utc
+from caseflow.workspace import job_dir, use_utc
 from caseflow.sources.csv_logs import read_event_log, write_event_log
 from caseflow.sources.tables import raw_lines, read_procedure_log
 

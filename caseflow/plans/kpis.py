@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import kpis
-from caseflow.plans.workspace import job_dir, use_utc
+from caseflow.workspace import job_dir, use_utc
 from caseflow.sources.tables import raw_lines, read_procedure_log
 
 

@@ -14,7 +14,7 @@ from caseflow.operators import discovery as disc
 from caseflow.operators import kpis
 from caseflow.operators import waiting as wait
 from caseflow.operators.features import duration_outliers
-from caseflow.plans.workspace import use_utc
+from caseflow.workspace import use_utc
 from caseflow.sources.tables import care_events_as_log, read_care_events
 
 TIE = "event_seq"
@@ -58,7 +58,7 @@ def visit_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     seq = sequenced(spark, data_dir)
-    return wait.transitions(seq, wait.holiday_calendar(seq), TIE)
+    return wait.transitions(seq, tie_col=TIE)
 
 
 def visit_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder; returns it."""
+    return work_dir(spark)
+
+
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """A stable output folder for ``job`` run over the tables of ``data_dir``."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
