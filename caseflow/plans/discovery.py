@@ -126,3 +126,19 @@ def edge_wait_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def bottleneck_edges(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` edges with the longest mean wait."""
     return wait.bottleneck_edges(_transitions(spark, data_dir), k)
+
+
+def conformance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per encounter: how far its transitions deviate from the log's filtered process model."""
+    from caseflow.operators.conformance import conformance, discover_reference_model
+
+    seq = sequenced(spark, data_dir)
+    edges, ends = discover_reference_model(seq)
+    return conformance(seq, edges, ends)
+
+
+def next_activity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of predicting each encounter's next activity from its history."""
+    from caseflow.operators.conformance import next_activity_accuracy
+
+    return next_activity_accuracy(sequenced(spark, data_dir))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from caseflow.plans import discovery, features, ingest, kpis, visits
+from caseflow.streaming import jobs as streams
+from caseflow.streaming import late_lines
 from caseflow.plans.sql import reference_sql
 from tests.compare import assert_matches_sql
 
@@ -60,6 +62,14 @@ JOBS = {
     "regression_metrics": features.regression_metrics,
     "encode_procedures": features.encode_procedures,
     "case_duration_outliers": features.case_duration_outliers,
+    "ingest_clean_log": ingest.ingest_clean_log,
+    "event_log_roundtrip": ingest.event_log_roundtrip,
+    "build_case_features": features.build_case_features,
+    "feature_table_roundtrip": features.feature_table_roundtrip,
+    "incremental_ingest_stream": streams.incremental_ingest_stream,
+    "streaming_kpi_by_hour": streams.streaming_kpi_by_hour,
+    "streaming_dfg_frequency": late_lines.streaming_dfg_frequency,
+    "streaming_wait_summary": late_lines.streaming_wait_summary,
 }
 
 
