@@ -142,3 +142,51 @@ def next_activity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from caseflow.operators.conformance import next_activity_accuracy
 
     return next_activity_accuracy(sequenced(spark, data_dir))
+
+
+# Columns of the transition report returned by the discovery job.
+REPORT_COLUMNS = (
+    "case_id", "activity", "next_activity", "start_ts", "end_ts", "next_start",
+    "raw_gap_min", "waiting_min", "date", "is_holiday", "is_weekend", "day_type",
+)
+
+
+def discover_process(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The discovery job over the processed cohort log; returns the transition report rows.
+
+    Reads the processed log written by the ingestion job with strict
+    timestamp parsing, collapses labels, keeps cases of two or more events
+    and pairs consecutive events.  The sequenced log is checkpointed once
+    (lineage cut in the shared checkpoint folder) and feeds every output:
+    the transition report (CSV) and, as Parquet tables, the frequency and
+    performance process maps, start and end activities, the day/night wait
+    summary, and box and ECDF statistics for the three segmentations.
+    """
+    from caseflow.plans.ingest import ingest_clean_log
+    from caseflow.sources.csv_logs import read_event_log, write_transition_report
+    from caseflow.workspace import ensure_checkpoint_dir, job_dir, use_utc
+
+    use_utc(spark)
+    out = out_dir or job_dir(spark, data_dir, "discovery")
+    log_path = f"{out}/processed_log"
+    ingest_clean_log(spark, data_dir, log_path)
+    log = read_event_log(spark, log_path, strict=True, with_position=True)
+    events = log.select("line_no", "case_id", "activity", "start_ts", "end_ts")
+    ensure_checkpoint_dir(spark)
+    seq = disc.discovery_log(events, tie_col="line_no").checkpoint(eager=True)
+    trans = wait.transitions(seq, tie_col="line_no")
+    write_transition_report(trans, f"{out}/waiting_transitions")
+    segs = wait.wait_segments(trans, "line_no")
+    day_night = [s for s in wait.SEGMENTS if s[0] == "time_of_day"]
+    side = {
+        "dfg_frequency": disc.dfg_frequency(seq),
+        "dfg_performance": disc.dfg_performance(seq),
+        "start_activities": disc.start_activities(seq),
+        "end_activities": disc.end_activities(seq),
+        "wait_summary_day_night": wait.wait_summary(segs, day_night).drop("dimension"),
+        "wait_box_stats": wait.wait_box_stats(segs),
+        "wait_ecdf": wait.wait_ecdf(segs),
+    }
+    for name, df in side.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    return trans.select(*REPORT_COLUMNS)

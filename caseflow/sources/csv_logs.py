@@ -59,6 +59,27 @@ def _ts_text(c: str):
     return F.date_format(F.col(c), CSV_TIMESTAMP_FORMAT)
 
 
+def write_transition_report(trans: DataFrame, path: str) -> str:
+    """Write the waiting-transition report as CSV with header, replacing ``path``.
+
+    Case, activity, start and end carry their exchange names; timestamps are
+    written like ``2011-01-14 22:49:36+00:00``.
+    """
+    ts = "yyyy-MM-dd HH:mm:ssxxx"
+    out = trans.select(
+        F.col("case_id").alias(XES_NAMES["case_id"]),
+        F.col("activity").alias(XES_NAMES["activity"]),
+        "next_activity",
+        F.date_format("start_ts", ts).alias(XES_NAMES["start_ts"]),
+        F.date_format("end_ts", ts).alias(XES_NAMES["end_ts"]),
+        F.date_format("next_start", ts).alias("next_start"),
+        "raw_gap_min", "waiting_min", "date", "is_holiday", "is_weekend", "day_type",
+    )
+    (out.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return path
+
+
 def write_event_log(log: DataFrame, path: str, order: bool = True) -> str:
     """Write the processed log as CSV with header under its exchange names, replacing ``path``.
 
@@ -82,12 +103,14 @@ def write_event_log(log: DataFrame, path: str, order: bool = True) -> str:
     return path
 
 
-def read_event_log(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+def read_event_log(spark: SparkSession, path: str, strict: bool = True, with_position: bool = False) -> DataFrame:
     """Read a processed log written by :func:`write_event_log`.
 
     ``strict``: any timestamp text that does not parse fails the job.
     Otherwise unreadable times become null and those rows are dropped, as the
-    feature stage does.
+    feature stage does.  ``with_position`` adds ``line_no``, the row's place
+    in the written files (file, then row), which breaks ties the way the
+    writer's order did.
     """
     raw = (
         spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
@@ -100,7 +123,15 @@ def read_event_log(spark: SparkSession, path: str, strict: bool = True) -> DataF
         raise ValueError(f"event log {path} lacks columns {missing}")
     parse = (lambda c, what: parse_timestamp_strict(c, what)) if strict else (lambda c, what: parse_timestamp(c))
     event_col = XES_NAMES["event_ts"] if XES_NAMES["event_ts"] in raw.columns else XES_NAMES["start_ts"]
+    position = [
+        F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+        ).alias("line_no")
+    ] if with_position else []
     log = raw.select(
+        *position,
         F.col(f"`{XES_NAMES['case_id']}`").alias("case_id"),
         F.col(f"`{XES_NAMES['activity']}`").alias("activity"),
         parse(F.col(f"`{XES_NAMES['start_ts']}`"), "start").alias("start_ts"),

@@ -35,6 +35,7 @@ JOBS = {
     "wait_ecdf": discovery.wait_ecdf,
     "edge_wait_by_day_type": discovery.edge_wait_by_day_type,
     "bottleneck_edges": discovery.bottleneck_edges,
+    "discover_process": discovery.discover_process,
     "visit_log": visits.visit_log,
     "visit_dfg_frequency": visits.visit_dfg_frequency,
     "visit_dfg_performance": visits.visit_dfg_performance,
