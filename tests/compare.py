@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
-from collections import Counter
 
 import duckdb
 
@@ -20,53 +19,79 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v):
+    """Comparable form of a value; floats stay floats (compared with a tolerance later)."""
     if v is None:
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (float, decimal.Decimal)):
-        f = float(v)
-        if math.isnan(f):
-            return "nan"
-        if f == 0:
-            return 0.0
-        return float(f"{f:.{digits}g}")
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else v
     if isinstance(v, int):
-        return float(v) if abs(v) < 2**53 else v
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
-def normalize(rows, digits: int = 9) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
+def _is_float(v) -> bool:
+    return isinstance(v, float)
+
+
+def _signature(row) -> tuple:
+    return tuple(None if _is_float(v) else v for v in row)
+
+
+def _close(a, b, rel: float) -> bool:
+    if _is_float(a) or _is_float(b):
+        return isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
+def normalize(rows) -> list[tuple]:
+    return [tuple(_norm(v) for v in row) for row in rows]
 
 
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(actual, expected, digits: int = 9, label: str = "") -> None:
-    a, e = normalize(actual, digits), normalize(expected, digits)
-    if a != e:
-        missing = list((e - a).elements())[:5]
-        extra = list((a - e).elements())[:5]
+def assert_same_rows(actual, expected, rel: float = 1e-9, label: str = "") -> None:
+    """Same multiset of rows; floats may differ by a relative ``rel``."""
+    a, e = normalize(actual), normalize(expected)
+    groups: dict[tuple, list[list[tuple]]] = {}
+    for row in a:
+        groups.setdefault(_signature(row), [[], []])[0].append(row)
+    for row in e:
+        groups.setdefault(_signature(row), [[], []])[1].append(row)
+    problems = []
+    for sig, (got, want) in groups.items():
+        def key(r):
+            return tuple((0, x) if isinstance(x, float) else (1, str(x)) for x in r)
+
+        got, want = sorted(got, key=key), sorted(want, key=key)
+        if len(got) != len(want) or not all(
+            all(_close(x, y, rel) for x, y in zip(g, w)) for g, w in zip(got, want)
+        ):
+            problems.append((got[:3], want[:3]))
+    if problems or len(a) != len(e):
         raise AssertionError(
-            f"{label}: {sum(a.values())} rows vs {sum(e.values())} expected\n"
-            f"  expected but absent: {missing}\n  present but unexpected: {extra}"
+            f"{label}: {len(a)} rows vs {len(e)} expected; {len(problems)} mismatching groups, e.g.\n"
+            + "\n".join(f"  got {g}\n  want {w}" for g, w in problems[:3])
         )
 
 
-def assert_matches_sql(df, data_dir: str, sql: str, digits: int = 9, label: str = "") -> None:
+def assert_matches_sql(df, data_dir: str, sql: str, rel: float = 1e-9, label: str = "") -> None:
     con = duck(data_dir)
     expected = con.execute(sql).fetchall()
     names = [d[0] for d in con.description]
     assert list(df.columns) == names, f"{label}: columns {df.columns} vs {names}"
-    assert_same_rows(spark_rows(df), expected, digits, label)
+    assert_same_rows(spark_rows(df), expected, rel, label)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from caseflow.plans import discovery, features, ingest, kpis, visits
@@ -78,3 +80,11 @@ JOBS = {
 def test_matches_reference_sql(spark, sf01, name):
     df = JOBS[name](spark, sf01)
     assert_matches_sql(df, sf01, reference_sql(name), label=name)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    df = JOBS[name](spark, odd)
+    assert_matches_sql(df, odd, reference_sql(name), label=f"{name} (odd)")
