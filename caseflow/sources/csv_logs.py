@@ -23,6 +23,10 @@ XES_NAMES = {
     "event_ts": "time:timestamp",
 }
 
+# Null marker in exchanged CSV files, so that an empty label and a missing one
+# stay apart (the PostgreSQL COPY convention; text equal to it reads as null).
+CSV_NULL = "\\N"
+
 # Timestamp text written to CSV: ISO date, 'T', time with microseconds, UTC 'Z'.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -76,7 +80,8 @@ def write_transition_report(trans: DataFrame, path: str) -> str:
         "raw_gap_min", "waiting_min", "date", "is_holiday", "is_weekend", "day_type",
     )
     (out.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", True)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+        .option("nullValue", CSV_NULL).option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
@@ -98,7 +103,7 @@ def write_event_log(log: DataFrame, path: str, order: bool = True) -> str:
     )
     # Spark trims text on CSV write by default; labels must survive unchanged.
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
-        .option("quoteAll", True).option("ignoreLeadingWhiteSpace", False)
+        .option("quoteAll", True).option("nullValue", CSV_NULL).option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
@@ -114,7 +119,7 @@ def read_event_log(spark: SparkSession, path: str, strict: bool = True, with_pos
     """
     raw = (
         spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
-        .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+        .option("multiLine", True).option("nullValue", CSV_NULL).option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False).csv(path)
     )
     needed = [XES_NAMES[c] for c in ("case_id", "activity", "start_ts", "end_ts")]
