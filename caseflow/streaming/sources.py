@@ -24,8 +24,13 @@ def landing_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream of rows from Parquet files appearing in ``landing_dir`` (oldest files first)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Stream of rows from Parquet files appearing in ``landing_dir`` (oldest files first).
+
+    Files may sit in sub-folders (one folder per drop); ``file_glob`` filters file names.
+    """
+    reader = (
+        spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option("recursiveFileLookup", True)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
