@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 # and paragraph separators), the information separators U+001C..U+001F and NEL.
 _WS = r"[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]"
 TRIM_PATTERN = rf"^{_WS}+|{_WS}+$"
+# The same characters listed one by one, for Spark's native trim: ASCII white
+# space, U+001C..U+001F, NEL, and the Unicode separators (space, no-break
+# space, ogham space mark, U+2000..U+200A, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space).
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 UNKNOWN_ACTIVITY = "UNKNOWN_ACTIVITY"
 
@@ -49,8 +58,12 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_label(label: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; case and inner text are kept."""
-    return F.regexp_replace(_col(label), TRIM_PATTERN, "")
+    """Remove leading and trailing Unicode white space; case and inner text are kept.
+
+    Native ``trim`` over the listed characters (equivalent to removing
+    ``TRIM_PATTERN`` matches, and cheaper than a regular expression).
+    """
+    return F.trim(_col(label), F.lit(WHITE_SPACE_CHARS))
 
 
 def discovery_label(label: Column | str, unknown: str = UNKNOWN_ACTIVITY.lower()) -> Column:
@@ -74,6 +87,23 @@ def rule_pattern(triggers: Sequence[str]) -> str:
     return "|".join(parts)
 
 
+def rule_condition(label: Column, category: str, triggers: Sequence[str]) -> Column:
+    """True when the label holds one of the triggers or the category name.
+
+    Plain triggers are byte-level substring tests; a whole-word trigger is a
+    substring test first and a word-boundary regular expression only then.
+    Equivalent to ``label.rlike(rule_pattern(triggers)) | label.contains(category)``.
+    """
+    cond = label.contains(category)
+    for trig in triggers:
+        if trig.endswith("(w)"):
+            word = trig[:-3]
+            cond = cond | (label.contains(word) & label.rlike(r"\b" + _escape(word) + r"\b"))
+        else:
+            cond = cond | label.contains(trig)
+    return cond
+
+
 def collapse_label(
     label: Column | str,
     rules: Sequence[tuple[str, Sequence[str]]] = DEFAULT_CATEGORY_RULES,
@@ -87,7 +117,7 @@ def collapse_label(
     lab = _col(label)
     expr = None
     for category, triggers in rules:
-        cond = lab.rlike(rule_pattern(triggers)) | lab.contains(category)
+        cond = rule_condition(lab, category, triggers)
         expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
     return lab if expr is None else expr.otherwise(lab)
 

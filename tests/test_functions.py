@@ -130,3 +130,23 @@ def test_holiday_predicate_equals_table(spark):
     flagged = {r[0] for r in days.where(is_holiday_date("d")).collect()}
     in_range = {d for d in table if dt.date(1990, 1, 1) <= d <= dt.date(2060, 12, 31)}
     assert flagged == in_range
+
+
+def test_fast_label_functions_equal_their_regular_expressions(spark, sf01):
+    """Native trim and substring rules agree with the regular-expression definitions."""
+    from caseflow.functions.labels import DEFAULT_CATEGORY_RULES, TRIM_PATTERN, rule_condition, rule_pattern
+
+    raw = spark.read.parquet(f"{sf01}/procedure_log.parquet").select("description").distinct()
+    # Made-up labels probing the white-space set and the whole-word triggers.
+    extra = spark.createDataFrame(
+        [("　x ",), ("  y \u0085",), ("a​b",), ("\u001cz\u001f",), ("hiv-1",), ("shiv",), ("x-rays",)],
+        "description string",
+    )
+    labels = raw.unionByName(extra).select("description", F.lower(F.col("description")).alias("l"))
+    checks = [~trim_label("description").eqNullSafe(F.regexp_replace("description", TRIM_PATTERN, ""))]
+    for category, triggers in DEFAULT_CATEGORY_RULES:
+        fast = rule_condition(F.col("l"), category, triggers)
+        slow = F.col("l").rlike(rule_pattern(triggers)) | F.col("l").contains(category)
+        checks.append(~fast.eqNullSafe(slow))
+    bad = labels.where(F.greatest(*[c.cast("int") for c in checks]) > 0)
+    assert bad.count() == 0
