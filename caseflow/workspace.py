@@ -18,14 +18,13 @@ _SESSION_SETTING = "spark.checkpoint.dir"
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs of this session."""
-    configured = spark.conf.get(_SESSION_SETTING, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get(_SESSION_SETTING, None) or sc.getCheckpointDir()
     if not configured:
+        # Only a local session gets here: nothing names a shared folder.
         configured = tempfile.mkdtemp(prefix="caseflow-work-")
-        spark.conf.set(_SESSION_SETTING, configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
