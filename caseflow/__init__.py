@@ -20,4 +20,4 @@ Layout:
   raw lines land.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -49,16 +49,26 @@ def discover_reference_model(seq_log: DataFrame, min_edge_share: float = 0.05,
     return allowed_edges, allowed_ends
 
 
+# Model tables up to this many rows are broadcast; larger ones are joined by shuffle.
+BROADCAST_MODEL_ROWS = 500_000
+
+
 def conformance(seq_log: DataFrame, allowed_edges: DataFrame, allowed_ends: DataFrame) -> DataFrame:
     """Per case: transitions, transitions outside the model, fitness, and start / end conformance.
 
-    The model tables are small (bounded by the number of activity pairs)
-    and broadcast; the per-case figures are one partially aggregated
+    The model tables hold at most one row per activity pair; they are
+    counted and broadcast when below ``BROADCAST_MODEL_ROWS`` (a shuffle
+    join otherwise).  The per-case figures are one partially aggregated
     ``groupBy``, so a long case never gathers in one task.
     """
+    edges = allowed_edges.withColumn("_ok_edge", F.lit(True))
+    if edges.count() <= BROADCAST_MODEL_ROWS:
+        edges = F.broadcast(edges)
+    # Allowed endpoints need at least ``min_endpoint_share`` of the cases each,
+    # so there are at most 1 / share of them per position: safe to broadcast.
     flagged = (
         seq_log.join(
-            F.broadcast(allowed_edges.withColumn("_ok_edge", F.lit(True))),
+            edges,
             (F.col("activity") == F.col("source")) & (F.col("next_activity") == F.col("target")), "left",
         )
         .join(F.broadcast(allowed_ends.where(F.col("position") == "start").select(

@@ -34,9 +34,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A stable output folder for ``job`` run over the tables of ``data_dir``."""
+    """A stable output folder for ``job`` run over the tables of ``data_dir``.
+
+    The package version is part of the path, so stream checkpoints, states
+    and models written by another version are never picked up.
+    """
+    from caseflow import __version__
+
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/caseflow/{tag}/{job}"
+    return f"{work_dir(spark)}/caseflow-{__version__}/{tag}/{job}"
 
 
 def use_utc(spark: SparkSession) -> None:
