@@ -30,26 +30,30 @@ def sequenced_log(
     tie_col: str = "line_no",
     min_events: int = 2,
     hot_case_rows: int = DEFAULT_HOT_CASE_ROWS,
+    size_hint: DataFrame | None = None,
 ) -> DataFrame:
     """Events of cases with at least ``min_events`` events, ordered within the case.
 
     Order is ``start_ts``, ``end_ts``, then ``tie_col``.  Adds ``seq``,
     ``case_size``, ``next_activity`` and ``next_start``.  The case-size filter
-    reuses the window's count, so it costs no extra shuffle.
+    reuses the window's count, so it costs no extra shuffle.  ``size_hint``
+    is passed to :func:`caseflow.operators.sequencing.sequence_cases`.
     """
     seq = sequence_cases(
         events, order_cols=("start_ts", "end_ts", tie_col),
-        lead_cols=("activity", "start_ts"), hot_case_rows=hot_case_rows,
+        lead_cols=("activity", "start_ts"), hot_case_rows=hot_case_rows, size_hint=size_hint,
     )
     return seq.withColumnRenamed("next_start_ts", "next_start").where(F.col("case_size") >= min_events)
 
 
 def discovery_log(
     events: DataFrame, tie_col: str = "line_no", rules=DEFAULT_CATEGORY_RULES,
-    hot_case_rows: int = DEFAULT_HOT_CASE_ROWS,
+    hot_case_rows: int = DEFAULT_HOT_CASE_ROWS, size_hint: DataFrame | None = None,
 ) -> DataFrame:
     """Clean events with collapsed labels, cases of two or more events, and their positions."""
-    return sequenced_log(with_categories(events, rules), tie_col=tie_col, hot_case_rows=hot_case_rows)
+    return sequenced_log(
+        with_categories(events, rules), tie_col=tie_col, hot_case_rows=hot_case_rows, size_hint=size_hint
+    )
 
 
 def _pairs(seq_log: DataFrame) -> DataFrame:

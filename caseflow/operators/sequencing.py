@@ -51,16 +51,24 @@ def sequence_cases(
     lead_cols: Sequence[str] = ("activity", "start_ts"),
     hot_case_rows: int = DEFAULT_HOT_CASE_ROWS,
     max_hot_cases: int = DEFAULT_MAX_HOT_CASES,
+    size_hint: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``seq`` (1-based position in the case), ``case_size`` and ``next_<c>`` columns.
 
     ``order_cols`` must totally order the events of a case (end it with a
     unique column); its first column must be a timestamp, used to slice hot
     cases.  ``next_<c>`` is null on the last event of a case.
+
+    ``size_hint`` is an optional DataFrame with ``case_col`` having at least
+    as many rows per case as ``events`` (for example the raw lines before
+    cleaning).  Hot cases are then found from a scan of that one column
+    instead of the full event pipeline; an over-counted case is at worst
+    sliced when it need not be, which never changes the result.
     """
     order_cols = list(order_cols)
     time_col = order_cols[0]
-    sizes = events.groupBy(case_col).agg(F.count(F.lit(1)).alias("_n"))
+    counted = events if size_hint is None else size_hint.select(case_col)
+    sizes = counted.groupBy(case_col).agg(F.count(F.lit(1)).alias("_n"))
     totals = sizes.agg(F.sum("_n").alias("total"), F.max("_n").alias("largest")).first()
     total = totals["total"] or 0
     largest = totals["largest"] or 0

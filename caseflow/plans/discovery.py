@@ -8,10 +8,12 @@ start, end and line number.  Functions take ``(spark, data_dir)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.operators import discovery as disc
 from caseflow.operators import waiting as wait
 from caseflow.plans.ingest import clean_log
+from caseflow.sources.tables import table_path
 
 TIE = "line_no"
 
@@ -20,9 +22,14 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_log(spark, data_dir)
 
 
+def _case_size_hint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines per encounter: an upper bound of clean events per case, from one column."""
+    return spark.read.parquet(table_path(data_dir, "procedure_log")).select(F.col("encounter").alias("case_id"))
+
+
 def sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean events with categories, ordered per case, with successor columns."""
-    return disc.discovery_log(_events(spark, data_dir), tie_col=TIE)
+    return disc.discovery_log(_events(spark, data_dir), tie_col=TIE, size_hint=_case_size_hint(spark, data_dir))
 
 
 def discovery_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +84,7 @@ def day_type_of_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    seq = disc.discovery_log(_events(spark, data_dir), tie_col=TIE)
-    return wait.transitions(seq, tie_col=TIE)
+    return wait.transitions(sequenced(spark, data_dir), tie_col=TIE)
 
 
 def waiting_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

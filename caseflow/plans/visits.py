@@ -15,7 +15,7 @@ from caseflow.operators import kpis
 from caseflow.operators import waiting as wait
 from caseflow.operators.features import duration_outliers
 from caseflow.workspace import use_utc
-from caseflow.sources.tables import care_events_as_log, read_care_events
+from caseflow.sources.tables import care_events_as_log, read_care_events, table_path
 
 TIE = "event_seq"
 
@@ -33,7 +33,8 @@ def _placed_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeable steps with categories, visits of 2+ steps, ordered, with successors."""
-    return disc.discovery_log(_placed_steps(spark, data_dir), tie_col=TIE)
+    hint = spark.read.parquet(table_path(data_dir, "care_events")).select("case_id")
+    return disc.discovery_log(_placed_steps(spark, data_dir), tie_col=TIE, size_hint=hint)
 
 
 def visit_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,14 @@ def test_ecdf_laws(spark, monkeypatch, bucketed):
         for r in part:
             assert r["n"] == len(vals)
             assert r["ecdf"] * r["n"] == pytest.approx(sum(1 for v in vals if v <= r["v"]))
+
+
+def test_size_hint_gives_the_same_result(spark):
+    events = _events(spark)
+    expected = _brute_force(events.collect())
+    # Made-up hint rows: every case over-counted, plus a case that has no events at all.
+    extra = spark.createDataFrame([("hot",)] * 40 + [("c1",)] * 70 + [("ghost",)] * 90, "case_id string")
+    hint = events.select("case_id").unionByName(extra)
+    seq = sequence_cases(events, hot_case_rows=60, size_hint=hint)
+    got = {r["line_no"]: (r["seq"], r["case_size"], r["next_activity"], r["next_start_ts"]) for r in seq.collect()}
+    assert got == expected
