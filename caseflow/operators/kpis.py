@@ -100,3 +100,23 @@ def mean_by_hour(kpi: DataFrame, target_min: float = DEFAULT_TARGET_MIN, per_wee
     return exploded.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_events"), F.avg("service_min").alias("mean_service_min")
     ).withColumn("over_target", F.col("mean_service_min") > F.lit(float(target_min)))
+
+
+SHIFT_FILTERS = ("all", "day", "night")
+
+
+def filter_shift(kpi: DataFrame, shift: str = "all") -> DataFrame:
+    """Rows of one shift filter: ``all``, ``day`` (start hours 6 to 17) or ``night``."""
+    if shift not in SHIFT_FILTERS:
+        raise ValueError(f"shift must be one of {SHIFT_FILTERS}, not {shift!r}")
+    return kpi if shift == "all" else kpi.where(F.col("shift") == shift)
+
+
+def filter_week(kpi: DataFrame, week: str | None = None) -> DataFrame:
+    """Rows of one week label such as ``2024 - Week 02``; ``None`` keeps every week."""
+    return kpi if week is None else kpi.where(F.col("year_week") == week)
+
+
+def order_by_weekday(df: DataFrame) -> DataFrame:
+    """Order a per-day result Monday first (by ``weekday_no``), for display."""
+    return df.orderBy("weekday_no", *[c for c in ("year_week", "day_label") if c in df.columns])

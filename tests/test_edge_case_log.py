@@ -111,3 +111,20 @@ def test_empty_input_gives_empty_results(spark):
     assert disc.dfg_frequency(seq).count() == 0
     summary = wait.wait_summary(wait.wait_segments(wait.transitions(seq))).collect()
     assert len(summary) == 7 and all(r["n"] == 0 for r in summary)
+
+
+def test_single_filters_agree_with_the_exploded_figures(raw):
+    timed = raw.select(
+        "line_no", F.col("encounter").alias("case_id"),
+        cleaning.parse_timestamp("start").alias("start_ts"), cleaning.parse_timestamp("stop").alias("end_ts"),
+    )
+    kpi = kpis.service_times(timed)
+    totals = {(r["shift_filter"], r["week_filter"]): r["n_events"] for r in kpis.event_totals(kpi).collect()}
+    for shift in kpis.SHIFT_FILTERS:
+        for week in [None, "2024 - Week 01"]:
+            n = kpis.filter_week(kpis.filter_shift(kpi, shift), week).count()
+            assert n == totals.get((shift, week or "all"), 0)
+    ordered = kpis.order_by_weekday(kpis.mean_by_weekday(kpi).where("shift_filter = 'all'")).collect()
+    assert [r["day_name"] for r in ordered] == ["Monday", "Tuesday", "Saturday", "Sunday"]
+    with pytest.raises(ValueError):
+        kpis.filter_shift(kpi, "evening")
