@@ -17,7 +17,7 @@ from caseflow.operators import waiting as wait
 from caseflow.operators.features import case_summary
 from caseflow.operators.quantiles import quantiles_from_counts
 from caseflow.functions.numeric import round_half_even
-from caseflow.sources.tables import RAW_COLUMNS, raw_lines, read_procedure_log
+from caseflow.sources.tables import RAW_COLUMNS, read_procedure_log
 from caseflow.streaming.incremental import latest_state, merge_additive, merge_replace
 from caseflow.streaming.sources import raw_line_stream
 from caseflow.workspace import job_dir, use_utc
