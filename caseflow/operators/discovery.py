@@ -20,6 +20,10 @@ from caseflow.functions.numeric import round_half_even, seconds_between
 from caseflow.operators.sequencing import DEFAULT_HOT_CASE_ROWS, sequence_cases
 
 
+# Variant representatives up to this many are broadcast into the semi-join.
+BROADCAST_REPRESENTATIVES = 1_000_000
+
+
 def with_categories(events: DataFrame, rules=DEFAULT_CATEGORY_RULES) -> DataFrame:
     """Replace ``activity`` by its discovery category (trimmed, lowercased, collapsed)."""
     return events.withColumn("activity", activity_category("activity", rules))
@@ -141,8 +145,12 @@ def trace_variants(seq_log: DataFrame) -> DataFrame:
     variants = prints.groupBy("length", "_h1", "_h2").agg(
         F.count(F.lit(1)).alias("n_cases"), F.min("case_id").alias("_rep")
     )
-    reps = variants.select(F.col("_rep").alias("case_id"), "_h1", "_h2")
-    rep_events = seq_log.join(reps.select("case_id"), "case_id", "left_semi")
+    reps = variants.select(F.col("_rep").alias("case_id"))
+    # One representative per variant: broadcast when their number is bounded,
+    # so the event log is filtered in place rather than shuffled by case.
+    if reps.count() <= BROADCAST_REPRESENTATIVES:
+        reps = F.broadcast(reps)
+    rep_events = seq_log.join(reps, "case_id", "left_semi")
     arrays = rep_events.groupBy("case_id").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("seq", "activity"))), lambda e: e["activity"]
