@@ -115,6 +115,8 @@ def test_forest_predictions_are_bounded_and_stable(spark, scratch):
     mdl.save_model(model, vocab, f"{scratch}/model")
     loaded, vocab2 = mdl.load_model(spark, f"{scratch}/model")
     assert vocab2 == vocab
+    order = [r["predictor"] for r in spark.read.json(f"{scratch}/model/predictors").orderBy("position").collect()]
+    assert order == ["event_count", "_p0", "_p1"]
     again = {r["case_id"]: r["prediction"] for r in loaded.transform(data).collect()}
     assert again == pred
     metrics = mdl.prediction_metrics(model.transform(data.where("is_validation")), train.count()).first()
