@@ -29,6 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CASE_BUCKETS = 64
+# Touched cases up to this many are broadcast into the semi-join; a larger
+# batch (an initial bulk load, say) joins by shuffle instead.
+BROADCAST_TOUCHED_CASES = 1_000_000
 
 
 def _versions(spark: SparkSession, state_dir: str) -> list[int]:
@@ -74,10 +77,12 @@ def touched_events(spark: SparkSession, events_dir: str, batch_events: DataFrame
     ).distinct().collect()]
     events = spark.read.parquet(events_dir)
     upper = F.col("batch_id") <= batch_id if include_batch else F.col("batch_id") < batch_id
-    # The touched keys are bounded by the batch size; they filter a bucket-pruned scan.
+    if touched.count() <= BROADCAST_TOUCHED_CASES:
+        touched = F.broadcast(touched)
+    # The touched keys filter a scan pruned to their buckets.
     return (
         events.where(upper & F.col("case_bucket").isin(buckets))
-        .join(F.broadcast(touched), "case_id", "left_semi")
+        .join(touched, "case_id", "left_semi")
         .drop("batch_id", "case_bucket")
     )
 
