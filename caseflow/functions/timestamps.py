@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 # Shape of an accepted timestamp: date, 'T' or space, time, optional fraction, optional zone.
 TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +39,9 @@ def parse_timestamp(text: Column | str) -> Column:
     ``Z`` first, so the session time zone never matters.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    # Once the shape matched, a zone is a final 'Z' or a '+HH:MM' / '-HH:MM' suffix.
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(is_timestamp_text(t), zoned.try_cast("timestamp"))
 
 

@@ -21,7 +21,11 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = spark.conf.get(_SESSION_SETTING, None) or sc.getCheckpointDir()
     if not configured:
-        # Only a local session gets here: nothing names a shared folder.
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on shared storage: jobs checkpoint and write there"
+            )
+        # A local session with nothing configured: a fresh folder on this machine is shared enough.
         configured = tempfile.mkdtemp(prefix="caseflow-work-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
