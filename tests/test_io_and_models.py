@@ -1,4 +1,4 @@
-"""Round trips through files, and the duration model's contracts."""
+"""Round trips through files, and what the duration model guarantees."""
 
 from __future__ import annotations
 
