@@ -37,20 +37,12 @@ def timestamp_validation_report(spark: SparkSession, data_dir: str) -> DataFrame
     return cleaning.timestamp_validation_report(_raw(spark, data_dir))
 
 
-def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines cleaning drops, with the reason, text as sent."""
-    use_utc(spark)
-    raw = read_procedure_log(spark, data_dir).select(
-        "line_no", "source_file", "encounter", "start", "stop", "description"
-    )
-    return cleaning.quarantined_lines(raw)
+def quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Split the raw log into a clean event table and a quarantine table, and count reasons.
 
-
-def quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the raw log into a clean event table and a quarantine table, both written.
-
-    Returns the count of quarantined lines per reason.  The raw scan is
-    shared: one pass tags every line with its reason (null when kept).
+    Writes ``events`` (kept lines), ``quarantine`` (dropped lines with their
+    reason, text as sent) and ``reason_counts`` under ``out_dir``; the two
+    tables cover every raw line exactly once.  Returns ``out_dir``.
     """
     use_utc(spark)
     out_dir = out_dir or job_dir(spark, data_dir, "quarantine")
@@ -59,8 +51,16 @@ def quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     cleaning.quarantined_lines(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     cleaning.clean_events(raw).write.mode("overwrite").parquet(f"{out_dir}/events")
-    q = raw.sparkSession.read.parquet(f"{out_dir}/quarantine")
-    return q.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
+    quarantined = spark.read.parquet(f"{out_dir}/quarantine")
+    counts = quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
+    counts.coalesce(1).write.mode("overwrite").json(f"{out_dir}/reason_counts")
+    return out_dir
+
+
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the quarantine job and return the quarantined lines, each with its reason."""
+    out_dir = quarantine_job(spark, data_dir)
+    return spark.read.parquet(f"{out_dir}/quarantine")
 
 
 def first_cases(spark: SparkSession, data_dir: str, n: int = COHORT_SIZE) -> DataFrame:

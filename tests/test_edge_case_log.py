@@ -128,3 +128,16 @@ def test_single_filters_agree_with_the_exploded_figures(raw):
     assert [r["day_name"] for r in ordered] == ["Monday", "Tuesday", "Saturday", "Sunday"]
     with pytest.raises(ValueError):
         kpis.filter_shift(kpi, "evening")
+
+
+def test_quarantine_job_writes_both_tables(spark, sf001, scratch):
+    from caseflow.plans.ingest import quarantine_job
+
+    out = quarantine_job(spark, sf001, f"{scratch}/q")
+    raw = spark.read.parquet(f"{sf001}/procedure_log.parquet")
+    kept = spark.read.parquet(f"{out}/events").select("line_no")
+    dropped = spark.read.parquet(f"{out}/quarantine").select("line_no")
+    assert kept.count() + dropped.count() == raw.count()
+    assert kept.unionByName(dropped).distinct().count() == raw.count()
+    counts = {r["reason"]: r["n_lines"] for r in spark.read.json(f"{out}/reason_counts").collect()}
+    assert sum(counts.values()) == dropped.count()
