@@ -31,8 +31,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     over the available slots; a large table stored in many files already
     has enough splits and is left as it is, so no shuffle is added at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < max(2, slots // 2):
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a Spark Connect session exposes neither; leave the scan as it is
+        return df
+    if splits < max(2, slots // 2):
         return df.repartition(slots)
     return df
 

@@ -1,9 +1,10 @@
 """Where jobs put what they write: below the cluster's shared checkpoint folder.
 
 The folder comes from the session setting ``spark.checkpoint.dir`` (or the
-context's checkpoint directory).  Only when neither is set, as in a local
-test session, a fresh folder is created and registered as the checkpoint
-directory, so lineage cuts and job outputs share one place.
+context's checkpoint directory).  Only when neither is set in a local
+session, as in tests, a fresh folder is created and registered as the
+checkpoint directory, so lineage cuts and job outputs share one place; on a
+cluster an unset folder is an error, never a machine-local fallback.
 """
 
 from __future__ import annotations
@@ -18,7 +19,13 @@ _SESSION_SETTING = "spark.checkpoint.dir"
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs of this session."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server owns the checkpoint folder
+        configured = spark.conf.get(_SESSION_SETTING, None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage") from None
+        return configured.rstrip("/")
     configured = spark.conf.get(_SESSION_SETTING, None) or sc.getCheckpointDir()
     if not configured:
         if not sc.master.startswith("local"):
