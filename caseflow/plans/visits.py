@@ -102,3 +102,18 @@ def visit_kpi_by_hour(spark: SparkSession, data_dir: str, target_min: float = kp
     """Mean step duration by start hour per shift filter, flagged against a target."""
     kpi = kpis.service_times(_steps(spark, data_dir), key_cols=(TIE, "case_id"))
     return kpis.mean_by_hour(kpi, target_min, per_week=False)
+
+
+def visit_wait_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of log-scaled positive waits of visits per calendar segment."""
+    return wait.wait_box_stats(wait.wait_segments(_transitions(spark, data_dir), TIE))
+
+
+def visit_wait_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ECDF of positive waits of visits per calendar segment."""
+    return wait.wait_ecdf(wait.wait_segments(_transitions(spark, data_dir), TIE))
+
+
+def visit_edge_wait_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median wait per visit edge and day type."""
+    return wait.edge_wait_by_day_type(_transitions(spark, data_dir))

@@ -49,6 +49,9 @@ JOBS = {
     "visit_duration_outliers": visits.visit_duration_outliers,
     "trace_variants": visits.trace_variants,
     "visit_kpi_by_hour": visits.visit_kpi_by_hour,
+    "visit_wait_box_stats": visits.visit_wait_box_stats,
+    "visit_wait_ecdf": visits.visit_wait_ecdf,
+    "visit_edge_wait_by_day_type": visits.visit_edge_wait_by_day_type,
     "kpi_service_times": kpis.kpi_service_times,
     "kpi_weeks": kpis.kpi_weeks,
     "kpi_event_total": kpis.kpi_event_total,
