@@ -20,4 +20,4 @@ Layout:
   raw lines land.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
