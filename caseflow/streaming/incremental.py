@@ -97,8 +97,21 @@ def merge_additive(
     keys: Sequence[str],
     count_col: str,
 ) -> DataFrame:
-    """Apply one batch to an additive count table ``(keys, count_col)``; returns the new state."""
+    """Apply one batch to an additive count table ``(keys, count_col)``; returns the new state.
+
+    The batch is read several times (append, touched keys, contributions),
+    so it is persisted for the length of the merge; it is one batch, bounded
+    by the trigger size.
+    """
     keys = list(keys)
+    batch_events = batch_events.persist()
+    try:
+        return _merge_additive(spark, batch_events, batch_id, events_dir, state_dir, contribution, keys, count_col)
+    finally:
+        batch_events.unpersist()
+
+
+def _merge_additive(spark, batch_events, batch_id, events_dir, state_dir, contribution, keys, count_col):
     append_events(batch_events, events_dir, batch_id)
     before = touched_events(spark, events_dir, batch_events, batch_id, include_batch=False)
     after = touched_events(spark, events_dir, batch_events, batch_id, include_batch=True)
@@ -126,7 +139,16 @@ def merge_replace(
 
     Touched keys are inserted, updated, or deleted when ``recompute`` no
     longer yields them (for example a case whose duration is no longer positive).
+    The batch is persisted for the length of the merge, as in :func:`merge_additive`.
     """
+    batch_events = batch_events.persist()
+    try:
+        return _merge_replace(spark, batch_events, batch_id, events_dir, state_dir, recompute, key)
+    finally:
+        batch_events.unpersist()
+
+
+def _merge_replace(spark, batch_events, batch_id, events_dir, state_dir, recompute, key):
     append_events(batch_events, events_dir, batch_id)
     after = touched_events(spark, events_dir, batch_events, batch_id, include_batch=True)
     fresh = recompute(after)

@@ -91,3 +91,10 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     df = JOBS[name](spark, odd)
     assert_matches_sql(df, odd, reference_sql(name), label=f"{name} (odd)")
+
+
+def test_upsert_case_summary_on_odd_rows(spark, data_root):
+    """Month-by-month merges end with exactly the case summary of the whole log."""
+    odd = os.path.join(data_root, "odd")
+    df = late_lines.upsert_case_summary(spark, odd)
+    assert_matches_sql(df, odd, reference_sql("upsert_case_summary"), label="upsert_case_summary (odd)")
