@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.operators.features import split_random
+from caseflow.operators.features import validation_flag
 
 
 def discover_reference_model(seq_log: DataFrame, min_edge_share: float = 0.05,
@@ -120,9 +120,7 @@ def next_activity_accuracy(seq_log: DataFrame, seed: int = 42, validation_percen
     activity, with back-off); ``n_train`` / ``n_val`` transitions and the
     held-out ``accuracy``.
     """
-    trans = with_previous(seq_log)
-    split = split_random(trans.select("case_id").distinct(), seed, validation_percent)
-    labelled = trans.join(split, "case_id")
+    labelled = with_previous(seq_log).withColumn("is_validation", validation_flag("case_id", seed, validation_percent))
     train = labelled.where(~F.col("is_validation"))
     val = labelled.where(F.col("is_validation"))
     first = _most_frequent(train.withColumn("_all", F.lit(1)), ["_all"]).select(F.col("_pred").alias("p0"))

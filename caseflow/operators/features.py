@@ -102,14 +102,21 @@ def case_features(events: DataFrame, vocab: list[str], keep_positive: bool = Tru
     return out
 
 
-def split_random(cases: DataFrame, seed: int = 42, validation_percent: int = 20) -> DataFrame:
-    """Layout-independent split: validation when ``md5('<seed>:<case_id>')`` prefix mod 100 < share.
+def validation_flag(case_id: F.Column | str = "case_id", seed: int = 42, validation_percent: int = 20) -> F.Column:
+    """True for validation cases: ``md5('<seed>:<case_id>')`` prefix mod 100 below the share.
 
     The first 8 hex digits of the MD5 are read as an unsigned integer, so
-    the assignment depends only on the case id and the seed.
+    the assignment depends only on the case id and the seed; as a column it
+    needs no join wherever case ids are at hand.
     """
-    h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col("case_id"))), 1, 8), 16, 10).cast("long")
-    return cases.select("case_id", (F.pmod(h, F.lit(100)) < validation_percent).alias("is_validation"))
+    cid = F.col(case_id) if isinstance(case_id, str) else case_id
+    h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), cid)), 1, 8), 16, 10).cast("long")
+    return F.pmod(h, F.lit(100)) < validation_percent
+
+
+def split_random(cases: DataFrame, seed: int = 42, validation_percent: int = 20) -> DataFrame:
+    """Layout-independent 80/20 style split: ``(case_id, is_validation)`` per case."""
+    return cases.select("case_id", validation_flag("case_id", seed, validation_percent).alias("is_validation"))
 
 
 def split_by_time(cases: DataFrame, validation_fraction: float = 0.2) -> DataFrame:
@@ -135,29 +142,30 @@ def split_by_time(cases: DataFrame, validation_fraction: float = 0.2) -> DataFra
 def mean_predictor_metrics(labelled: DataFrame, target: str = "encounter_duration_minutes") -> DataFrame:
     """MAE and R-squared of predicting the training mean for every validation case.
 
-    Input rows carry ``is_validation`` and the target.  Three small global
-    aggregates; R-squared is null when the validation variance is zero, and
-    both metrics are null without validation cases.
+    Input rows carry ``is_validation`` and the target.  Counts and the two
+    means are scalars from one aggregation; the errors are a second
+    aggregation over the validation rows with those scalars as literals.
+    R-squared is null when the validation variance is zero, and both
+    metrics are null without validation cases.
     """
     y = F.col(target)
-    train = labelled.where(~F.col("is_validation")).agg(
-        F.count(F.lit(1)).alias("n_train"), F.avg(y).alias("_p")
+    val = F.col("is_validation")
+    stats = labelled.agg(
+        F.count_if(~val).alias("n_train"), F.count_if(val).alias("n_val"),
+        F.avg(F.when(~val, y)).alias("p"), F.avg(F.when(val, y)).alias("mv"),
+    ).first()
+    p = F.lit(stats["p"]).cast("double")
+    mv = F.lit(stats["mv"]).cast("double")
+    errs = labelled.where(val).agg(
+        F.avg(F.abs(y - p)).alias("mae"),
+        F.sum((y - p) ** 2).alias("_sse"),
+        F.sum((y - mv) ** 2).alias("_sst"),
     )
-    val = labelled.where(F.col("is_validation")).select(y.alias("_y"))
-    val_stats = val.agg(F.count(F.lit(1)).alias("n_val"), F.avg("_y").alias("_mv"))
-    # Both sides are single rows; join them on a constant key.
-    base = train.withColumn("_k", F.lit(1)).join(val_stats.withColumn("_k", F.lit(1)), "_k")
-    errs = val.withColumn("_k", F.lit(1)).join(F.broadcast(base), "_k").agg(
-        F.avg(F.abs(F.col("_y") - F.col("_p"))).alias("mae"),
-        F.sum((F.col("_y") - F.col("_p")) ** 2).alias("_sse"),
-        F.sum((F.col("_y") - F.col("_mv")) ** 2).alias("_sst"),
-    ).withColumn("_k", F.lit(1))
-    out = base.join(errs, "_k", "left")
-    return out.select(
-        F.col("n_train").cast("long").alias("n_train"),
-        F.col("n_val").cast("long").alias("n_val"),
-        F.when(F.col("n_val") > 0, F.col("mae")).alias("mae"),
-        F.when((F.col("n_val") > 0) & (F.col("_sst") > 0), 1 - F.col("_sse") / F.col("_sst")).alias("r2"),
+    return errs.select(
+        F.lit(stats["n_train"]).cast("long").alias("n_train"),
+        F.lit(stats["n_val"]).cast("long").alias("n_val"),
+        F.when(F.lit(stats["n_val"]) > 0, F.col("mae")).alias("mae"),
+        F.when((F.lit(stats["n_val"]) > 0) & (F.col("_sst") > 0), 1 - F.col("_sse") / F.col("_sst")).alias("r2"),
     )
 
 

@@ -82,8 +82,7 @@ def split_by_time(spark: SparkSession, data_dir: str, validation_fraction: float
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and R-squared of the training-mean predictor on the validation cases."""
-    cases = case_summary(spark, data_dir)
-    labelled = cases.join(feat.split_random(cases), "case_id")
+    labelled = case_summary(spark, data_dir).withColumn("is_validation", feat.validation_flag())
     return feat.mean_predictor_metrics(labelled)
 
 
@@ -109,7 +108,7 @@ def full_log_features(spark: SparkSession, data_dir: str, k: int = TOP_K) -> tup
 
 
 def with_split(features: DataFrame, seed: int = 42, validation_percent: int = 20) -> DataFrame:
-    """Features with the ``is_validation`` flag of :func:`caseflow.operators.features.split_random`."""
-    return features.join(feat.split_random(features.select("case_id"), seed, validation_percent), "case_id")
+    """Features with the ``is_validation`` flag of :func:`caseflow.operators.features.validation_flag`."""
+    return features.withColumn("is_validation", feat.validation_flag("case_id", seed, validation_percent))
 
 
