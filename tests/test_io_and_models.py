@@ -134,3 +134,14 @@ def test_request_encoding(spark):
     assert pred[1] == (4.0, 2.0, 1.0)
     assert pred[2] == (0.0, 0.0, 0.0)
     assert pred[3][0] is None
+
+
+def test_validation_flag_follows_the_md5_rule(spark):
+    import hashlib
+
+    ids = [f"case-{i}" for i in range(500)] + ["42:abc", "Échographie", ""]
+    df = spark.createDataFrame([(i,) for i in ids], "case_id string")
+    got = {r[0]: r[1] for r in df.select("case_id", feat.validation_flag().alias("v")).collect()}
+    for cid in ids:
+        h = int(hashlib.md5(f"42:{cid}".encode()).hexdigest()[:8], 16)
+        assert got[cid] == (h % 100 < 20)
