@@ -63,8 +63,11 @@ def _by_shift_and_week(kpi: DataFrame) -> DataFrame:
 
 
 def weeks(kpi: DataFrame) -> DataFrame:
-    """Distinct week labels offered under each shift filter (text order is time order)."""
-    return _by_shift(kpi).select("shift_filter", "year_week").distinct()
+    """Distinct week labels offered under each shift filter, sorted (text order is time order).
+
+    The result has at most three rows per week, so the final sort is small.
+    """
+    return _by_shift(kpi).select("shift_filter", "year_week").distinct().orderBy("shift_filter", "year_week")
 
 
 def event_totals(kpi: DataFrame) -> DataFrame:
