@@ -141,3 +141,20 @@ def test_quarantine_job_writes_both_tables(spark, sf001, scratch):
     assert kept.unionByName(dropped).distinct().count() == raw.count()
     counts = {r["reason"]: r["n_lines"] for r in spark.read.json(f"{out}/reason_counts").collect()}
     assert sum(counts.values()) == dropped.count()
+
+
+def test_dashboard_snapshot_is_replaced_as_a_whole(spark, sf001, scratch):
+    from caseflow.plans.kpis import SNAPSHOT_TABLES, current_snapshot, kpi_dashboard_snapshot
+
+    base = f"{scratch}/snapshot"
+    first = kpi_dashboard_snapshot(spark, sf001, base)
+    v1 = spark.read.json(f"{base}/CURRENT").first()["version"]
+    second = kpi_dashboard_snapshot(spark, sf001, base)
+    v2 = spark.read.json(f"{base}/CURRENT").first()["version"]
+    assert v1 != v2
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    for table in SNAPSHOT_TABLES:
+        assert current_snapshot(spark, base, table).count() > 0
+    totals = {(r[0], r[1]): r[2] for r in current_snapshot(spark, base, "event_totals").collect()}
+    by_hour = current_snapshot(spark, base, "by_hour").where("week_filter = 'all' AND shift_filter = 'all'")
+    assert by_hour.agg(F.sum("n_events")).first()[0] == totals[("all", "all")]
