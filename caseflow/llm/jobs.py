@@ -8,7 +8,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caseflow.llm import language_id, toxicity
+from caseflow.llm.language_model import score_held_out
 from caseflow.llm.main_text import extract_main_text
 from caseflow.llm.near_duplicates import NearDuplicates, near_duplicates
 from caseflow.llm.packing import pack, token_pieces
@@ -46,3 +49,28 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page."""
     return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def _remainder(divisor: int, held: int):
+    """Whether a document is held out: by the CRC-32 of its id's text."""
+    return lambda doc_id: F.coalesce(F.crc32(doc_id.cast("string")) % divisor == held, F.lit(False))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model of the others; one in seven is held out of it."""
+    return score_held_out(spark, _table(spark, data_dir, "documents"), _remainder(7, 2))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document; one in four takes no part in learning."""
+    documents = _table(spark, data_dir, "documents").withColumn("held_out", _remainder(4, 2)(F.col("doc_id")))
+    model = language_id.train(documents.where("not held_out"))
+    return language_id.identify(documents.select("doc_id", "held_out", "text"), model)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; one in four takes no part in learning."""
+    documents = _table(spark, data_dir, "documents").withColumn("held_out", _remainder(4, 2)(F.col("doc_id")))
+    labels = _table(spark, data_dir, "labels").where(~_remainder(4, 2)(F.col("doc_id")))
+    lexicon = toxicity.learn(documents, labels)
+    return toxicity.score_toxicity(documents.select("doc_id", "held_out", "text"), lexicon)

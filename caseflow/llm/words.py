@@ -19,8 +19,10 @@ _LETTER = _SEED.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uin
 _LETTER[ord("A") : ord("Z") + 1] = _LETTER[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _UNBASE = pow(_BASE, -1, 2**64)
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Bytes that part words: white space, or all of ASCII but letters and digits.
+SPACES = np.zeros(256, bool)
+SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -57,7 +59,7 @@ class Words:
     hash: np.ndarray  # 64-bit hash of each word
 
 
-def _cut(data: np.ndarray, text_ends: np.ndarray, first: int) -> Words:
+def _cut(data: np.ndarray, text_ends: np.ndarray, first: int, separators: np.ndarray) -> Words:
     global _UP, _DOWN
     if len(data) >= len(_UP):
         _up, _down = _powers(_BASE, len(data) + 1), _powers(_UNBASE, len(data) + 1)
@@ -65,7 +67,7 @@ def _cut(data: np.ndarray, text_ends: np.ndarray, first: int) -> Words:
         _up, _down = _UP, _DOWN
     inside = np.empty(len(data) + 1, np.int8)
     inside[0] = 0
-    inside[1:] = ~_IS_SPACE[data]
+    inside[1:] = ~separators[data]
     turn = np.diff(inside)
     start, end = np.flatnonzero(turn == 1), np.flatnonzero(turn == -1)
     total = np.zeros(len(data) + 1, np.uint64)
@@ -76,7 +78,7 @@ def _cut(data: np.ndarray, text_ends: np.ndarray, first: int) -> Words:
     return Words(first, len(text_ends), data, start, end, text, bounds, hashed)
 
 
-def cut_words(column: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
+def cut_words(column: pa.Array | pa.ChunkedArray, separators: np.ndarray = SPACES, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
     """The words of a string column, some megabytes of text at a time; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -93,10 +95,15 @@ def cut_words(column: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES
         data = np.full(int(ends[-1]) + j - i, 0x20, np.uint8)
         shift = np.repeat(np.arange(j - i), np.diff(offsets[i : j + 1]))
         data[np.arange(int(ends[-1])) + shift] = raw[offsets[i] : offsets[j]]
-        yield _cut(data, ends + np.arange(1, j - i + 1), i)
+        yield _cut(data, ends + np.arange(1, j - i + 1), i, separators)
         i = j
 
 
+def word_hash(word: str) -> int:
+    """The hash that ``cut_words`` gives this word."""
+    return int(next(cut_words(pa.array([word]))).hash[0])
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words within a text, and the index of each run's first word."""
     h, n = words.hash, len(words.hash) - size + 1
