@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm import language_id, toxicity
+from caseflow.llm.decontamination import find_leaks
 from caseflow.llm.language_model import score_held_out
 from caseflow.llm.main_text import extract_main_text
 from caseflow.llm.near_duplicates import NearDuplicates, near_duplicates
+from caseflow.llm.neighbours import nearest_neighbours
 from caseflow.llm.packing import pack, token_pieces
+from caseflow.llm.repeated_passages import repeated_passages
 from caseflow.llm.shared import Scratch
 from caseflow.llm.warc import normalise, read_archives, write_archives
 
@@ -74,3 +77,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~_remainder(4, 2)(F.col("doc_id")))
     lexicon = toxicity.learn(documents, labels)
     return toxicity.score_toxicity(documents.select("doc_id", "held_out", "text"), lexicon)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, with changed values too."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors for each fiftieth one."""
+    return nearest_neighbours(spark, _table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too."""
+    return repeated_passages(spark, _table(spark, data_dir, "documents"))

@@ -6,26 +6,19 @@ shard becomes a file of sorted hashes with their counts; statistics of each
 word (how often, after how many words, before how many) become another set of
 such files.  Scoring tasks map the files into memory and look pairs up in sorted
 order, so the model may be larger than any worker's memory.
-
-The files lie in a folder that all executors share.  From a store that can't
-be mapped, each worker process copies them once to a temporary file that is
-unlinked as soon as it is open.
 """
 
 from __future__ import annotations
 
 import json
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.llm.mapped import BLOCKS, by_shard, keep, look_up, shard_count
 from caseflow.llm.shared import Scratch, runs
 from caseflow.llm.words import Words, cut_words, mix
 
@@ -35,7 +28,6 @@ _COUNT = np.dtype([("hash", "<u8"), ("n", "<u4")])
 #: count as a word; count as one before another, of these once, twice, more often; number of words it follows
 _STATS = ("n", "total", "once", "twice", "more", "follows")
 _WORD = np.dtype([("hash", "<u8"), *((name, "<i8") for name in _STATS)])
-_BLOCK = "shard int, kind string, block binary"
 
 
 def _sequence(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,17 +46,6 @@ def _pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9FB21C651E98DF25) + word)
 
 
-def _blocks(kind: str, rows: np.ndarray, by: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Rows split by the leading bits of ``by``, one block for each shard; sorted input stays sorted."""
-    shard = (by >> np.uint64(64 - shards.bit_length() + 1)).astype(np.uint16) if shards > 1 else np.zeros(len(by), np.uint16)
-    order = np.argsort(shard, kind="stable")
-    found, at = np.unique(shard[order], return_index=True)
-    parts = np.split(rows[order], at[1:]) if len(found) else []
-    return pa.record_batch({
-        "shard": pa.array(found, pa.int32()), "kind": pa.array([kind] * len(found)), "block": pa.array([p.tobytes() for p in parts], pa.binary()),
-    })
-
-
 def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     order = np.argsort(keys)
     keys = keys[order]
@@ -97,20 +78,7 @@ def _merge(held: list[np.ndarray], shards: int) -> pa.RecordBatch:
     first, pair, n = _summed(_pair_hash(rows["before"], rows["word"]), rows["n"])
     rows = rows[first]
     rows["n"] = n
-    return _blocks("pairs", rows, pair, shards)
-
-
-def _keep(folder: str, name: str, rows: np.ndarray) -> str:
-    files, path = _store(folder)
-    files.create_dir(path, recursive=True)
-    name = f"{name}-{uuid.uuid4().hex}"
-    with files.open_output_stream(f"{path}/{name}", compression=None) as out:
-        out.write(np.ascontiguousarray(rows).tobytes())
-    return name
-
-
-def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if ":/" in folder else f"file://{folder}")
+    return by_shard("pairs", rows, pair, shards)
 
 
 def _spectrum(n: np.ndarray) -> list[int]:
@@ -129,7 +97,7 @@ def _store_pairs(folder: str, shards: int):
                 before, word = rows["before"][first], rows["word"][first]
                 out = np.empty(len(pair), _COUNT)
                 out["hash"], out["n"] = pair, n
-                file = {"shard": int(shard), "file": _keep(folder, "pairs", out), "rows": len(out), "spectrum": _spectrum(n)}
+                file = {"shard": int(shard), "file": keep(folder, "pairs", out), "rows": len(out), "spectrum": _spectrum(n)}
                 yield pa.record_batch({"shard": pa.array([int(shard)], pa.int32()), "kind": ["file"], "block": pa.array([json.dumps(file).encode()])})
                 _, context, *ctx = _summed(before, n.astype(np.int64), *((x).astype(np.int64) for x in (n == 1, n == 2, n > 2)))
                 stats = np.zeros(len(context), _WORD)
@@ -140,7 +108,7 @@ def _store_pairs(folder: str, shards: int):
                 more = np.zeros(len(word), _WORD)
                 more["hash"], more["n"], more["follows"] = word, count, follows
                 rows = np.concatenate([stats, more])
-                yield _blocks("words", rows, rows["hash"], shards)
+                yield by_shard("words", rows, rows["hash"], shards)
 
     return run
 
@@ -159,7 +127,7 @@ def _store_words(folder: str):
                     out[name] = values
                 known = out["n"] > 0
                 file = {
-                    "shard": int(shard), "file": _keep(folder, "words", out), "rows": len(out), "spectrum": _spectrum(out["follows"]),
+                    "shard": int(shard), "file": keep(folder, "words", out), "rows": len(out), "spectrum": _spectrum(out["follows"]),
                     "tokens": int(out["n"].sum()), "vocabulary": int(known.sum()), "pairs": int(out["follows"].sum()),
                     "follows": [int((out["follows"] == 1).sum()), int((out["follows"] == 2).sum()), int((out["follows"] > 2).sum())],
                 }
@@ -184,11 +152,10 @@ def train(spark: SparkSession, texts: DataFrame, shard_bytes: int = 16 << 20) ->
     """
     scratch = Scratch(spark, "language-model")
     folder = scratch.path("files")
-    size = int(str(texts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    shards = 1 << max(0, min(16, (size // shard_bytes).bit_length()))
-    counted = texts.select("text").mapInArrow(_count_pairs(shards), _BLOCK)
+    shards = shard_count(texts, shard_bytes)
+    counted = texts.select("text").mapInArrow(_count_pairs(shards), BLOCKS)
     stored = scratch.save(
-        counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_store_pairs(folder, shards), _BLOCK), "pairs"
+        counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_store_pairs(folder, shards), BLOCKS), "pairs"
     )
     pairs = [json.loads(bytes(r.block)) for r in stored.where("kind = 'file'").select("block").collect()]
     words = stored.where("kind = 'words'").repartition(shards, "shard").sortWithinPartitions("shard")
@@ -204,33 +171,9 @@ def train(spark: SparkSession, texts: DataFrame, shard_bytes: int = 16 << 20) ->
     }
 
 
-@lru_cache(maxsize=4096)
-def _mapped(folder: str, name: str, kind: str) -> np.ndarray:
-    files, path = _store(folder)
-    dtype = _COUNT if kind == "pairs" else _WORD
-    if isinstance(files, fs.LocalFileSystem):
-        return np.memmap(f"{path}/{name}", dtype, "r")
-    with tempfile.TemporaryFile() as copy, files.open_input_stream(f"{path}/{name}", compression=None) as source:
-        while data := source.read(1 << 22):
-            copy.write(data)
-        copy.flush()
-        return np.memmap(copy, dtype, "r")
-
-
 def _find(model: dict, kind: str, keys: np.ndarray) -> np.ndarray:
     """The stored row of each key (keys are sorted and distinct), zeros where there is none."""
-    out = np.zeros(len(keys), _COUNT if kind == "pairs" else _WORD)
-    width = 64 - model["shards"].bit_length() + 1
-    for shard, (name, rows) in model[kind].items():
-        low = np.searchsorted(keys, np.uint64(shard << width)) if width < 64 else 0
-        high = np.searchsorted(keys, np.uint64(((shard + 1) << width) - 1), side="right") if width < 64 else len(keys)
-        if low < high and rows:
-            table = _mapped(model["folder"], name, kind)
-            at = np.minimum(np.searchsorted(table["hash"], keys[low:high]), rows - 1)
-            found = table[at]
-            hit = found["hash"] == keys[low:high]
-            out[low:high][hit] = found[hit]
-    return out
+    return look_up(model["folder"], model[kind], model["shards"], keys, _COUNT if kind == "pairs" else _WORD)
 
 
 def _off(n: np.ndarray, discounts: list[float]) -> np.ndarray:

@@ -52,6 +52,7 @@ class Words:
     first: int
     n: int
     data: np.ndarray  # bytes of all texts, one space after each
+    begins: np.ndarray  # of each text, in data
     start: np.ndarray  # of each word, in data
     end: np.ndarray
     text: np.ndarray  # index of each word's text, from 0
@@ -75,7 +76,7 @@ def _cut(data: np.ndarray, text_ends: np.ndarray, first: int, separators: np.nda
     hashed = mix((total[end] - total[start]) * _down[start])
     text = np.searchsorted(text_ends, start, side="right")
     bounds = np.searchsorted(text, np.arange(len(text_ends) + 1))
-    return Words(first, len(text_ends), data, start, end, text, bounds, hashed)
+    return Words(first, len(text_ends), data, np.r_[0, text_ends[:-1]], start, end, text, bounds, hashed)
 
 
 def cut_words(column: pa.Array | pa.ChunkedArray, separators: np.ndarray = SPACES, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
