@@ -54,12 +54,12 @@ def keep(folder: str, name: str, rows: np.ndarray) -> str:
 def mapped(folder: str, name: str, dtype: np.dtype) -> np.ndarray:
     files, path = open_store(folder)
     if isinstance(files, fs.LocalFileSystem):
-        return np.memmap(f"{path}/{name}", dtype, "r")
+        return np.asarray(np.memmap(f"{path}/{name}", dtype, "r"))
     with tempfile.TemporaryFile() as copy, files.open_input_stream(f"{path}/{name}", compression=None) as source:
         while data := source.read(1 << 22):
             copy.write(data)
         copy.flush()
-        return np.memmap(copy, dtype, "r")
+        return np.asarray(np.memmap(copy, dtype, "r"))
 
 
 def look_up(folder: str, files: dict[int, tuple[str, int]], shards: int, keys: np.ndarray, dtype: np.dtype) -> np.ndarray:
