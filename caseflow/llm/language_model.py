@@ -23,11 +23,17 @@ from caseflow.llm.shared import Scratch, runs
 from caseflow.llm.words import Words, cut_words, mix
 
 _BEGIN, _END = np.uint64(0x5DEECE66D1234567), np.uint64(0xB5026F5AA96619E9)
-_PAIR = np.dtype([("before", "<u8"), ("word", "<u8"), ("n", "<u4")])
+#: Words are told apart by the leading 48 bits of their hash, which travel as 4 and 2 bytes.
+_BITS = np.uint64(2**64 - 2**16)
+_PAIR = np.dtype([("before", "<u4"), ("before_low", "<u2"), ("word", "<u4"), ("word_low", "<u2"), ("n", "<u2")])
+_MOST = 2**16 - 1  # of a row's count; more takes several rows
 _COUNT = np.dtype([("hash", "<u8"), ("n", "<u4")])
 #: count as a word; count as one before another, of these once, twice, more often; number of words it follows
 _STATS = ("n", "total", "once", "twice", "more", "follows")
 _WORD = np.dtype([("hash", "<u8"), *((name, "<i8") for name in _STATS)])
+#: What one shard of pairs knows of a word, as the first of a pair and as the second.
+_PARTS = {"first": ("total", "once", "twice", "more"), "second": ("n", "follows")}
+_PART = {kind: np.dtype([("hash", "<u8"), *((name, "<u4") for name in names)]) for kind, names in _PARTS.items()}
 
 
 def _sequence(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,7 +45,7 @@ def _sequence(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tokens[is_end], tokens[~is_end] = _END, words.hash
     before = np.empty_like(tokens)
     before[1:], before[begins] = tokens[:-1], _BEGIN
-    return tokens, before, begins
+    return tokens & _BITS, before & _BITS, begins
 
 
 def _pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -53,17 +59,38 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return (order[starts], keys[starts], *(np.add.reduceat(v[order], starts) if len(keys) else v for v in values))
 
 
+def _packed(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> np.ndarray:
+    if len(n) and n.max() > _MOST:
+        times = -(-n // _MOST)
+        before, word = np.repeat(before, times), np.repeat(word, times)
+        rest = n - (times - 1) * _MOST
+        n = np.full(len(before), _MOST, np.int64)
+        n[np.cumsum(times) - 1] = rest
+    rows = np.empty(len(n), _PAIR)
+    for name, values in (("before", before), ("word", word)):
+        rows[name], rows[f"{name}_low"] = values >> np.uint64(32), (values >> np.uint64(16)) & np.uint64(0xFFFF)
+    rows["n"] = n
+    return rows
+
+
+def _unpacked(rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct pairs: hash, first word, second word and count."""
+    before, word = (
+        (rows[name].astype(np.uint64) << np.uint64(32)) | (rows[f"{name}_low"].astype(np.uint64) << np.uint64(16)) for name in ("before", "word")
+    )
+    first, pair, n = _summed(_pair_hash(before, word), rows["n"].astype(np.int64))
+    return pair, before[first], word[first], n
+
+
 def _count_pairs(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = [], 0
             for words in cut_words(batch.column("text")):
                 tokens, before, _ = _sequence(words)
-                first, _, n = _summed(_pair_hash(before, tokens), np.ones(len(tokens), np.uint32))
-                rows = np.empty(len(first), _PAIR)
-                rows["before"], rows["word"], rows["n"] = before[first], tokens[first], n
-                held.append(rows)
-                size += len(rows)
+                first, _, n = _summed(_pair_hash(before, tokens), np.ones(len(tokens), np.int64))
+                held.append(_packed(before[first], tokens[first], n))
+                size += len(first)
                 if size > 3_000_000:
                     yield _merge(held, shards)
                     held, size = [], 0
@@ -74,11 +101,11 @@ def _count_pairs(shards: int):
 
 
 def _merge(held: list[np.ndarray], shards: int) -> pa.RecordBatch:
-    rows = np.concatenate(held)
-    first, pair, n = _summed(_pair_hash(rows["before"], rows["word"]), rows["n"])
-    rows = rows[first]
-    rows["n"] = n
-    return by_shard("pairs", rows, pair, shards)
+    pair, before, word, n = _unpacked(np.concatenate(held))
+    few = n <= _MOST  # so that each row keeps its own hash
+    rows = [_packed(before[few], word[few], n[few]), *(_packed(before[i : i + 1], word[i : i + 1], n[i : i + 1]) for i in np.flatnonzero(~few))]
+    hashes = np.concatenate([pair[few], *(np.repeat(pair[i], len(r)) for i, r in zip(np.flatnonzero(~few), rows[1:]))])
+    return by_shard("pairs", np.concatenate(rows), hashes, shards)
 
 
 def _spectrum(n: np.ndarray) -> list[int]:
@@ -92,23 +119,20 @@ def _store_pairs(folder: str, shards: int):
             shard_of = table.column("shard").to_numpy()
             for shard in np.unique(shard_of):
                 blocks = table.filter(pa.array(shard_of == shard)).column("block")
-                rows = np.concatenate([np.frombuffer(b.as_py(), _PAIR) for b in blocks])
-                first, pair, n = _summed(_pair_hash(rows["before"], rows["word"]), rows["n"])
-                before, word = rows["before"][first], rows["word"][first]
+                pair, before, word, n = _unpacked(np.concatenate([np.frombuffer(b.as_py(), _PAIR) for b in blocks]))
                 out = np.empty(len(pair), _COUNT)
                 out["hash"], out["n"] = pair, n
                 file = {"shard": int(shard), "file": keep(folder, "pairs", out), "rows": len(out), "spectrum": _spectrum(n)}
                 yield pa.record_batch({"shard": pa.array([int(shard)], pa.int32()), "kind": ["file"], "block": pa.array([json.dumps(file).encode()])})
-                _, context, *ctx = _summed(before, n.astype(np.int64), *((x).astype(np.int64) for x in (n == 1, n == 2, n > 2)))
-                stats = np.zeros(len(context), _WORD)
-                stats["hash"] = context
-                for name, values in zip(("total", "once", "twice", "more"), ctx):
-                    stats[name] = values
-                _, word, count, follows = _summed(word, n.astype(np.int64), np.ones(len(n), np.int64))
-                more = np.zeros(len(word), _WORD)
-                more["hash"], more["n"], more["follows"] = word, count, follows
-                rows = np.concatenate([stats, more])
-                yield by_shard("words", rows, rows["hash"], shards)
+                for kind, by, values in (
+                    ("first", before, (n, n == 1, n == 2, n > 2)), ("second", word, (n, np.ones(len(n), bool)))
+                ):
+                    _, found, *sums = _summed(by, *(v.astype(np.int64) for v in values))
+                    rows = np.empty(len(found), _PART[kind])
+                    rows["hash"] = found
+                    for name, total in zip(_PARTS[kind], sums):
+                        rows[name] = total
+                    yield by_shard(kind, rows, found, shards)
 
     return run
 
@@ -118,13 +142,18 @@ def _store_words(folder: str):
         for table in runs(batches, "shard"):
             shard_of = table.column("shard").to_numpy()
             for shard in np.unique(shard_of):
-                blocks = table.filter(pa.array(shard_of == shard)).column("block")
-                rows = np.concatenate([np.frombuffer(b.as_py(), _WORD) for b in blocks])
-                _, word, *sums = _summed(rows["hash"], *(rows[name] for name in _STATS))
-                out = np.empty(len(word), _WORD)
-                out["hash"] = word
-                for name, values in zip(_STATS, sums):
-                    out[name] = values
+                part = table.filter(pa.array(shard_of == shard))
+                sums = {}
+                for kind, names in _PARTS.items():
+                    blocks = [np.frombuffer(b.as_py(), _PART[kind]) for k, b in zip(part.column("kind").to_pylist(), part.column("block")) if k == kind]
+                    rows = np.concatenate(blocks or [np.zeros(0, _PART[kind])])
+                    _, *sums[kind] = _summed(rows["hash"], *(rows[name].astype(np.int64) for name in names))
+                words = np.union1d(sums["first"][0], sums["second"][0])
+                out = np.zeros(len(words), _WORD)
+                out["hash"] = words
+                for kind, (found, *totals) in sums.items():
+                    for name, total in zip(_PARTS[kind], totals):
+                        out[name][np.searchsorted(words, found)] = total
                 known = out["n"] > 0
                 file = {
                     "shard": int(shard), "file": keep(folder, "words", out), "rows": len(out), "spectrum": _spectrum(out["follows"]),
@@ -143,7 +172,7 @@ def _discounts(spectrum: np.ndarray) -> list[float]:
     return [float(min(max(d, 0.05), k)) for k, d in zip((0.95, 1.9, 2.9), (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3))]
 
 
-def train(spark: SparkSession, texts: DataFrame, shard_bytes: int = 16 << 20) -> dict:
+def train(spark: SparkSession, texts: DataFrame, shard_bytes: int = 4 << 20) -> dict:
     """Count ``texts (text)`` and write the model's files; gives its description, a small dictionary.
 
     Tokens are words, with A-Z as a-z, and one end for each text; a null text
@@ -158,7 +187,7 @@ def train(spark: SparkSession, texts: DataFrame, shard_bytes: int = 16 << 20) ->
         counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_store_pairs(folder, shards), BLOCKS), "pairs"
     )
     pairs = [json.loads(bytes(r.block)) for r in stored.where("kind = 'file'").select("block").collect()]
-    words = stored.where("kind = 'words'").repartition(shards, "shard").sortWithinPartitions("shard")
+    words = stored.where("kind <> 'file'").repartition(shards, "shard").sortWithinPartitions("shard")
     words = [json.loads(r.file) for r in scratch.save(words.mapInArrow(_store_words(folder), "file string"), "words").collect()]
     scratch.drop(stored)
     total = lambda name, files: np.sum([f[name] for f in files], axis=0) if files else np.zeros(4)
