@@ -20,4 +20,4 @@ Layout:
   raw lines land.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -32,9 +32,10 @@ def floor_zero(x: Column) -> Column:
 def round_half_even(x: Column, digits: int = 2) -> Column:
     """Round half to even to ``digits`` decimals, as NumPy and Python do.
 
-    The value is first snapped to 6 decimals so that binary noise such as
-    ``1015.2349999999999`` rounds like the decimal it stands for.
+    The value is first snapped to 9 decimals so that binary noise such as
+    ``1015.2349999999999`` rounds like the decimal it stands for; a microsecond
+    is more than that even in minutes.
     """
-    snapped = F.rint(x * 1e6) / 1e6
+    snapped = F.rint(x * 1e9) / 1e9
     scale = float(10**digits)
     return F.rint(snapped * scale) / scale

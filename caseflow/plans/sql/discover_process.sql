@@ -3,7 +3,7 @@ SELECT t.case_id, t.activity, t.next_activity, t.start_ts, t.end_ts, t.next_star
        t.date, t.is_holiday, isodow(t.date) >= 6 AS is_weekend,
        CASE WHEN t.is_holiday THEN 'holiday' WHEN isodow(t.date) >= 6 THEN 'weekend' ELSE 'weekday' END AS day_type
 FROM (SELECT s.*,
-             round_even(round_even((epoch_us(next_start) - epoch_us(end_ts)) / 60e6 * 1e6, 0) / 1e6 * 100, 0) / 100 AS raw_gap_min,
+             round_even(round_even((epoch_us(next_start) - epoch_us(end_ts)) / 60e6 * 1e9, 0) / 1e9 * 100, 0) / 100 AS raw_gap_min,
              CAST(start_ts AS DATE) AS date,
              CAST(start_ts AS DATE) IN (SELECT date FROM all_holidays) AS is_holiday
       FROM cohort_seq s WHERE seq < case_size) t

@@ -1,8 +1,8 @@
 SELECT s.dimension, s.segment, coalesce(q.n, 0) AS n,
-       round_even(round_even(q.median * 1e6, 0) / 1e6 * 100, 0) / 100 AS median,
-       round_even(round_even(q.p90 * 1e6, 0) / 1e6 * 100, 0) / 100 AS p90,
-       round_even(round_even(q.p95 * 1e6, 0) / 1e6 * 100, 0) / 100 AS p95,
-       round_even(round_even(q.p99 * 1e6, 0) / 1e6 * 100, 0) / 100 AS p99
+       round_even(round_even(q.median * 1e9, 0) / 1e9 * 100, 0) / 100 AS median,
+       round_even(round_even(q.p90 * 1e9, 0) / 1e9 * 100, 0) / 100 AS p90,
+       round_even(round_even(q.p95 * 1e9, 0) / 1e9 * 100, 0) / 100 AS p95,
+       round_even(round_even(q.p99 * 1e9, 0) / 1e9 * 100, 0) / 100 AS p99
 FROM (VALUES ('time_of_day', 'day'), ('time_of_day', 'night'), ('weekend', 'weekday'), ('weekend', 'weekend'),
              ('day_type', 'holiday'), ('day_type', 'weekend'), ('day_type', 'weekday')) s(dimension, segment)
 LEFT JOIN (

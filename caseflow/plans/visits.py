@@ -6,10 +6,11 @@ line number.  The same operators as for procedure logs apply.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.numeric import minutes_between
+from caseflow.functions.calendar import utc_hour
+from caseflow.functions.numeric import floor_zero, minutes_between
 from caseflow.operators import discovery as disc
 from caseflow.operators import kpis
 from caseflow.operators import waiting as wait
@@ -117,3 +118,42 @@ def visit_wait_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_edge_wait_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median wait per visit edge and day type."""
     return wait.edge_wait_by_day_type(_transitions(spark, data_dir))
+
+
+def resource_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps and mean service minutes of each staff role in each hour of the day (UTC)."""
+    use_utc(spark)
+    steps = read_care_events(spark, data_dir).where("start_ts is not null and end_ts is not null")
+    return steps.groupBy("resource", utc_hour("start_ts").alias("hour")).agg(
+        F.count("*").alias("n_steps"), F.avg(floor_zero(minutes_between("start_ts", "end_ts"))).alias("mean_service_min")
+    )
+
+
+def hourly_visit_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals, departures and patients present in every hour from the first visit to the last.
+
+    Each arrival and departure is counted once in its own hour; who is present
+    follows from the running totals, so a long stay costs no more than a short one.
+    """
+    hour_us = 3_600_000_000
+    hour = lambda ts: F.floor(F.unix_micros(ts) / F.lit(hour_us)).cast("long")
+    visits = visit_case_summary(spark, data_dir).select("visit_start", "visit_end")
+    turns = visits.select(F.explode(F.array(
+        F.struct(hour(F.col("visit_start")).alias("h"), F.lit(1).alias("sign"), F.unix_micros("visit_start").alias("at")),
+        F.struct(hour(F.col("visit_end")).alias("h"), F.lit(-1).alias("sign"), F.unix_micros("visit_end").alias("at")),
+    )).alias("t")).select("t.*")
+    counts = turns.groupBy("h").agg(
+        F.count_if(F.col("sign") == 1).alias("arrivals"), F.count_if(F.col("sign") == -1).alias("departures"),
+        F.sum(F.col("sign") * ((F.col("h") + 1) * hour_us - F.col("at"))).alias("partial"),
+    )
+    hours = counts.agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a is not null").select(F.explode(F.sequence("a", "b")).alias("h"))
+    # one row for each hour of the log's time span, however many visits there are
+    earlier = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        hours.join(counts, "h", "left").na.fill(0)
+        .withColumn("present_at_start", F.coalesce(F.sum(F.col("arrivals") - F.col("departures")).over(earlier), F.lit(0)))
+        .select(
+            F.timestamp_micros(F.col("h") * hour_us).alias("hour_start"), "arrivals", "departures", "present_at_start",
+            (F.col("present_at_start") + F.col("partial") / hour_us).alias("mean_present"),
+        )
+    )

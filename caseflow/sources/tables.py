@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,30 +16,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a Parquet table; a missing table raises instead of returning no rows.
-
-    See :func:`spread_scan` for how a table stored in very few splits is handled.
-    """
-    return spread_scan(spark.read.parquet(table_path(data_dir, name)))
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer input splits than the cluster has task slots.
-
-    A table stored as one file with one row group is read by a single task,
-    and all per-row work before the first shuffle (parsing, label rules)
-    would run on one core.  Only then is the scan redistributed round-robin
-    over the available slots; a large table stored in many files already
-    has enough splits and is left as it is, so no shuffle is added at scale.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a Spark Connect session exposes neither; leave the scan as it is
-        return df
-    if splits < max(2, slots // 2):
-        return df.repartition(slots)
-    return df
+    """Read a Parquet table; a missing table raises instead of returning no rows."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its path isn't there, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def landed_files(data_dir: str, name: str) -> str:
+    """Pattern of table ``name`` as a landing place: file streams take one file or a folder of parts by it."""
+    return f"{table_path(data_dir, name)[:-1]}[t]"
 
 
 def read_procedure_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from caseflow.sources.tables import is_missing
 
 CASE_BUCKETS = 64
 # Touched cases up to this many are broadcast into the semi-join; a larger
@@ -37,8 +41,10 @@ BROADCAST_TOUCHED_CASES = 1_000_000
 def _versions(spark: SparkSession, state_dir: str) -> list[int]:
     try:
         rows = spark.read.json(f"{state_dir}/_versions").select("version").distinct().collect()
-    except Exception:  # no version committed yet
-        return []
+    except AnalysisException as error:
+        if not is_missing(error):  # an unreadable state isn't an empty one
+            raise
+        return []  # no version committed yet
     return sorted(r["version"] for r in rows)
 
 
@@ -75,7 +81,9 @@ def touched_events(spark: SparkSession, events_dir: str, batch_events: DataFrame
     buckets = [r["b"] for r in touched.select(
         F.pmod(F.xxhash64("case_id"), F.lit(CASE_BUCKETS)).cast("int").alias("b")
     ).distinct().collect()]
-    events = spark.read.parquet(events_dir)
+    # with its schema given, a history without a placeable line yet reads as empty
+    schema = T.StructType([*batch_events.schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("case_bucket", T.IntegerType())])
+    events = spark.read.schema(schema).parquet(events_dir)
     upper = F.col("batch_id") <= batch_id if include_batch else F.col("batch_id") < batch_id
     if touched.count() <= BROADCAST_TOUCHED_CASES:
         touched = F.broadcast(touched)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.operators import cleaning, kpis
-from caseflow.sources.tables import RAW_COLUMNS
+from caseflow.sources.tables import RAW_COLUMNS, landed_files
 from caseflow.streaming.sources import REQUEST_SCHEMA, landing_stream, raw_line_stream
 from caseflow.workspace import job_dir, use_utc
 
@@ -47,7 +47,7 @@ def incremental_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     base = job_dir(spark, data_dir, "incremental_ingest")
     q = start_incremental_ingest(
-        spark, data_dir, f"{base}/events", f"{base}/checkpoint", file_glob="procedure_log*.parquet"
+        spark, landed_files(data_dir, "procedure_log"), f"{base}/events", f"{base}/checkpoint"
     )
     q.awaitTermination()
     return spark.read.parquet(f"{base}/events")
@@ -83,7 +83,7 @@ def streaming_kpi_by_hour(spark: SparkSession, data_dir: str, target_min: float
     """Catch the hourly service-time KPI up with every landed line; flagged against the target."""
     use_utc(spark)
     base = job_dir(spark, data_dir, "streaming_kpi_by_hour")
-    q = start_kpi_by_hour(spark, data_dir, f"{base}/table", f"{base}/checkpoint", file_glob="procedure_log*.parquet")
+    q = start_kpi_by_hour(spark, landed_files(data_dir, "procedure_log"), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/table").withColumn(
         "over_target", F.col("mean_service_min") > F.lit(float(target_min))
@@ -119,9 +119,10 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = latest_model_path(spark, data_dir)
     if model_path is None:
         _, model_path = train_duration_model_job(spark, data_dir)
-    base = job_dir(spark, data_dir, "streaming_scores")
+    # scores of one model never mix with those of another: each has its own table and checkpoint
+    base = job_dir(spark, data_dir, f"streaming_scores/{model_path.rsplit('/', 1)[-1]}")
     q = start_request_scoring(
-        spark, data_dir, model_path, f"{base}/scores", f"{base}/checkpoint", file_glob="scoring_requests*.parquet"
+        spark, landed_files(data_dir, "scoring_requests"), model_path, f"{base}/scores", f"{base}/checkpoint"
     )
     q.awaitTermination()
     return spark.read.parquet(f"{base}/scores")

@@ -17,7 +17,7 @@ from caseflow.operators import waiting as wait
 from caseflow.operators.features import case_summary
 from caseflow.operators.quantiles import quantiles_from_counts
 from caseflow.functions.numeric import round_half_even
-from caseflow.sources.tables import RAW_COLUMNS, read_procedure_log
+from caseflow.sources.tables import RAW_COLUMNS, landed_files, read_procedure_log
 from caseflow.streaming.incremental import latest_state, merge_additive, merge_replace
 from caseflow.streaming.sources import raw_line_stream
 from caseflow.workspace import job_dir, use_utc
@@ -74,7 +74,7 @@ def streaming_dfg_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the streamed process map up with every landed line; returns the edge table."""
     use_utc(spark)
     base = job_dir(spark, data_dir, "streaming_dfg")
-    start_streaming_dfg(spark, data_dir, base, file_glob="procedure_log*.parquet").awaitTermination()
+    start_streaming_dfg(spark, landed_files(data_dir, "procedure_log"), base).awaitTermination()
     state = latest_state(spark, f"{base}/edges")
     return state.select("source", "target", F.col("frequency").cast("long").alias("frequency"))
 
@@ -93,7 +93,7 @@ def streaming_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the streamed day/night wait counts up; returns the two summary rows."""
     use_utc(spark)
     base = job_dir(spark, data_dir, "streaming_waits")
-    start_streaming_waits(spark, data_dir, base, file_glob="procedure_log*.parquet").awaitTermination()
+    start_streaming_waits(spark, landed_files(data_dir, "procedure_log"), base).awaitTermination()
     return wait_summary_from_counts(latest_state(spark, f"{base}/waits"))
 
 

@@ -150,3 +150,14 @@ def test_fast_label_functions_equal_their_regular_expressions(spark, sf01):
         checks.append(~fast.eqNullSafe(slow))
     bad = labels.where(F.greatest(*[c.cast("int") for c in checks]) > 0)
     assert bad.count() == 0
+
+
+def test_line_break_after_a_timestamp_and_sub_second_gaps(spark):
+    from caseflow.functions.numeric import round_half_even
+    from caseflow.functions.timestamps import parse_timestamp
+    from pyspark.sql import functions as F
+
+    row = spark.createDataFrame([("2024-01-15 10:00:00\n", "2024-01-15 10:00:00", 0.30001 / 60, 1015.2369999999999)], "a string, b string, x double, y double").select(
+        parse_timestamp("a").isNull(), parse_timestamp("b").isNotNull(), round_half_even(F.col("x")), round_half_even(F.col("y"))
+    ).first()
+    assert tuple(row) == (True, True, 0.01, 1015.24)

@@ -52,6 +52,8 @@ JOBS = {
     "visit_wait_box_stats": visits.visit_wait_box_stats,
     "visit_wait_ecdf": visits.visit_wait_ecdf,
     "visit_edge_wait_by_day_type": visits.visit_edge_wait_by_day_type,
+    "resource_workload": visits.resource_workload,
+    "hourly_visit_census": visits.hourly_visit_census,
     "kpi_service_times": kpis.kpi_service_times,
     "kpi_weeks": kpis.kpi_weeks,
     "kpi_event_total": kpis.kpi_event_total,

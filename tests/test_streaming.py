@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 import random
 
@@ -116,3 +118,21 @@ def test_upsert_merges_are_idempotent_and_resume(spark, scratch):
     want = sorted(map(tuple, features.case_summary(cleaning.clean_events(_batch_truth(spark, rows))).collect()))
     assert sorted(map(tuple, first.collect())) == want
     assert sorted(map(tuple, again.collect())) == want
+
+
+def test_streams_read_a_table_of_many_files(spark, sf001, scratch):
+    """A table is a folder of parts at any real size; the stream reads all of them."""
+    from caseflow.plans.ingest import clean_log
+    from caseflow.streaming.jobs import incremental_ingest_stream
+
+    spark.read.parquet(f"{sf001}/procedure_log.parquet").repartition(3).write.parquet(f"{scratch}/procedure_log.parquet")
+    assert incremental_ingest_stream(spark, scratch).count() == clean_log(spark, sf001).count() > 0
+
+
+def test_unreadable_state_is_not_an_empty_one(spark, scratch):
+    from caseflow.streaming.incremental import latest_state
+
+    assert latest_state(spark, f"{scratch}/none") is None
+    spark.range(3).write.parquet(f"{scratch}/state/_versions")  # no JSON lines: a broken list of versions
+    with pytest.raises(Exception):
+        latest_state(spark, f"{scratch}/state")
