@@ -172,7 +172,7 @@ def _discounts(spectrum: np.ndarray) -> list[float]:
     return [float(min(max(d, 0.05), k)) for k, d in zip((0.95, 1.9, 2.9), (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3))]
 
 
-def train(spark: SparkSession, texts: DataFrame, shard_bytes: int = 4 << 20) -> dict:
+def train(spark: SparkSession, texts: DataFrame, shard_bytes: int = 8 << 20) -> dict:
     """Count ``texts (text)`` and write the model's files; gives its description, a small dictionary.
 
     Tokens are words, with A-Z as a-z, and one end for each text; a null text

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCKS = "shard int, kind string, block binary"
 
@@ -23,10 +24,10 @@ def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if ":/" in folder else f"file://{folder}")
 
 
-def shard_count(df: DataFrame, shard_bytes: int) -> int:
-    """A power of two that gives each shard about ``shard_bytes`` of the input, by the size of its files."""
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return 1 << max(0, min(16, (size // shard_bytes).bit_length()))
+def shard_count(texts: DataFrame, shard_bytes: int) -> int:
+    """A power of two that gives each shard about ``shard_bytes`` of ``text``."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 1 << min(16, (size // shard_bytes).bit_length())
 
 
 def by_shard(kind: str, rows: np.ndarray, by: np.ndarray, shards: int) -> pa.RecordBatch:
