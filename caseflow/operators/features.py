@@ -127,7 +127,7 @@ def split_by_time(cases: DataFrame, validation_fraction: float = 0.2) -> DataFra
     times, found with the distributed rank machinery (no single-task sort).
     """
     starts = cases.select(F.unix_micros("encounter_start").alias("_t"), F.lit(1).alias("_g"))
-    ranked = ranked_values(starts, ["_g"], "_t", small_groups=True)
+    ranked = ranked_values(starts, ["_g"], "_t")
     need = F.ceil(F.lit(1.0 - validation_fraction) * F.col("_n") - F.lit(1e-9))
     cutoff = ranked.where(F.col("_cum") >= need).groupBy("_g").agg(F.min("_t").alias("_cut"))
     return (
@@ -209,7 +209,7 @@ def duration_outliers(
     Quartiles are exact (distributed ranks); the one-row fence is broadcast.
     """
     q = exact_quantiles(
-        cases.withColumn("_g", F.lit(1)), ["_g"], value, {"q1": 0.25, "q3": 0.75}, small_groups=True
+        cases.withColumn("_g", F.lit(1)), ["_g"], value, {"q1": 0.25, "q3": 0.75}
     ).select("_g", (F.col("q3") + whisker * (F.col("q3") - F.col("q1"))).alias("upper_fence"))
     return (
         cases.withColumn("_g", F.lit(1)).join(F.broadcast(q), "_g")

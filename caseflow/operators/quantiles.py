@@ -5,19 +5,15 @@ window ``partitionBy(group).orderBy(value)`` sorts a whole group in one task;
 a segment such as "all daytime waits" can hold a large share of a log.  Here
 the work is spread instead:
 
-0. When no group has more than ``MAX_DISTINCT_PER_GROUP`` distinct values,
-   a weighted ``percentile(value, p, count)`` over the counts of step 1 is
-   exact and needs one aggregation; the steps below are the general path.
 1. :func:`value_counts` counts each distinct value per group (partial
-   aggregation: duplicates and hot groups collapse before the shuffle) and
-   checkpoints that reduced table into the session's checkpoint folder, so
-   every later step reads it instead of recomputing the input lineage.
-2. Each group's value range is cut into ``buckets`` equal-width buckets; a
-   window over the small per-bucket table gives each bucket's offset.
-3. A window per ``(group, bucket)`` turns counts into cumulative counts, so a
-   distinct value knows the ranks it covers.
-4. For quantiles, the needed ranks are placed into their bucket on the small
-   tables and looked up with an equi-join on ``(group, bucket)``.
+   aggregation: duplicates and hot groups collapse before the shuffle), deals
+   the counts by ranges of (group, value) and checkpoints them with the number
+   of their range.  Spark takes the range bounds from the values themselves,
+   so ranges are of like size whatever the distribution.
+2. A window per group and range accumulates the counts; the totals of the
+   ranges, a small table, say how many values lie before each range.
+3. A distinct value thus knows the ranks it covers, and the order statistics
+   of a quantile are picked by a partially aggregated ``groupBy``.
 
 Quantiles interpolate linearly at position ``q * (n - 1)`` between the sorted
 values, like NumPy's default, Spark's ``percentile`` and DuckDB's
@@ -33,96 +29,51 @@ from pyspark.sql import functions as F
 
 from caseflow.workspace import ensure_checkpoint_dir
 
-DEFAULT_BUCKETS = 256
-# Group tables up to this many rows are broadcast into joins; larger ones are shuffled.
-BROADCAST_GROUP_ROWS = 200_000
-# Groups with at most this many distinct values are handled by one weighted
-# ``percentile`` aggregate (its buffer holds one entry per distinct value);
-# beyond it the bucketed rank computation takes over.
-MAX_DISTINCT_PER_GROUP = 1_000_000
 
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``(keys, value, _c, _range)``: occurrences of each distinct non-null value per group.
 
-def distinct_values_bounded(vc: DataFrame, keys: Sequence[str], limit: int = MAX_DISTINCT_PER_GROUP) -> bool:
-    """True when no group of the value-count table has more than ``limit`` distinct values."""
-    largest = vc.groupBy(*keys).count().agg(F.max("count").alias("m")).first()["m"]
-    return (largest or 0) <= limit
-
-
-def value_counts(df: DataFrame, keys: Sequence[str], value: str, materialize: bool = True) -> DataFrame:
-    """``(keys, value, _c)``: occurrences of each distinct non-null value per group.
-
-    With ``materialize`` the (small) result is checkpointed, cutting the
-    lineage so the input is computed once however many statistics follow.
+    The checkpoint cuts the lineage, so the input is computed once however
+    many statistics follow, and it fixes which range a value is in.
     """
-    vc = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
-        vc = vc.checkpoint(eager=True)
-    return vc
-
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    return with_ranges(counts, keys, value).checkpoint(eager=True)
 
-def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
 
+def with_ranges(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Counts dealt by ranges of (group, value) of like size, with the range's number as ``_range``."""
+    return counts.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id())
 
-def group_sizes(vc: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group: ``_n`` values, ``_lo`` / ``_hi`` smallest and largest value."""
-    return vc.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
 
-
-def ranked_counts(
-    vc: DataFrame, keys: Sequence[str], value: str,
-    buckets: int = DEFAULT_BUCKETS, small_groups: bool | None = None,
-) -> tuple[DataFrame, bool]:
-    """Rank distinct values: adds ``_n`` (group size), ``_b`` (bucket) and ``_cum`` (values <= it).
-
-    Returns the ranked table and whether the group table was small enough to broadcast.
-    """
-    keys = list(keys)
-    stats = group_sizes(vc, keys, value)
-    if small_groups is None:
-        small_groups = stats.count() <= BROADCAST_GROUP_ROWS
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(
-        F.floor((F.col(value) - F.col("_lo")) / span * buckets), F.lit(buckets - 1)
-    )).otherwise(F.lit(0)).cast("int")
-    b = vc.join(_maybe_broadcast(stats, small_groups), keys).withColumn("_b", bucket)
-    offsets = b.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc")).select(
-        *keys, "_b",
-        F.coalesce(
-            F.sum("_bc").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
+def ranked_counts(vc: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rank distinct values: adds ``_n`` (group size) and ``_cum`` (values <= it) to a value-count table."""
+    # As one struct the keys also match where some of them are null.
+    grouped = vc.select(F.struct(*keys).alias("_group"), value, "_c", "_range")
+    group = Window.partitionBy("_group")
+    totals = grouped.groupBy("_group", "_range").agg(F.sum("_c").alias("_in")).select(
+        "_group", "_range",
+        (F.sum("_in").over(group.orderBy("_range")) - F.col("_in")).alias("_before"),
+        F.sum("_in").over(group).alias("_n"),
     )
     within = F.sum("_c").over(
-        Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy("_group", "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return grouped.withColumn("_cum", within).join(totals, ["_group", "_range"]).select(
+        "_group.*", value, "_c", "_n", (F.col("_before") + F.col("_cum")).alias("_cum")
     )
-    ranked = b.withColumn("_cw", within).join(_maybe_broadcast(offsets, small_groups), [*keys, "_b"])
-    out = ranked.select(*keys, value, "_c", "_n", "_b", (F.col("_off") + F.col("_cw")).alias("_cum"))
-    return out, small_groups
 
 
-def ranked_values(df: DataFrame, keys: Sequence[str], value: str, small_groups: bool | None = None) -> DataFrame:
+def ranked_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Ranked distinct values of ``df`` (see :func:`ranked_counts`)."""
-    return ranked_counts(value_counts(df, keys, value), keys, value, small_groups=small_groups)[0]
+    return ranked_counts(value_counts(df, keys, value), keys, value)
 
 
-def empirical_cdf(df: DataFrame, keys: Sequence[str], value: str, small_groups: bool | None = None) -> DataFrame:
-    """Per group and distinct value: ``n`` values in the group, ``ecdf`` share of values <= it.
-
-    When every group has a bounded number of distinct values, one window per
-    group over the distinct values suffices; otherwise the bucketed ranks
-    spread each group over many tasks.
-    """
-    keys = list(keys)
-    vc = value_counts(df, keys, value)
-    if distinct_values_bounded(vc, keys):
-        w = Window.partitionBy(*keys)
-        cum = F.sum("_c").over(w.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-        n = F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        return vc.select(*keys, value, n.alias("n"), (cum / n).alias("ecdf"))
-    r, _ = ranked_counts(vc, keys, value, small_groups=small_groups)
-    return r.select(*keys, value, F.col("_n").alias("n"), (F.col("_cum") / F.col("_n")).alias("ecdf"))
+def empirical_cdf(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and distinct value: ``n`` values in the group, ``ecdf`` share of values <= it."""
+    return ranked_values(df, keys, value).select(
+        *keys, value, F.col("_n").alias("n"), (F.col("_cum") / F.col("_n")).alias("ecdf")
+    )
 
 
 def quantiles_from_counts(
@@ -131,8 +82,6 @@ def quantiles_from_counts(
     value: str,
     probs: Mapping[str, float],
     transform: Callable[[Column], Column] | None = None,
-    small_groups: bool | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """One row per group: ``n`` and one column per named probability, from a value-count table.
 
@@ -140,51 +89,22 @@ def quantiles_from_counts(
     the order statistics before interpolating, which gives the quantiles of
     the transformed values.
     """
-    keys = list(keys)
-    names = list(probs)
     stat = F.col(value).cast("double")
     if transform is not None:
         stat = transform(stat)
-    if distinct_values_bounded(vc, keys):
-        # Weighted exact percentile: one partially aggregated pass over the distinct values.
-        agg = vc.groupBy(*keys).agg(
-            F.sum("_c").alias("n"),
-            F.percentile(stat, F.array(*[F.lit(float(p)) for p in probs.values()]), F.col("_c")).alias("_q"),
-        )
-        return agg.select(*keys, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
-    r, small_groups = ranked_counts(vc, keys, value, buckets, small_groups)
-    groups = group_sizes(vc, keys, value).select(*keys, "_n")
-    ranks = groups.select(
-        *keys,
-        F.explode(F.array(*[
-            F.struct(F.lit(nm).alias("_q"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("_pos"))
-            for nm, p in probs.items()
-        ])).alias("_t"),
-    ).select(*keys, "_t._q", "_t._pos").select(
-        *keys, "_q", "_pos",
-        F.explode(F.array(
-            F.struct(F.lit("lo").alias("_side"), F.floor("_pos").cast("long").alias("_r")),
-            F.struct(F.lit("hi").alias("_side"), F.ceil("_pos").cast("long").alias("_r")),
-        )).alias("_s"),
-    ).select(*keys, "_q", "_pos", "_s._side", "_s._r")
-    # Place each wanted rank (0-based) in the bucket holding it, on the small bucket table.
-    spans = r.groupBy(*keys, "_b").agg(
-        F.min(F.col("_cum") - F.col("_c")).alias("_from"), F.max("_cum").alias("_to")
-    )
-    placed = ranks.join(spans, keys).where(
-        (F.col("_r") >= F.col("_from")) & (F.col("_r") < F.col("_to"))
-    ).select(*keys, "_q", "_pos", "_side", "_r", "_b")
-    hits = r.join(_maybe_broadcast(placed, small_groups), [*keys, "_b"]).where(
-        (F.col("_r") >= F.col("_cum") - F.col("_c")) & (F.col("_r") < F.col("_cum"))
-    )
-    sides = hits.groupBy(*keys, "_q", "_pos").agg(
-        F.max(F.when(F.col("_side") == "lo", stat)).alias("_vlo"),
-        F.max(F.when(F.col("_side") == "hi", stat)).alias("_vhi"),
-    )
-    frac = F.col("_pos") - F.floor("_pos")
-    interp = sides.select(*keys, "_q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).alias("_v"))
-    wide = interp.groupBy(*keys).pivot("_q", names).agg(F.first("_v"))
-    return groups.select(*keys, F.col("_n").alias("n")).join(wide, keys)
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_cum") - F.col("_c") <= rank) & (rank < F.col("_cum")), stat))
+
+    position = {name: F.lit(float(p)) * (F.col("_n") - 1) for name, p in probs.items()}
+    found = ranked_counts(vc, keys, value).groupBy(*keys, "_n").agg(*[
+        side for name, at in position.items()
+        for side in (value_at(F.floor(at)).alias(f"_low_{name}"), value_at(F.ceil(at)).alias(f"_high_{name}"))
+    ])
+    return found.select(*keys, F.col("_n").alias("n"), *[
+        (F.col(f"_low_{name}") + (F.col(f"_high_{name}") - F.col(f"_low_{name}")) * (at - F.floor(at))).alias(name)
+        for name, at in position.items()
+    ])
 
 
 def exact_quantiles(
@@ -193,7 +113,6 @@ def exact_quantiles(
     value: str,
     probs: Mapping[str, float],
     transform: Callable[[Column], Column] | None = None,
-    small_groups: bool | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``df`` (see :func:`quantiles_from_counts`)."""
-    return quantiles_from_counts(value_counts(df, keys, value), keys, value, probs, transform, small_groups)
+    return quantiles_from_counts(value_counts(df, keys, value), keys, value, probs, transform)

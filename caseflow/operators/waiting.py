@@ -123,7 +123,7 @@ def positive_waits(segs: DataFrame) -> DataFrame:
 def wait_summary(segs: DataFrame, segments=SEGMENTS, digits: int = 2) -> DataFrame:
     """Count and quantiles of positive waits per listed segment; empty segments give n = 0 and nulls."""
     quant = exact_quantiles(
-        positive_waits(segs), ["dimension", "segment"], "waiting_min", SUMMARY_QUANTILES, small_groups=True
+        positive_waits(segs), ["dimension", "segment"], "waiting_min", SUMMARY_QUANTILES
     )
     listed = _segment_frame(segs.sparkSession, segments)
     joined = listed.join(F.broadcast(quant), ["dimension", "segment"], "left")
@@ -165,7 +165,7 @@ def wait_box_stats(segs: DataFrame) -> DataFrame:
     keys = ["dimension", "segment"]
     vc = value_counts(positive_waits(segs), keys, "waiting_min")
     quart = quantiles_from_counts(
-        vc, keys, "waiting_min", {"q1": 0.25, "median": 0.5, "q3": 0.75}, transform=F.log1p, small_groups=True,
+        vc, keys, "waiting_min", {"q1": 0.25, "median": 0.5, "q3": 0.75}, transform=F.log1p,
     )
     fences = quart.select(
         *keys, "n", "q1", "median", "q3",
@@ -190,7 +190,7 @@ def wait_box_stats(segs: DataFrame) -> DataFrame:
 
 def wait_ecdf(segs: DataFrame) -> DataFrame:
     """ECDF of positive waits per segment: one row per distinct wait value."""
-    return empirical_cdf(positive_waits(segs), ["dimension", "segment"], "waiting_min", small_groups=True).select(
+    return empirical_cdf(positive_waits(segs), ["dimension", "segment"], "waiting_min").select(
         "dimension", "segment", "waiting_min", "n", "ecdf"
     )
 

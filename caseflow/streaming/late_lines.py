@@ -15,12 +15,12 @@ from caseflow.operators import cleaning
 from caseflow.operators import discovery as disc
 from caseflow.operators import waiting as wait
 from caseflow.operators.features import case_summary
-from caseflow.operators.quantiles import quantiles_from_counts
+from caseflow.operators.quantiles import quantiles_from_counts, with_ranges
 from caseflow.functions.numeric import round_half_even
 from caseflow.sources.tables import RAW_COLUMNS, landed_files, read_procedure_log
 from caseflow.streaming.incremental import latest_state, merge_additive, merge_replace
 from caseflow.streaming.sources import raw_line_stream
-from caseflow.workspace import job_dir, use_utc
+from caseflow.workspace import ensure_checkpoint_dir, job_dir, use_utc
 
 
 def edge_contribution(events: DataFrame) -> DataFrame:
@@ -81,7 +81,9 @@ def streaming_dfg_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wait_summary_from_counts(counts: DataFrame) -> DataFrame:
     """Day and night rows of n and rounded quantiles from a (segment, waiting_min, _c) count table."""
-    q = quantiles_from_counts(counts, ["segment"], "waiting_min", wait.SUMMARY_QUANTILES, small_groups=True)
+    ensure_checkpoint_dir(counts.sparkSession)
+    ranged = with_ranges(counts, ["segment"], "waiting_min").checkpoint()
+    q = quantiles_from_counts(ranged, ["segment"], "waiting_min", wait.SUMMARY_QUANTILES)
     segments = counts.sparkSession.createDataFrame([("day",), ("night",)], "segment string")
     return segments.join(F.broadcast(q), "segment", "left").select(
         "segment", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),

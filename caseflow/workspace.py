@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SESSION_SETTING = "spark.checkpoint.dir"
 
@@ -56,6 +57,16 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{work_dir(spark)}/caseflow-{__version__}/{tag}/{job}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a folder of its own below the work folder, and read it from there.
+
+    Unlike a checkpoint, the table's size is then known when a join with it is planned.
+    """
+    path = f"{work_dir(df.sparkSession)}/caseflow-steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Show and write timestamps in UTC; all calendar logic is already zone-independent."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -1,7 +1,6 @@
 """The skew-safe code paths agree with brute-force computations.
 
-Small thresholds force the paths that large inputs take: hot cases are
-sliced, and quantiles go through bucketed cumulative counts.
+Small thresholds cut even short cases into slices.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import discovery as disc
 from caseflow.operators import quantiles as qmod
+from caseflow.operators import sequencing
 from caseflow.operators.sequencing import sequence_cases
 
 
@@ -70,6 +70,38 @@ def test_sliced_sequencing_spreads_the_hot_case(spark):
     assert "_slice" in plan
 
 
+def test_a_burst_of_events_is_cut_into_slices_of_like_size(spark):
+    """9,000 of 10,000 events lie in one hour, 3,000 of them start at the same moment."""
+    start = F.when(F.col("id") < 3000, F.lit(0)).when(F.col("id") < 9000, F.col("id") % 3600).otherwise(F.col("id") * 600)
+    events = spark.range(10_000).select(
+        F.col("id").alias("line_no"), F.lit("long").alias("case_id"), F.timestamp_seconds(start).alias("start_ts"),
+    ).withColumn("end_ts", F.col("start_ts"))
+    order = ("start_ts", "end_ts", "line_no")
+    slices = sequencing._slices(events, events, "case_id", order, 500)
+    sizes = sequencing.with_slices(events, slices, "case_id", order).groupBy("_day", "_slice").count().collect()
+    assert sum(r["count"] for r in sizes) == 10_000
+    assert max(r["count"] for r in sizes) <= 1000
+
+
+def test_values_are_dealt_into_ranges_of_like_size(spark):
+    """Nearly all values lie close together; no range holds much more than its share."""
+    values = spark.range(20_000).select(F.lit(1).alias("g"), F.when(F.col("id") < 10, F.exp("id") * 1e6).otherwise(F.col("id") / 1e4).alias("v"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        sizes = [r["count"] for r in qmod.value_counts(values, ["g"], "v").groupBy("_range").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 1000
+
+
+def test_groups_with_a_null_key_keep_their_quantiles(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0), ("a", 5.0)], "g string, v double")
+    assert {tuple(r) for r in qmod.exact_quantiles(df, ["g"], "v", {"m": 0.5}).collect()} == {(None, 2, 1.5), ("a", 1, 5.0)}
+
+
 def test_process_map_laws(spark):
     events = _events(spark)
     seq = disc.sequenced_log(events, hot_case_rows=50)
@@ -94,13 +126,10 @@ def _values(spark, seed=3):
     return rows, spark.createDataFrame(rows, "g string, v double")
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_exact_quantiles_match_numpy(spark, monkeypatch, bucketed):
-    if bucketed:
-        monkeypatch.setattr(qmod, "MAX_DISTINCT_PER_GROUP", 1)
+def test_exact_quantiles_match_numpy(spark):
     rows, df = _values(spark)
     probs = {"p10": 0.1, "median": 0.5, "p90": 0.9, "p99": 0.99}
-    got = {r["g"]: r for r in qmod.exact_quantiles(df, ["g"], "v", probs, small_groups=True).collect()}
+    got = {r["g"]: r for r in qmod.exact_quantiles(df, ["g"], "v", probs).collect()}
     for g in "abc":
         vals = np.array([v for k, v in rows if k == g])
         assert got[g]["n"] == len(vals)
@@ -108,23 +137,17 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch, bucketed):
             assert got[g][name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_log_scale_quantiles(spark, monkeypatch, bucketed):
-    if bucketed:
-        monkeypatch.setattr(qmod, "MAX_DISTINCT_PER_GROUP", 1)
+def test_log_scale_quantiles(spark):
     rows, df = _values(spark)
-    got = qmod.exact_quantiles(df, ["g"], "v", {"q1": 0.25}, transform=F.log1p, small_groups=True)
+    got = qmod.exact_quantiles(df, ["g"], "v", {"q1": 0.25}, transform=F.log1p)
     got = {r["g"]: r["q1"] for r in got.collect()}
     vals = np.log1p(np.array([v for k, v in rows if k == "a"]))
     assert got["a"] == pytest.approx(float(np.quantile(vals, 0.25)), rel=1e-12)
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_ecdf_laws(spark, monkeypatch, bucketed):
-    if bucketed:
-        monkeypatch.setattr(qmod, "MAX_DISTINCT_PER_GROUP", 1)
+def test_ecdf_laws(spark):
     rows, df = _values(spark)
-    ecdf = qmod.empirical_cdf(df, ["g"], "v", small_groups=True).orderBy("g", "v").collect()
+    ecdf = qmod.empirical_cdf(df, ["g"], "v").orderBy("g", "v").collect()
     for g in "abc":
         part = [r for r in ecdf if r["g"] == g]
         vals = [v for k, v in rows if k == g]
