@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.operators.features import validation_flag
+from caseflow.workspace import ensure_checkpoint_dir
 
 
 def discover_reference_model(seq_log: DataFrame, min_edge_share: float = 0.05,
@@ -49,21 +50,14 @@ def discover_reference_model(seq_log: DataFrame, min_edge_share: float = 0.05,
     return allowed_edges, allowed_ends
 
 
-# Model tables up to this many rows are broadcast; larger ones are joined by shuffle.
-BROADCAST_MODEL_ROWS = 500_000
-
-
 def conformance(seq_log: DataFrame, allowed_edges: DataFrame, allowed_ends: DataFrame) -> DataFrame:
     """Per case: transitions, transitions outside the model, fitness, and start / end conformance.
 
-    The model tables hold at most one row per activity pair; they are
-    counted and broadcast when below ``BROADCAST_MODEL_ROWS`` (a shuffle
-    join otherwise).  The per-case figures are one partially aggregated
-    ``groupBy``, so a long case never gathers in one task.
+    The model may come from :func:`discover_reference_model` or be given, as
+    an intended process to hold the log against.  The per-case figures are one
+    partially aggregated ``groupBy``, so a long case never gathers in one task.
     """
     edges = allowed_edges.withColumn("_ok_edge", F.lit(True))
-    if edges.count() <= BROADCAST_MODEL_ROWS:
-        edges = F.broadcast(edges)
     # Allowed endpoints need at least ``min_endpoint_share`` of the cases each,
     # so there are at most 1 / share of them per position: safe to broadcast.
     flagged = (
@@ -91,25 +85,10 @@ def conformance(seq_log: DataFrame, allowed_edges: DataFrame, allowed_ends: Data
     )
 
 
-def with_previous(seq_log: DataFrame) -> DataFrame:
-    """Transitions with the previous activity of the case (``<start>`` for the first event).
-
-    The previous activity is found by joining each event to the event one
-    position earlier on ``(case_id, seq)``: an equi-join that spreads a long
-    case over many tasks, unlike a window over the case.
-    """
-    prev = seq_log.select("case_id", (F.col("seq") + 1).alias("seq"), F.col("activity").alias("prev_activity"))
-    return (
-        seq_log.where(F.col("seq") < F.col("case_size"))
-        .join(prev, ["case_id", "seq"], "left")
-        .withColumn("prev_activity", F.coalesce("prev_activity", F.lit("<start>")))
-    )
-
-
-def _most_frequent(df: DataFrame, keys: list[str]) -> DataFrame:
-    counts = df.groupBy(*keys, "next_activity").agg(F.count(F.lit(1)).alias("_n"))
-    best = counts.groupBy(*keys).agg(F.max_by("next_activity", F.struct("_n", F.col("next_activity"))).alias("_pred"))
-    return best
+def _most_frequent(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The successor seen most often after each ``keys``; ties go to the last by name."""
+    each = counts.groupBy(*keys, "next_activity").agg(F.sum("_n").alias("_n"))
+    return each.groupBy(*keys).agg(F.max_by("next_activity", F.struct("_n", "next_activity")).alias("_pred"))
 
 
 def next_activity_accuracy(seq_log: DataFrame, seed: int = 42, validation_percent: int = 20) -> DataFrame:
@@ -118,9 +97,14 @@ def next_activity_accuracy(seq_log: DataFrame, seed: int = 42, validation_percen
     One row per model order: ``order`` 0 (most frequent successor overall),
     1 (given the current activity) and 2 (given the previous and current
     activity, with back-off); ``n_train`` / ``n_val`` transitions and the
-    held-out ``accuracy``.
+    held-out ``accuracy``.  The log is read once, for the number of times each
+    (previous, current, next) activity occurs; all else comes from that table.
     """
-    labelled = with_previous(seq_log).withColumn("is_validation", validation_flag("case_id", seed, validation_percent))
+    ensure_checkpoint_dir(seq_log.sparkSession)
+    labelled = seq_log.where(F.col("seq") < F.col("case_size")).groupBy(
+        validation_flag("case_id", seed, validation_percent).alias("is_validation"),
+        F.coalesce("prev_activity", F.lit("<start>")).alias("prev_activity"), "activity", "next_activity",
+    ).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     train = labelled.where(~F.col("is_validation"))
     val = labelled.where(F.col("is_validation"))
     first = _most_frequent(train.withColumn("_all", F.lit(1)), ["_all"]).select(F.col("_pred").alias("p0"))
@@ -133,13 +117,11 @@ def next_activity_accuracy(seq_log: DataFrame, seed: int = 42, validation_percen
     p0 = F.col("p0")
     p1 = F.coalesce("p1", "p0")
     p2 = F.coalesce("p2", "p1", "p0")
-    n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
-    acc = scored.agg(
-        F.count(F.lit(1)).alias("n_val"),
-        F.avg((p0 == F.col("next_activity")).cast("double")).alias("a0"),
-        F.avg((p1 == F.col("next_activity")).cast("double")).alias("a1"),
-        F.avg((p2 == F.col("next_activity")).cast("double")).alias("a2"),
-    )
+    n_train = train.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_train"))
+    acc = scored.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_val"), *[
+        (F.sum(F.when(p == F.col("next_activity"), F.col("_n")).otherwise(0)) / F.sum("_n")).alias(f"a{order}")
+        for order, p in enumerate((p0, p1, p2))
+    ])
     both = n_train.withColumn("_k", F.lit(1)).join(acc.withColumn("_k", F.lit(1)), "_k")
     return both.select(
         F.explode(F.array(*[

@@ -10,8 +10,6 @@ edge never lands whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +38,13 @@ def sequenced_log(
     """Events of cases with at least ``min_events`` events, ordered within the case.
 
     Order is ``start_ts``, ``end_ts``, then ``tie_col``.  Adds ``seq``,
-    ``case_size``, ``next_activity`` and ``next_start``.  The case-size filter
+    ``case_size``, ``next_activity``, ``next_start`` and ``prev_activity``.  The case-size filter
     reuses the window's count, so it costs no extra shuffle.  ``size_hint``
     is passed to :func:`caseflow.operators.sequencing.sequence_cases`.
     """
     seq = sequence_cases(
         events, order_cols=("start_ts", "end_ts", tie_col),
-        lead_cols=("activity", "start_ts"), hot_case_rows=hot_case_rows, size_hint=size_hint,
+        lead_cols=("activity", "start_ts"), hot_case_rows=hot_case_rows, size_hint=size_hint, lag_cols=("activity",),
     )
     return seq.withColumnRenamed("next_start_ts", "next_start").where(F.col("case_size") >= min_events)
 
@@ -167,8 +165,3 @@ def trace_variants(seq_log: DataFrame) -> DataFrame:
             (F.col("n_cases") / F.col("_total")).alias("share"),
         )
     )
-
-
-def case_lengths(seq_log: DataFrame, keys: Sequence[str] = ("case_id",)) -> DataFrame:
-    """Number of events per case of a sequenced log."""
-    return seq_log.groupBy(*keys).agg(F.first("case_size").alias("n_events"))

@@ -26,11 +26,21 @@ def case_summary(events: DataFrame, keep_positive: bool = True) -> DataFrame:
     map task before the shuffle.  Cases of zero or negative duration are
     dropped when ``keep_positive``.
     """
-    out = events.groupBy("case_id").agg(
+    return with_durations(case_spans(events), keep_positive)
+
+
+def case_spans(events: DataFrame) -> DataFrame:
+    """Per case: first start, last end and events.  Spans of parts of a log merge by min, max and sum."""
+    return events.groupBy("case_id").agg(
         F.min("start_ts").alias("encounter_start"),
         F.max("end_ts").alias("encounter_end"),
         F.count(F.lit(1)).alias("event_count"),
-    ).withColumn("encounter_duration_minutes", minutes_between("encounter_start", "encounter_end"))
+    )
+
+
+def with_durations(spans: DataFrame, keep_positive: bool = True) -> DataFrame:
+    """Case spans with their duration in minutes and hours."""
+    out = spans.withColumn("encounter_duration_minutes", minutes_between("encounter_start", "encounter_end"))
     out = out.withColumn("total_hours", F.col("encounter_duration_minutes") / 60.0)
     if keep_positive:
         out = out.where(F.col("encounter_duration_minutes") > 0)

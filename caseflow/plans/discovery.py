@@ -134,12 +134,21 @@ def bottleneck_edges(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     return wait.bottleneck_edges(_transitions(spark, data_dir), k)
 
 
-def conformance_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per encounter: how far its transitions deviate from the log's filtered process model."""
+def conformance_check(
+    spark: SparkSession, data_dir: str, model: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """Per encounter: how far its transitions deviate from a process model.
+
+    ``model`` gives the intended process as allowed edges ``(source, target)``
+    and endpoints ``(position, activity)``; without it, the log's own filtered
+    model is used.  The ordered log is checkpointed, so it is ordered once.
+    """
     from caseflow.operators.conformance import conformance, discover_reference_model
+    from caseflow.workspace import ensure_checkpoint_dir
 
-    seq = sequenced(spark, data_dir)
-    edges, ends = discover_reference_model(seq)
+    ensure_checkpoint_dir(spark)
+    seq = sequenced(spark, data_dir).select("case_id", "activity", "next_activity", "seq", "case_size").checkpoint()
+    edges, ends = model or discover_reference_model(seq)
     return conformance(seq, edges, ends)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.labels import activity_category, discovery_label
 from caseflow.operators import cleaning
 from caseflow.workspace import job_dir, use_utc
-from caseflow.sources.csv_logs import read_event_log, write_event_log
+from caseflow.sources.csv_logs import read_event_log, read_raw_export, write_event_log
 from caseflow.sources.tables import raw_lines, read_procedure_log
 
 COHORT_SIZE = 50
@@ -88,6 +88,14 @@ def ingest_clean_log(
     return log.select("case_id", "activity", "start_ts", "end_ts", "event_ts")
 
 
+def ingest_raw_export(spark: SparkSession, export_path: str, out_path: str, n: int = COHORT_SIZE) -> DataFrame:
+    """The ingestion job over a raw ``;``-separated CSV export instead of the landed table."""
+    log = cleaning.first_cases(cleaning.clean_events(read_raw_export(spark, export_path)), n)
+    log = log.withColumn("event_ts", F.col("start_ts"))
+    write_event_log(log, out_path)
+    return log.select("case_id", "activity", "start_ts", "end_ts", "event_ts")
+
+
 def event_log_roundtrip(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the processed log and read it back with strict timestamp parsing."""
     out_path = out_path or job_dir(spark, data_dir, "processed_log_roundtrip")

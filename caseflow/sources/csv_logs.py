@@ -34,16 +34,18 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 RAW_EXPORT_NAMES = {"ENCOUNTER": "encounter", "START": "start", "STOP": "stop", "DESCRIPTION": "description"}
 
 
-def read_raw_export(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+def read_raw_export(spark: SparkSession, path: str, sep: str = ";", all_columns: bool = False) -> DataFrame:
     """Read a raw procedure export (CSV with header), picking columns by name.
 
-    Header names are stripped of surrounding white space, other columns are
-    ignored, every value stays text.  ``line_no`` records file order as an
+    Header names are stripped of surrounding white space, every value stays
+    text, and quoted values may hold line breaks, so a file is read by one task:
+    export large logs as many files.  Other columns are ignored, or follow
+    under their own names with ``all_columns``.  ``line_no`` records file order as an
     orderable struct (file, block, row) since CSV has no row index.
     """
     raw = (
         spark.read.option("header", True).option("sep", sep).option("escape", '"')
-        .option("inferSchema", False).csv(path)
+        .option("inferSchema", False).option("multiLine", True).csv(path)
     )
     raw = raw.toDF(*[c.strip() for c in raw.columns])
     missing = [c for c in RAW_EXPORT_NAMES if c not in raw.columns]
@@ -56,6 +58,7 @@ def read_raw_export(spark: SparkSession, path: str, sep: str = ";") -> DataFrame
             F.monotonically_increasing_id().alias("row"),
         ).alias("line_no"),
         *[F.col(src).alias(dst) for src, dst in RAW_EXPORT_NAMES.items()],
+        *[F.col(f"`{c}`") for c in raw.columns if all_columns and c not in RAW_EXPORT_NAMES],
     )
 
 

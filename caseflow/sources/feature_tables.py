@@ -1,9 +1,8 @@
 """The feature table on disk: one Parquet column per vocabulary label, recoverable by label.
 
 In memory a case's procedure counts are a ``map<label, count>``.  On disk
-each label gets its own column ``proc_count__<label>``; characters that are
-not letters, digits or ``_`` become ``_`` and names that would clash
-(labels differing only in case or punctuation) get a ``__<rank>`` suffix.
+each label gets its own column ``proc_count__<label>``; names that would
+clash (labels differing only in case) get a ``__<rank>`` suffix.
 The label is kept in each column's metadata, and the vocabulary, in rank
 order, is stored beside the data in ``_vocabulary`` (Spark ignores folders
 starting with ``_`` when reading the table).
@@ -11,8 +10,6 @@ starting with ``_`` when reading the table).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +20,12 @@ BASE_COLUMNS = (
 
 
 def column_names(vocab: list[str]) -> list[str]:
-    """Distinct, Parquet-safe column names for the labels, case-insensitively unique."""
+    """Column names of the labels, unique without regard to case."""
     seen: set[str] = set()
     names = []
     for rank, label in enumerate(vocab, start=1):
-        name = PREFIX + re.sub(r"[^0-9A-Za-z_]+", "_", label)
-        if name.lower() in seen:
+        name = PREFIX + label
+        while name.lower() in seen:
             name = f"{name}__{rank}"
         seen.add(name.lower())
         names.append(name)
@@ -64,7 +61,7 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     if vocab:
         proc = F.map_from_arrays(
             F.array(*[F.lit(label) for label, _ in vocab]),
-            F.array(*[F.col(f"`{col}`") for _, col in vocab]),
+            F.array(*[F.col("`" + col.replace("`", "``") + "`") for _, col in vocab]),
         )
     else:
         proc = F.create_map().cast("map<string,bigint>")

@@ -16,9 +16,7 @@ the cases a batch touches:
 
 A batch recomputed after a failure reads the same inputs (the previous
 version and the events of earlier batches) and overwrites its own event
-partition and state version, so re-running a batch changes nothing.  For
-keyed tables that are replaced rather than summed (a case summary), the
-same scheme applies with ``merge_replace``.
+partition and state version, so re-running a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -33,12 +31,10 @@ from pyspark.sql import types as T
 from caseflow.sources.tables import is_missing
 
 CASE_BUCKETS = 64
-# Touched cases up to this many are broadcast into the semi-join; a larger
-# batch (an initial bulk load, say) joins by shuffle instead.
-BROADCAST_TOUCHED_CASES = 1_000_000
 
 
-def _versions(spark: SparkSession, state_dir: str) -> list[int]:
+def merged_batches(spark: SparkSession, state_dir: str) -> list[int]:
+    """Numbers of the committed state versions, each that of the batch merged last."""
     try:
         rows = spark.read.json(f"{state_dir}/_versions").select("version").distinct().collect()
     except AnalysisException as error:
@@ -50,20 +46,23 @@ def _versions(spark: SparkSession, state_dir: str) -> list[int]:
 
 def previous_version(spark: SparkSession, state_dir: str, batch_id: int) -> int | None:
     """The newest committed state version older than ``batch_id``."""
-    older = [v for v in _versions(spark, state_dir) if v < batch_id]
+    older = [v for v in merged_batches(spark, state_dir) if v < batch_id]
     return older[-1] if older else None
 
 
 def latest_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The newest committed state table, or None before the first batch."""
-    versions = _versions(spark, state_dir)
+    versions = merged_batches(spark, state_dir)
     return spark.read.parquet(f"{state_dir}/v={versions[-1]}") if versions else None
 
 
-def _commit(spark: SparkSession, state_dir: str, batch_id: int) -> None:
+def commit_state(spark: SparkSession, state: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
+    """Write a new version of the state, name it as committed, and return it as written."""
+    state.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
     spark.createDataFrame([(batch_id,)], "version long").coalesce(1).write.mode("append").json(
         f"{state_dir}/_versions"
     )
+    return spark.read.parquet(f"{state_dir}/v={batch_id}")
 
 
 def append_events(batch_events: DataFrame, events_dir: str, batch_id: int) -> None:
@@ -85,8 +84,6 @@ def touched_events(spark: SparkSession, events_dir: str, batch_events: DataFrame
     schema = T.StructType([*batch_events.schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("case_bucket", T.IntegerType())])
     events = spark.read.schema(schema).parquet(events_dir)
     upper = F.col("batch_id") <= batch_id if include_batch else F.col("batch_id") < batch_id
-    if touched.count() <= BROADCAST_TOUCHED_CASES:
-        touched = F.broadcast(touched)
     # The touched keys filter a scan pruned to their buckets.
     return (
         events.where(upper & F.col("case_bucket").isin(buckets))
@@ -129,44 +126,4 @@ def _merge_additive(spark, batch_events, batch_id, events_dir, state_dir, contri
     prev = previous_version(spark, state_dir, batch_id)
     parts = delta if prev is None else spark.read.parquet(f"{state_dir}/v={prev}").unionByName(delta)
     state = parts.groupBy(*keys).agg(F.sum(count_col).alias(count_col)).where(F.col(count_col) != 0)
-    state.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
-    _commit(spark, state_dir, batch_id)
-    return spark.read.parquet(f"{state_dir}/v={batch_id}")
-
-
-def merge_replace(
-    spark: SparkSession,
-    batch_events: DataFrame,
-    batch_id: int,
-    events_dir: str,
-    state_dir: str,
-    recompute: Callable[[DataFrame], DataFrame],
-    key: str = "case_id",
-) -> DataFrame:
-    """Apply one batch to a keyed table: rows of touched keys are recomputed from all their events.
-
-    Touched keys are inserted, updated, or deleted when ``recompute`` no
-    longer yields them (for example a case whose duration is no longer positive).
-    The batch is persisted for the length of the merge, as in :func:`merge_additive`.
-    """
-    batch_events = batch_events.persist()
-    try:
-        return _merge_replace(spark, batch_events, batch_id, events_dir, state_dir, recompute, key)
-    finally:
-        batch_events.unpersist()
-
-
-def _merge_replace(spark, batch_events, batch_id, events_dir, state_dir, recompute, key):
-    append_events(batch_events, events_dir, batch_id)
-    after = touched_events(spark, events_dir, batch_events, batch_id, include_batch=True)
-    fresh = recompute(after)
-    touched = batch_events.select(key).distinct()
-    prev = previous_version(spark, state_dir, batch_id)
-    if prev is None:
-        state = fresh
-    else:
-        kept = spark.read.parquet(f"{state_dir}/v={prev}").join(touched, key, "left_anti")
-        state = kept.unionByName(fresh)
-    state.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
-    _commit(spark, state_dir, batch_id)
-    return spark.read.parquet(f"{state_dir}/v={batch_id}")
+    return commit_state(spark, state, state_dir, batch_id)

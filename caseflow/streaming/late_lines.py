@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from caseflow.operators import cleaning
 from caseflow.operators import discovery as disc
 from caseflow.operators import waiting as wait
-from caseflow.operators.features import case_summary
+from caseflow.operators.features import case_spans, with_durations
 from caseflow.operators.quantiles import quantiles_from_counts, with_ranges
 from caseflow.functions.numeric import round_half_even
 from caseflow.sources.tables import RAW_COLUMNS, landed_files, read_procedure_log
-from caseflow.streaming.incremental import latest_state, merge_additive, merge_replace
+from caseflow.streaming.incremental import commit_state, latest_state, merge_additive, merged_batches
 from caseflow.streaming.sources import raw_line_stream
 from caseflow.workspace import ensure_checkpoint_dir, job_dir, use_utc
 
@@ -102,36 +102,41 @@ def streaming_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_case_summary_batches(
     spark: SparkSession, raw: DataFrame, base: str, batch_col: F.Column,
 ) -> DataFrame:
-    """Merge arriving lines batch by batch into a case-summary table; returns the final table.
-
-    ``batch_col`` assigns each raw line its batch number (increasing with
-    arrival).  Batches already committed are skipped, so a stopped run
-    resumes after the last completed batch; a batch re-run overwrites its
-    own outputs and changes nothing.
+    """Merge the lines that arrived since the last call into a case-summary table; returns the table.
+
+    ``batch_col`` assigns each raw line its batch number, increasing with
+    arrival.  All batches after the newest merged one are merged together:
+    first start, last end and number of events of a case don't depend on how
+    its lines are divided, so a backlog of many days costs one pass, and no
+    earlier line is read again.  A batch must be complete when it is merged.
+    Lines without a batch number count as part of the first merge.
+
+    The table keeps cases whose duration isn't positive, since later lines
+    may lengthen them; they are left out of what is returned.  A merge that
+    fails leaves the last committed version in place, and one repeated
+    without new batches changes nothing.
     """
-    from caseflow.streaming.incremental import _versions
-
-    # Stage the arrivals once, partitioned by batch, so each batch reads only its own lines.
-    staged = f"{base}/arrivals"
-    done = set(_versions(spark, f"{base}/summary"))
-    if not done:
-        raw.withColumn("_batch", batch_col).select(*RAW_COLUMNS, "_batch").write.mode("overwrite").partitionBy(
-            "_batch"
-        ).parquet(staged)
-    arrivals = spark.read.parquet(staged)
-    batches = [r["_batch"] for r in arrivals.select("_batch").distinct().orderBy("_batch").collect()]
-    for b in batches:
-        if b in done:
-            continue
-        lines = arrivals.where(F.col("_batch") == b).select(*RAW_COLUMNS)
-        merge_replace(spark, cleaning.clean_events(lines), b, f"{base}/events", f"{base}/summary", case_summary)
-    return latest_state(spark, f"{base}/summary")
+    state_dir = f"{base}/summary"
+    merged = latest_state(spark, state_dir)
+    lines = raw.withColumn("_batch", batch_col)
+    if merged is not None:
+        lines = lines.where(F.col("_batch") > merged_batches(spark, state_dir)[-1])
+    newest = lines.agg(F.max("_batch")).first()[0]
+    if merged is None or newest is not None:
+        spans = case_spans(cleaning.clean_events(lines.select(*RAW_COLUMNS)))
+        if merged is not None:
+            spans = merged.unionByName(spans).groupBy("case_id").agg(
+                F.min("encounter_start").alias("encounter_start"),
+                F.max("encounter_end").alias("encounter_end"),
+                F.sum("event_count").alias("event_count"),
+            )
+        merged = commit_state(spark, spans, state_dir, newest or 0)
+    return with_durations(merged)
 
 
 def upsert_case_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the case summary current by merging arrivals month by month (UTC month of ``received_at``)."""
+    """Keep the case summary current by merging arrivals by UTC day of ``received_at``."""
     use_utc(spark)
     raw = read_procedure_log(spark, data_dir).select(*RAW_COLUMNS, "received_at")
-    month = (F.year("received_at") * 100 + F.month("received_at")).cast("long")
-    base = job_dir(spark, data_dir, "upsert_case_summary")
-    return upsert_case_summary_batches(spark, raw, base, month)
+    day = F.datediff(F.col("received_at").cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return upsert_case_summary_batches(spark, raw, job_dir(spark, data_dir, "upsert_case_summary"), day)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from caseflow.operators import cleaning, features, kpis
 from caseflow.operators import discovery as disc
 from caseflow.operators import waiting as wait
-from caseflow.sources.csv_logs import read_raw_export
+from caseflow.plans.ingest import ingest_raw_export
+from caseflow.sources.csv_logs import read_event_log, read_raw_export
 
 # A small made-up raw export: ';'-separated, extra column, one bad start, a null case, a null description.
 RAW_EXPORT = """ENCOUNTER;START;STOP;DESCRIPTION;EXTRA
@@ -42,6 +43,15 @@ def test_cleaning_and_quarantine_cover_every_line(raw):
     assert unknown == 1
 
 
+def test_an_export_with_quoted_line_breaks_is_ingested(spark, scratch):
+    with open(f"{scratch}/export.csv", "w") as out:  # made-up rows
+        out.write('ENCOUNTER;START;STOP;DESCRIPTION;WARD\nc1;2024-01-15T05:59:00Z;2024-01-15T06:10:00Z;"Chest\nX-ray";w1\n')
+    log = ingest_raw_export(spark, f"{scratch}/export.csv", f"{scratch}/log").collect()
+    assert [(r["case_id"], r["activity"]) for r in log] == [("c1", "Chest\nX-ray")]
+    assert read_event_log(spark, f"{scratch}/log", strict=True).count() == 1
+    assert read_raw_export(spark, f"{scratch}/export.csv", all_columns=True).first()["WARD"] == "w1"
+
+
 def test_cohort_is_in_file_order(raw):
     clean = cleaning.clean_events(raw)
     cohort = cleaning.first_cases(clean, 2)

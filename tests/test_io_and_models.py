@@ -51,6 +51,7 @@ def test_feature_table_roundtrip_with_clashing_labels(spark, scratch):
     vocab = ["ECG, 12 lead", "ecg, 12 lead", "Vit. D level", "Vit_ D level", "Échographie"]
     names = column_names(vocab)
     assert len({n.lower() for n in names}) == len(vocab)
+    assert names[0] == "proc_count__ECG, 12 lead" and names[2] == "proc_count__Vit. D level"
     base = dt.datetime(2024, 1, 1)
     rows = []
     for i, label in enumerate(vocab * 2):

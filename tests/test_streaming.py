@@ -120,6 +120,16 @@ def test_upsert_merges_are_idempotent_and_resume(spark, scratch):
     assert sorted(map(tuple, again.collect())) == want
 
 
+def test_upsert_merges_later_days_into_the_summary(spark, scratch):
+    rows = _raw_rows()
+    raw = spark.createDataFrame(rows, RAW_LINE_SCHEMA)
+    day = F.floor(F.col("line_no") / 10).cast("long")
+    for last in (1, 2, 100):
+        table = late_lines.upsert_case_summary_batches(spark, raw.where(day <= last), f"{scratch}/days", day)
+    want = features.case_summary(cleaning.clean_events(_batch_truth(spark, rows)))
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_streams_read_a_table_of_many_files(spark, sf001, scratch):
     """A table is a folder of parts at any real size; the stream reads all of them."""
     from caseflow.plans.ingest import clean_log
