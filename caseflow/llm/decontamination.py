@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.words import PUNCTUATION, Words, cut_words, mix, word_hash
@@ -109,32 +109,49 @@ def _filter(windows: DataFrame, size: int) -> np.ndarray:
     return bits
 
 
+def _places() -> Column:
+    """The parts of a document that a hit counts for, each judged by itself.
+
+    Hits of one copy of an item lie at one distance from the item's own places,
+    or at near ones where values of more or fewer words were put in.  Copies
+    side by side are as far apart as the item is long, so of two overlapping
+    ranges of that length one holds a copy without its neighbours.  The whole
+    document counts too, for items that it holds in scattered pieces.
+    """
+    distance = F.col("at") - F.col("item_at")
+    lengths = distance / F.col("words")
+    places = [F.lit(0), distance, F.floor(lengths), F.floor(lengths + 0.5)]
+    return F.array(*[F.struct(F.lit(kind).alias("kind"), place.cast("long").alias("at")) for kind, place in enumerate(places)])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, how: Templates = Templates()) -> DataFrame:
     """``doc_id, item_id, windows, share, consistency`` of benchmark items found in documents.
 
     ``documents`` has ``doc_id, text`` and ``benchmark`` ``item_id, text``.
-    ``windows`` counts the item's windows found, ``share`` is their part of all
-    the item has, and ``consistency`` that of its values which became one value
-    each (1 without values).  Null and empty texts hold nothing, and an item with
+    ``windows`` counts the item's windows found in the best copy of it, ``share``
+    is their part of all the item has, and ``consistency`` that of its values
+    which became one value each there (1 without values).  Null and empty texts hold nothing, and an item with
     fewer words than a window isn't looked for, as it can't be told from chance.
     Rows that repeat an id count as one text.
     """
     shape = "id long, window long, at long, slots array<long>"
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null").mapInArrow(_windows(how, None), shape)
     items = items.withColumnsRenamed({"id": "item_id", "at": "item_at", "slots": "item_slots"})
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("all"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("all"), (F.max("item_at") + how.window).alias("words"))
     bits = _filter(items, how.filter_bits)
     found = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_windows(how, bits), shape).withColumnRenamed("id", "doc_id")
-    hits = found.join(items, "window")
+    hits = found.join(items.join(sizes, "item_id"), "window").withColumn("place", F.explode(_places()))
+    key = ["doc_id", "item_id", "all", "place"]
     values = (
-        hits.select("doc_id", "item_id", F.explode(F.arrays_zip("item_slots", "slots")).alias("v"))
-        .groupBy("doc_id", "item_id", F.col("v.item_slots").alias("old")).agg((F.min("v.slots") == F.max("v.slots")).cast("double").alias("one"))
-        .groupBy("doc_id", "item_id").agg(F.avg("one").alias("consistency"))
+        hits.select(*key, F.explode(F.arrays_zip("item_slots", "slots")).alias("v"))
+        .groupBy(*key, F.col("v.item_slots").alias("old")).agg((F.min("v.slots") == F.max("v.slots")).cast("double").alias("one"))
+        .groupBy(*key).agg(F.avg("one").alias("consistency"))
     )
-    return (
-        hits.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("windows")).join(sizes, "item_id")
+    best = (
+        hits.groupBy(*key).agg(F.countDistinct("window").alias("windows"))
         .where(F.col("windows") >= F.least(F.lit(how.runs), F.ceil(F.col("all") / 2)))
-        .join(values, ["doc_id", "item_id"], "left")
-        .select("doc_id", "item_id", "windows", (F.col("windows") / F.col("all")).alias("share"), F.coalesce("consistency", F.lit(1.0)).alias("consistency"))
+        .join(values, key, "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
         .where(F.col("consistency") >= how.consistent)
+        .groupBy("doc_id", "item_id").agg(F.max(F.struct("windows", "consistency", "all")).alias("best"))
     )
+    return best.select("doc_id", "item_id", "best.windows", (F.col("best.windows") / F.col("best.all")).alias("share"), "best.consistency")
