@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders, so a question whose values
 were changed keeps its template.  Windows of template words are joined by hash;
 the values behind the placeholders must then map consistently, as they do when
-one set of values was put in place of another.
+one set of values was put in place of another.  Items with few such windows are
+also compared by the words themselves, so that plain copies are always found.
 
 Few document windows occur in a benchmark.  A Bloom filter of fixed size, made
 from the benchmark and sent to every task, drops most others before the join.
@@ -11,7 +12,7 @@ from the benchmark and sent to every task, drops most others before the join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.words import PUNCTUATION, Words, cut_words, mix, word_hash
+from caseflow.llm.words import PUNCTUATION, Words, cut_words, mix, shingles, word_hash
 
 UNITS = (
     "percent cent cents dollar dollars euro euros pound pounds mm cm m km inch inches foot feet yard yards mile miles "
@@ -71,42 +72,63 @@ def canonical(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, number | unit | name
 
 
-def _windows(how: Templates, bits: np.ndarray | None):
-    """``id, window, at, slots`` of each window of a text, by the filter if there is one."""
+def _windows(how: Templates, bits: np.ndarray | None, lengths: Iterable[int]):
+    """``id, window, at, literal, slots`` of each window of a text, by the filter if there is one.
+
+    Windows of template words have ``literal`` 0.  Those of the words themselves
+    have their length there: ``lengths`` are looked for in documents; without a
+    filter, they are made for texts with too few template windows to go by.
+    """
     units = np.array([word_hash(u) for u in UNITS], np.uint64)
 
+    def known(hashed: np.ndarray) -> np.ndarray:
+        out = np.ones(len(hashed), bool)
+        for shift in _SHIFTS if bits is not None else ():
+            out &= bits[(hashed >> np.uint64(shift)) & np.uint64(len(bits) - 1)]
+        return out
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in cut_words(batch.column(1), PUNCTUATION):
+
+                def rows(at: np.ndarray, hashed: np.ndarray, literal: int, slots: list) -> pa.RecordBatch:
+                    return pa.record_batch({
+                        "id": batch.column(0).take(pa.array(words.first + words.text[at])), "window": hashed.view(np.int64),
+                        "at": at - words.bounds[words.text[at]], "literal": np.full(len(at), literal, np.int32), "slots": pa.array(slots, pa.list_(pa.int64())),
+                    })
+
                 n = len(words.hash) - how.window + 1
-                if n <= 0:
-                    continue
-                template, slot = canonical(words, units)
-                hashed = template[:n].copy()
-                for k in range(1, how.window):
-                    hashed = hashed * np.uint64(0x9FB21C651E98DF25) + template[k : n + k]
-                hashed = mix(hashed)
-                filled = np.cumsum(np.r_[0, slot])
-                fits = (words.text[:n] == words.text[how.window - 1 :]) & (filled[how.window :] - filled[:n] <= how.window - how.literal)
-                if bits is not None:
-                    for shift in _SHIFTS:
-                        fits &= bits[(hashed >> np.uint64(shift)) & np.uint64(len(bits) - 1)]
-                at = np.flatnonzero(fits)
-                held = [words.hash[i : i + how.window][slot[i : i + how.window]].view(np.int64) for i in at]
-                yield pa.record_batch({
-                    "id": batch.column(0).take(pa.array(words.first + words.text[at])), "window": hashed[at].view(np.int64),
-                    "at": at - words.bounds[words.text[at]], "slots": pa.array(held, pa.list_(pa.int64())),
-                })
+                at = np.zeros(0, np.int64)
+                if n > 0:
+                    template, slot = canonical(words, units)
+                    hashed = template[:n].copy()
+                    for k in range(1, how.window):
+                        hashed = hashed * np.uint64(0x9FB21C651E98DF25) + template[k : n + k]
+                    hashed = mix(hashed)
+                    filled = np.cumsum(np.r_[0, slot])
+                    fits = (words.text[:n] == words.text[how.window - 1 :]) & (filled[how.window :] - filled[:n] <= how.window - how.literal)
+                    at = np.flatnonzero(fits & known(hashed))
+                    yield rows(at, hashed[at], 0, [words.hash[i : i + how.window][slot[i : i + how.window]].view(np.int64) for i in at])
+                few = np.bincount(words.text[at], minlength=words.n) < how.runs
+                own = np.where(few, np.minimum(np.diff(words.bounds), how.window), 0)
+                for length in lengths:
+                    hashed, at = shingles(words, length)
+                    hashed = mix(hashed + np.uint64(length))  # apart from template windows without placeholders
+                    kept = np.flatnonzero(known(hashed) if bits is not None else own[words.text[at]] == length)
+                    if length < how.window:  # a whole item: where else the text has it adds nothing
+                        kept = kept[np.unique(np.c_[words.text[at[kept]].astype(np.uint64), hashed[kept]], axis=0, return_index=True)[1]]
+                    yield rows(at[kept], hashed[kept], length, [[]] * len(kept))
 
     return run
 
 
-def _filter(windows: DataFrame, size: int) -> np.ndarray:
-    """A Bloom filter of ``size`` bits over the windows; what comes to the driver has that bound."""
+def _filter(windows: DataFrame, size: int) -> tuple[np.ndarray, list[int]]:
+    """A Bloom filter of ``size`` bits over the windows, and the lengths of literal ones; what comes to the driver has that bound."""
     places = [F.shiftrightunsigned("window", shift).bitwiseAND(size - 1) for shift in _SHIFTS]
+    found = windows.select(F.explode(F.array(*places, F.col("literal") + size)).alias("place")).distinct().collect()
     bits = np.zeros(size, bool)
-    bits[[r.place for r in windows.select(F.explode(F.array(*places)).alias("place")).distinct().collect()]] = True
-    return bits
+    bits[[r.place for r in found if r.place < size]] = True
+    return bits, sorted(r.place - size for r in found if r.place > size)
 
 
 def _places() -> Column:
@@ -130,18 +152,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, how: Templates = Temp
     ``documents`` has ``doc_id, text`` and ``benchmark`` ``item_id, text``.
     ``windows`` counts the item's windows found in the best copy of it, ``share``
     is their part of all the item has, and ``consistency`` that of its values
-    which became one value each there (1 without values).  Null and empty texts hold nothing, and an item with
-    fewer words than a window isn't looked for, as it can't be told from chance.
+    which became one value each there (1 without values).  Items that are short,
+    or mostly numbers and names, are also looked for word by word; one shorter
+    than a window is found where a document has all its words in a row, be it a
+    single common word.  Null and empty texts hold nothing.
     Rows that repeat an id count as one text.
     """
-    shape = "id long, window long, at long, slots array<long>"
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null").mapInArrow(_windows(how, None), shape)
+    shape = "id long, window long, at long, literal int, slots array<long>"
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null").mapInArrow(_windows(how, None, range(1, how.window + 1)), shape)
     items = items.withColumnsRenamed({"id": "item_id", "at": "item_at", "slots": "item_slots"})
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("all"), (F.max("item_at") + how.window).alias("words"))
-    bits = _filter(items, how.filter_bits)
-    found = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_windows(how, bits), shape).withColumnRenamed("id", "doc_id")
-    hits = found.join(items.join(sizes, "item_id"), "window").withColumn("place", F.explode(_places()))
-    key = ["doc_id", "item_id", "all", "place"]
+    width = F.when(F.col("literal") == 0, how.window).otherwise(F.col("literal"))
+    sizes = items.groupBy("item_id", "literal").agg(F.countDistinct("window").alias("all"), F.max(F.col("item_at") + width).alias("words"))
+    bits, lengths = _filter(items, how.filter_bits)
+    found = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_windows(how, bits, lengths), shape).withColumnRenamed("id", "doc_id")
+    hits = found.join(items.join(sizes, ["item_id", "literal"]), ["window", "literal"]).withColumn("place", F.explode(_places()))
+    key = ["doc_id", "item_id", "literal", "all", "place"]
     values = (
         hits.select(*key, F.explode(F.arrays_zip("item_slots", "slots")).alias("v"))
         .groupBy(*key, F.col("v.item_slots").alias("old")).agg((F.min("v.slots") == F.max("v.slots")).cast("double").alias("one"))
