@@ -10,8 +10,9 @@ that, in labelled texts, occur almost only in toxic ones.
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -58,8 +59,8 @@ class Characters:
                 p = (seen.get(letter, 0.0) + 2 * p) / (seen["sum"] + 2)
         return math.log(p)
 
-    def restore(self, text: str) -> str:
-        """The likeliest word behind a disguised one (lower case)."""
+    def restore(self, text: str, whole: bool = False) -> str:
+        """The likeliest word behind a disguised one (lower case); with ``whole`` no character that has a letter is dropped."""
         paths = {"^^": (0.0, "")}
         previous = ""
         for character in text:
@@ -72,6 +73,8 @@ class Characters:
                 options.append(("", -1.0 if options else -0.1))
             elif character == previous:
                 options.append(("", -0.1))
+            if whole:
+                options = [option for option in options if option[0]] or options
             previous = character
             new: dict[str, tuple[float, str]] = {}
             for context, (score, word) in paths.items():
@@ -89,47 +92,107 @@ class Lexicon:
     shares: dict[str, float]  # of each word: the share of toxic texts among those that have it, at least
     characters: Characters
     base: float
+    plain: frozenset[str] = frozenset()  # words that mostly stand in texts that aren't toxic
 
 
 _LETTER = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
 _DIGIT = np.array([48 <= b < 58 for b in range(256)])
 _MARK = PUNCTUATION.copy()
 _MARK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
-_LEET_MARK = np.array([chr(b) in LEET and not chr(b).isalnum() for b in range(256)])
-#: Longer runs of characters are keys or encoded data, not words in disguise.
+_LEET_MARK = np.array([chr(b) in LEET and not chr(b).isalnum() and b < 128 for b in range(256)])
+_LOWER = np.array([b + 32 if 65 <= b < 91 else b for b in range(256)], np.uint8)
+#: Longer words are keys or encoded data, and no evidence.
 _LONGEST = 40
+_AROUND = ".,;:!?\"'()[]*%&#"
+_REPEATED, _TWICE = re.compile(r"(.)\1{2,}", re.S), re.compile(r"(.)\1+", re.S)
 
 
-def disguised(words: Words) -> list[tuple[int, str]]:
-    """Text index and characters of each word that may be a disguise, of words parted by white space."""
-    data, n = words.data, len(words.start)
-    if not n:
-        return []
+def _sizes(words: Words) -> np.ndarray:
+    """Characters in each word."""
+    begun = np.cumsum(np.r_[0, (words.data & 0xC0) != 0x80])
+    return begun[words.end] - begun[words.start]
+
+
+def disguised(words: Words) -> np.ndarray:
+    """Index of each word that may be a disguise, of words parted by white space.
+
+    They have a leetspeak symbol, a digit beside a letter, a mark before a
+    letter, or a letter twice in a row.
+    """
+    data = words.data
+    if not len(words.start):
+        return np.zeros(0, np.int64)
     a, b = data[:-1], data[1:]
-    turns = (_DIGIT[a] & _LETTER[b]) | (_LETTER[a] & _DIGIT[b])
-    inner = _MARK[a] & _LETTER[b]
+    turns = _LEET_MARK[data]
     opening = np.zeros(len(data), bool)
     opening[words.start] = True
-    turns |= inner & (~opening[:-1] | _LEET_MARK[a])
-    turns[:-1] |= _LETTER[a[:-1]] & (a[:-1] == b[:-1]) & (b[:-1] == b[1:])
-    at = np.unique(np.searchsorted(words.start, np.flatnonzero(turns), side="right") - 1)
-    size = words.end - words.start
-    out = [
-        (int(words.text[i]), data[words.start[i] : words.end[i]].tobytes().decode("utf-8", "replace").lower().strip(".,;:!?\"'()[]*%&#"))
-        for i in at[size[at] <= _LONGEST]
-    ]
-    # letters set apart: four or more single characters in a row, in one text
-    single = (size == 1).astype(np.int8)
+    lower = _LOWER[data]
+    turns[:-1] |= (_DIGIT[a] & _LETTER[b]) | (_LETTER[a] & _DIGIT[b]) | (_MARK[a] & _LETTER[b] & ~opening[:-1])
+    turns[:-1] |= _LETTER[a] & (a < 128) & (lower[:-1] == lower[1:])
+    if (data >= 128).any():
+        for symbol in (c.encode() for c in LEET if ord(c) >= 128):
+            n = len(data) - len(symbol) + 1
+            turns[: max(n, 0)] |= np.logical_and.reduce([data[k : n + k] == byte for k, byte in enumerate(symbol)])
+        for size, least, most in ((2, 0xC3, 0xE0), (3, 0xE0, 0xF0)):  # letters of so many bytes
+            if (n := len(data) - 2 * size + 1) > 0:
+                twice = (data[:n] >= least) & (data[:n] < most)
+                for k in range(size):
+                    twice &= data[k : n + k] == data[k + size : n + k + size]
+                turns[:n] |= twice
+    return np.unique(np.searchsorted(words.start, np.flatnonzero(turns), side="right") - 1)
+
+
+def set_apart(words: Words) -> list[tuple[int, str]]:
+    """Text index and letters of each row of four or more single characters in one text."""
+    out = []
+    single = (_sizes(words) == 1).astype(np.int8)
     edges = np.flatnonzero(np.diff(np.r_[0, single, 0]))
     for i, j in zip(edges[::2], edges[1::2]):
         if j - i >= 4:
             for t in np.unique(words.text[i:j]):
                 own = np.arange(i, j)[words.text[i:j] == t]
                 if len(own) >= 4:
-                    out.append((int(t), " " + data[words.start[own]].tobytes().decode("ascii", "replace").lower()))
+                    out.append((int(t), b"".join(words.data[words.start[k] : words.end[k]].tobytes() for k in own).decode("utf-8", "replace").lower()))
     return out
 
 
+class Spellings:
+    """Tells which disguises the decoder can turn into one of some words, as it drops no letters but repeated ones."""
+
+    def __init__(self, words: Iterable[str]):
+        self.once = {_TWICE.sub(r"\1", word) for word in words}
+        self.having: dict[str, set[str]] = defaultdict(set)
+        for word in words:
+            for letter in word:
+                self.having[letter].add(word)
+
+    def may_give(self, spelled: str) -> bool:
+        if spelled.isalpha():
+            return _TWICE.sub(r"\1", spelled) in self.once
+        letters = [c for before, c in zip(" " + spelled, spelled) if c != before and c.isalpha()]
+        if not letters:  # symbols alone may be a word, but a number is one
+            return not any(map(str.isdigit, spelled))
+        for word in set.intersection(*[self.having.get(letter, set()) for letter in set(letters)]):
+            rest = iter(word)
+            if all(letter in rest for letter in letters):
+                return True
+        return False
+
+
+def readings(lexicon: Lexicon, spelled: str, spellings: Spellings) -> set[str]:
+    """Words that a disguise may stand for, with the marks around it as letters and without.
+
+    A word that is known from texts that aren't toxic stands for itself.
+    """
+    spelled = _REPEATED.sub(r"\1\1", spelled)
+    core = spelled.strip(_AROUND)
+    if core in lexicon.plain and core.isalpha() or not spellings.may_give(spelled):
+        return set()
+    restore = lexicon.characters.restore
+    forms = {spelled, core, spelled.lstrip(_AROUND), spelled.rstrip(_AROUND)} - {""}
+    return {restore(form) for form in forms} | {restore(form, whole=True) for form in forms if not form.isalpha()}
+
+
 def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each distinct word with the word before it, by label."""
     for batch in batches:
@@ -138,7 +201,7 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before = np.r_[np.uint64(0), words.hash[:-1]]
             label = toxic[words.first + words.text].astype(np.int32)
             _, once = np.unique((words.hash * np.uint64(31) + before) * np.uint64(2) + label.astype(np.uint64), return_index=True)
-            once = once[(words.end - words.start)[once] <= _LONGEST]
+            once = once[_sizes(words)[once] <= _LONGEST]
             spelled = [words.data[s:e].tobytes().decode("utf-8", "replace").lower() for s, e in zip(words.start[once], words.end[once])]
             yield pa.record_batch({"word": pa.array(spelled, pa.string()), "before": before[once].view(np.int64), "toxic": label[once]})
 
@@ -166,7 +229,8 @@ def learn(documents: DataFrame, labels: DataFrame, how: Evidence = Evidence()) -
         if r.word.isalpha():
             characters.learn(r.word, math.sqrt(r.n) * (5 if r.bad else 1))
     characters.counts = {c: dict(seen) for c, seen in characters.counts.items()}
-    return Lexicon({r.word: r.share for r in known if r.bad}, characters, how.base)
+    plain = frozenset(r.word for r in known if not r.bad and 2 * r.toxic < r.n)
+    return Lexicon({r.word: r.share for r in known if r.bad}, characters, how.base, plain)
 
 
 def _score(lexicon: Lexicon):
@@ -176,7 +240,8 @@ def _score(lexicon: Lexicon):
         clean = np.array([math.log1p(-min(share, 0.999)) for _, share, _ in spelled])
         number = {w: i for i, (_, _, w) in enumerate(spelled)}
         longest = max(map(len, number), default=0)
-        restored: dict[str, str] = {}
+        spellings = Spellings(number)
+        restored: dict[int, list[int]] = {}  # lexicon words by the hash of a disguise
         for batch in batches:
             text = batch.column("text")
             found: list[np.ndarray] = []  # text index and lexicon word, as one number
@@ -186,16 +251,21 @@ def _score(lexicon: Lexicon):
                 found.append(np.unique((words.first + words.text[hit]) * len(hashes) + at[hit]))
             for words in cut_words(text) if len(hashes) else ():
                 more = []
-                for i, characters in disguised(words):
-                    word = restored.get(characters)
-                    if word is None:
-                        if len(restored) > 200_000:
-                            restored.clear()
-                        word = restored[characters] = lexicon.characters.restore(characters.strip())
-                    if characters.startswith(" "):  # single letters: the word may have neighbours
-                        parts = {word[a : a + n] for a in range(len(word)) for n in range(4, longest + 1)}
-                    else:
-                        parts = {word}
+                at = disguised(words)
+                kinds, first, kind = np.unique(words.hash[at], return_index=True, return_inverse=True)
+                if len(restored) > 200_000:
+                    restored.clear()
+                toxic = np.zeros(len(kinds), bool)
+                for k, (h, i) in enumerate(zip(kinds.tolist(), at[first].tolist())):
+                    if (known := restored.get(h)) is None:
+                        spelled_so = words.data[words.start[i] : words.end[i]].tobytes().decode("utf-8", "replace").lower()
+                        known = restored[h] = [number[w] for w in readings(lexicon, spelled_so, spellings) if w in number]
+                    toxic[k] = bool(known)
+                for i in at[toxic[kind]].tolist():
+                    more += [(words.first + int(words.text[i])) * len(hashes) + w for w in restored[int(words.hash[i])]]
+                for i, letters in set_apart(words):  # the word may have neighbours
+                    word = lexicon.characters.restore(letters)
+                    parts = {word[a : a + n] for a in range(len(word)) for n in range(4, longest + 1)}
                     more += [(words.first + i) * len(hashes) + number[w] for w in parts if w in number]
                 found.append(np.array(more, np.int64))
             every = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
