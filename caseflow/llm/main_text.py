@@ -11,9 +11,11 @@ role or name) are left out before anything is scored.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,40 +45,72 @@ _NAMES = frozenset(
     "nav navbar navigation menu menus breadcrumb breadcrumbs sidebar aside footer masthead topbar toolbar pagination pager "
     "comment comments disqus respond replies share sharing social related recommended newsletter subscribe subscription signup login search widget skip".split()
 )
+#: Of these, parts that may be longer than the article.
+_REPLIES = frozenset("comment comments disqus respond replies".split())
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "out", "score", "first", "last", "article")
+    __slots__ = ("tag", "parent", "out", "score", "first", "last", "article", "never", "most")
 
-    def __init__(self, tag: str, parent: _Element | None, out: bool, first: int):
-        self.tag, self.parent, self.out, self.first, self.last = tag, parent, out, first, -1
+    def __init__(self, tag: str, parent: _Element | None, never: bool, most: float, first: int):
+        self.tag, self.parent, self.out, self.first, self.last = tag, parent, False, first, -1
+        # never article text, or not by its name unless it has more than this share of the page's text
+        self.never, self.most = never, most
         self.score = 25.0 if tag in ("article", "main") else 0.0
         # the outermost article or main part that holds the element
         self.article = parent and parent.article or (self if tag in ("article", "main") else None)
 
 
-def _is_left_out(tag: str, more: str, parent: _Element) -> bool:
-    if tag in _LEFT_OUT or tag == "header" and not parent.article:
-        return True
+def _left_out(tag: str, more: str, parent: _Element) -> tuple[bool, float]:
+    """Whether an element is never article text, and the share of the page's text up to which its name says so."""
+    if parent.never or tag in _LEFT_OUT or tag == "header" and not parent.article:
+        return True, 0.0
     if not more or tag in ("html", "body", "article", "main"):
-        return False
+        return False, 0.0
     if _HIDDEN.search(more):
-        return True
+        return True, 0.0
+    most = 0.0
     for found in _NAMED.finditer(more):
         value = found.group(1) or found.group(2) or found.group(3) or ""
-        if value.lower() in _ROLES or not _NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())):
-            return True
-    return False
+        if value.lower() in _ROLES:
+            return True, 0.0
+        names = _NAMES.intersection(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()))
+        if names:
+            most = max(most, 0.5 if names.isdisjoint(_REPLIES) else 0.9)
+    return False, most
+
+
+def _leave_out(elements: list[_Element], plain: list[int]) -> None:
+    """Set ``out``, where ``plain`` has the characters outside links up to each block.
+
+    Names like "has-sidebar" also stand on wrappers of whole pages, so an element
+    stays that has most of the text, or the article if none is found elsewhere.
+    """
+    for e in elements:
+        e.out = e.never or e.most > 0 or bool(e.parent and e.parent.out)
+    articles = [e for e in elements if e.tag in ("article", "main") and not e.never and plain[e.last] > plain[e.first]]
+    if any(not e.out for e in articles):
+        return
+    starts = [e.first for e in articles]
+    seen = False
+    for e in elements:
+        named = e.most > 0
+        if named and not e.never and not seen:
+            k = bisect_left(starts, e.first)
+            holds = k < len(articles) and articles[k].last <= e.last
+            named = not holds and plain[e.last] - plain[e.first] <= e.most * plain[-1]
+        e.out = e.never or named or bool(e.parent and e.parent.out)
+        seen = seen or e.tag in ("article", "main") and not e.out and plain[e.last] > plain[e.first]
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by one space; empty if there is none."""
     if not html:
         return ""
-    root = now = _Element("body", None, False, 0)
+    root = now = _Element("body", None, False, 0.0, 0)
     elements = [root]
-    blocks: list[tuple[str, _Element]] = []  # text and the element that directly holds it
+    blocks: list[tuple[str, _Element, int]] = []  # text, the element that directly holds it, and characters in links
     parts: list[str] = []
     open_tags: Counter[str] = Counter()
     linked = in_link = at = 0
@@ -86,14 +120,8 @@ def main_text(html: str | None) -> str:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             parts.clear()
-            if text and not now.out:
-                points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1, linked / len(text)))
-                above = now.parent if now.tag in ("p", "pre", "li", "td", "blockquote") or now.tag in _HEADINGS else now
-                for share in range(1, 6):
-                    if above:
-                        above.score += points / share
-                        above = above.parent
-                blocks.append((text, now))
+            if text and not now.never:
+                blocks.append((text, now, min(linked, len(text))))
         linked = 0
 
     def close(element: _Element) -> None:
@@ -144,7 +172,7 @@ def main_text(html: str | None) -> str:
             elif tag in _OWN_KIND and (open_ := find(("dt", "dd") if tag in ("dt", "dd") else ("td", "th") if tag in ("td", "th") else (tag,), _OWN_KIND[tag])):
                 close(open_)
             end_block()
-            now = _Element(tag, now, now.out or _is_left_out(tag, markup["more"].strip(), now), len(blocks))
+            now = _Element(tag, now, *_left_out(tag, markup["more"].strip(), now), len(blocks))
             elements.append(now)
             open_tags[tag] += 1
     parts.append(html[at:end])
@@ -153,6 +181,15 @@ def main_text(html: str | None) -> str:
     close(root)
     if not blocks:
         return ""
+    _leave_out(elements, [0, *accumulate(len(text) - links for text, _, links in blocks)])
+    for text, holder, links in blocks:
+        if not holder.out:
+            points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))
+            above = holder.parent if holder.tag in ("p", "pre", "li", "td", "blockquote") or holder.tag in _HEADINGS else holder
+            for share in range(1, 6):
+                if above:
+                    above.score += points / share
+                    above = above.parent
     best = max((e for e in elements if not e.out), key=lambda e: e.score)
     best = best.article or best
     keep = [False] * len(blocks)
@@ -160,7 +197,7 @@ def main_text(html: str | None) -> str:
         beside = e is not best and e.parent is best.parent and not e.out and not best.article
         if e is best or beside and (e.score >= max(10, best.score / 5) or e.tag == "p" or e.tag in _HEADINGS):
             keep[e.first : e.last] = [True] * (e.last - e.first)
-    return " ".join(text for (text, _), kept in zip(blocks, keep) if kept)
+    return " ".join(text for (text, e, _), kept in zip(blocks, keep) if kept and not e.out)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,20 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+LONG = "A long, plain, made up sentence that goes on, and on, for a while. " * 6
+
+
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-sidebar", "content-widget", "post has-comments"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_names_on_wrappers_dont_remove_the_article(name, tag):
+    page = f"<body><div class='{name}'><{tag}><p>{LONG}</p></{tag}><div class='sidebar'><p>Other, things</p></div></div></body>"
+    assert main_text(page) == LONG.strip()
+
+
+def test_longer_comments_arent_the_article():
+    assert main_text(f"<body><div><p>{LONG}</p></div><div class='comments'><p>{LONG * 3}</p></div></body>") == LONG.strip()
+
+
 def test_broken_markup_takes_linear_time():
     for part in ("<div ", '<a "', "<div>x", "<li>x<ul>", "<!--", "<"):
         main_text(part * 20_000)
