@@ -2,8 +2,8 @@
 
 Each block of text gives points for its length and its commas to its
 ancestors, fewer the further up and the more of it is link text.  The element
-with most points is the article; siblings that score well beside it, headings
-and plain paragraphs next to it are kept too.  Parts that are never article
+with most points is the article; what stands next to it and isn't mostly links
+is kept too.  Parts that are never article
 text (menus, notices, adverts, forms, reader comments and the like, by tag,
 role or name) are left out before anything is scored.
 """
@@ -192,12 +192,18 @@ def main_text(html: str | None) -> str:
                     above = above.parent
     best = max((e for e in elements if not e.out), key=lambda e: e.score)
     best = best.article or best
+    size = [0, *accumulate(0 if e.out else len(text) for text, e, _ in blocks)]
+    in_links = [0, *accumulate(0 if e.out else links for _, e, links in blocks)]
+    while not best.article and best.parent and size[best.parent.last] - size[best.parent.first] == size[best.last] - size[best.first]:
+        best = best.parent  # a wrapper of nothing else
     keep = [False] * len(blocks)
     for e in elements:
         beside = e is not best and e.parent is best.parent and not e.out and not best.article
-        if e is best or beside and (e.score >= max(10, best.score / 5) or e.tag == "p" or e.tag in _HEADINGS):
+        prose = 3 * (in_links[e.last] - in_links[e.first]) <= size[e.last] - size[e.first]
+        if e is best or beside and (prose or e.score >= max(10, best.score / 5) or e.tag == "p" or e.tag in _HEADINGS):
             keep[e.first : e.last] = [True] * (e.last - e.first)
-    return " ".join(text for (text, e, _), kept in zip(blocks, keep) if kept and not e.out)
+    beside = None if best.article else best.parent  # whose own text may stand between its parts
+    return " ".join(text for (text, e, links), kept in zip(blocks, keep) if not e.out and (kept or e is beside and 3 * links <= len(text)))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

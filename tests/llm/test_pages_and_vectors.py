@@ -42,6 +42,12 @@ def test_longer_comments_arent_the_article():
     assert main_text(f"<body><div><p>{LONG}</p></div><div class='comments'><p>{LONG * 3}</p></div></body>") == LONG.strip()
 
 
+def test_short_parts_beside_the_longest_section_are_kept():
+    page = f"""<div><section><p>It began so.</p></section><section><p>{LONG}</p><p>{LONG}</p></section><ul><li>One<li>Two</ul>
+    <blockquote>Said once.</blockquote><table><tr><td>7</table><section><p>The end.</p></section><div><a href=/a>More</a> <a href=/b>Older</a></div></div>"""
+    assert main_text(page) == f"It began so. {LONG}{LONG}One Two Said once. 7 The end."
+
+
 def test_broken_markup_takes_linear_time():
     for part in ("<div ", '<a "', "<div>x", "<li>x<ul>", "<!--", "<"):
         main_text(part * 20_000)
