@@ -105,33 +105,40 @@ def upsert_case_summary_batches(
     """Merge the lines that arrived since the last call into a case-summary table; returns the table.
 
     ``batch_col`` assigns each raw line its batch number, increasing with
-    arrival.  All batches after the newest merged one are merged together:
-    first start, last end and number of events of a case don't depend on how
-    its lines are divided, so a backlog of many days costs one pass, and no
-    earlier line is read again.  A batch must be complete when it is merged.
-    Lines without a batch number count as part of the first merge.
+    arrival.  A batch has ended once a line of a later one is there; all ended
+    batches that aren't merged yet are merged together: first start, last end
+    and number of events of a case don't depend on how its lines are divided, so
+    a backlog of many days costs one pass, and no merged line is read again.
+    The newest batch, to which lines may still come, and lines without a batch
+    number are never merged, but added to what each call returns.
 
     The table keeps cases whose duration isn't positive, since later lines
     may lengthen them; they are left out of what is returned.  A merge that
     fails leaves the last committed version in place, and one repeated
     without new batches changes nothing.
     """
-    state_dir = f"{base}/summary"
+    state_dir = f"{base}/ended"
     merged = latest_state(spark, state_dir)
     lines = raw.withColumn("_batch", batch_col)
     if merged is not None:
-        lines = lines.where(F.col("_batch") > merged_batches(spark, state_dir)[-1])
-    newest = lines.agg(F.max("_batch")).first()[0]
-    if merged is None or newest is not None:
-        spans = case_spans(cleaning.clean_events(lines.select(*RAW_COLUMNS)))
-        if merged is not None:
-            spans = merged.unionByName(spans).groupBy("case_id").agg(
-                F.min("encounter_start").alias("encounter_start"),
-                F.max("encounter_end").alias("encounter_end"),
-                F.sum("event_count").alias("event_count"),
-            )
-        merged = commit_state(spark, spans, state_dir, newest or 0)
-    return with_durations(merged)
+        lines = lines.where(F.col("_batch").isNull() | (F.col("_batch") > merged_batches(spark, state_dir)[-1]))
+    newest = [r["_batch"] for r in lines.select("_batch").dropna().distinct().orderBy(F.desc("_batch")).limit(2).collect()]
+    open_ = F.col("_batch").isNull() | (F.col("_batch") == newest[0]) if newest else F.lit(True)
+    if len(newest) == 2:
+        merged = commit_state(spark, _with_lines(merged, lines.where(~open_)), state_dir, newest[1])
+    return with_durations(_with_lines(merged, lines.where(open_)))
+
+
+def _with_lines(merged: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """Case spans of the merged table and more raw lines."""
+    spans = case_spans(cleaning.clean_events(lines.select(*RAW_COLUMNS)))
+    if merged is None:
+        return spans
+    return merged.unionByName(spans).groupBy("case_id").agg(
+        F.min("encounter_start").alias("encounter_start"),
+        F.max("encounter_end").alias("encounter_end"),
+        F.sum("event_count").alias("event_count"),
+    )
 
 
 def upsert_case_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,6 +130,17 @@ def test_upsert_merges_later_days_into_the_summary(spark, scratch):
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_upsert_merges_lines_that_land_later_on_the_same_day_or_undated(spark, scratch):
+    rows = _raw_rows()
+    raw = spark.createDataFrame(rows, RAW_LINE_SCHEMA)
+    day = F.when(F.col("line_no") % 7 != 3, F.floor(F.col("line_no") / 10)).cast("long")  # some lines have none
+    for landed in (5, 14, 17, 26, 10**6):  # most calls come in the middle of a day
+        seen = raw.where(F.col("line_no") < landed)
+        table = late_lines.upsert_case_summary_batches(spark, seen, f"{scratch}/parts", day)
+        want = features.case_summary(cleaning.clean_events(seen))
+        assert sorted(map(tuple, table.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_streams_read_a_table_of_many_files(spark, sf001, scratch):
     """A table is a folder of parts at any real size; the stream reads all of them."""
     from caseflow.plans.ingest import clean_log
