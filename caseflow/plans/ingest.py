@@ -1,6 +1,7 @@
 """Ingestion jobs: raw procedure lines to a clean, typed event log.
 
-Functions take ``(spark, data_dir)``; ``data_dir`` holds ``procedure_log``.
+Functions take ``(spark, data_dir)``; ``data_dir`` holds ``procedure_log``
+and, for raw exports, ``export_files``.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from caseflow.functions.labels import activity_category, discovery_label
 from caseflow.operators import cleaning
 from caseflow.workspace import job_dir, use_utc
-from caseflow.sources.csv_logs import read_event_log, read_raw_export, write_event_log
-from caseflow.sources.tables import raw_lines, read_procedure_log
+from caseflow.sources.csv_logs import incomplete_exports, parse_exports, read_event_log, read_raw_export, write_event_log
+from caseflow.sources.tables import raw_lines, read_procedure_log, read_table
 
 COHORT_SIZE = 50
 
@@ -88,14 +89,32 @@ def ingest_clean_log(
     return log.select("case_id", "activity", "start_ts", "end_ts", "event_ts")
 
 
-def ingest_raw_export(spark: SparkSession, export_path: str, out_path: str, n: int = COHORT_SIZE) -> DataFrame:
-    """The ingestion job over a raw ``;``-separated CSV export instead of the landed table."""
-    log = cleaning.first_cases(cleaning.clean_events(read_raw_export(spark, export_path)), n)
+def ingest_raw_export(spark: SparkSession, export_path: str, out_path: str, n: int | None = None) -> DataFrame:
+    """The ingestion job over a raw ``;``-separated CSV export: every case, or the first ``n``."""
+    log = cleaning.clean_events(read_raw_export(spark, export_path))
+    if n is not None:
+        log = cleaning.first_cases(log, n)
     log = log.withColumn("event_ts", F.col("start_ts"))
     write_event_log(log, out_path)
     return log.select("case_id", "activity", "start_ts", "end_ts", "event_ts")
 
 
+def ingest_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the raw exports in table ``export_files`` into the clean event log of every encounter.
+
+    Writes the processed log to ``log`` and the files that lack a needed column
+    to ``incomplete_files`` under ``out_dir``, replacing earlier output.
+    Returns the rows of the log, each with its ``file_id``.
+    """
+    use_utc(spark)
+    out_dir = out_dir or job_dir(spark, data_dir, "csv_exports")
+    files = read_table(spark, data_dir, "export_files")
+    log = cleaning.clean_events(parse_exports(files))
+    write_event_log(log.withColumn("event_ts", F.col("start_ts")), f"{out_dir}/log")
+    incomplete_exports(files).write.mode("overwrite").json(f"{out_dir}/incomplete_files")
+    return log.select("line_no.file_id", "case_id", "activity", "start_ts", "end_ts")
+
+
 def event_log_roundtrip(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the processed log and read it back with strict timestamp parsing."""
     out_path = out_path or job_dir(spark, data_dir, "processed_log_roundtrip")

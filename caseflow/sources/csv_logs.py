@@ -9,6 +9,13 @@ null and the row is dropped) or strictly (bad text fails the job).
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +69,64 @@ def read_raw_export(spark: SparkSession, path: str, sep: str = ";", all_columns:
     )
 
 
+def _records(content: str | None) -> Iterator[list[str]]:
+    """Records of a ``;``-separated text, the names first; blank lines and a byte-order mark don't count."""
+    csv.field_size_limit(sys.maxsize)
+    text = io.StringIO((content or "").removeprefix("\ufeff"), newline="")
+    return filter(None, csv.reader(text, delimiter=";"))
+
+
+def _names(records: Iterator[list[str]]) -> list[str]:
+    return [name.strip() for name in next(records, [])]
+
+
+def _parse_exports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("file_id", pa.int64()), ("record", pa.int64()), *[(c, pa.string()) for c in RAW_EXPORT_NAMES.values()],
+                        ("fields", pa.map_(pa.string(), pa.string()))])
+    for batch in batches:
+        for file_id, content in zip(batch.column("file_id").to_pylist(), batch.column("content")):
+            records = _records(content.as_py())
+            names = _names(records)
+            if not set(RAW_EXPORT_NAMES) <= set(names):
+                continue
+            at = [names.index(name) for name in RAW_EXPORT_NAMES]
+            first = {name: i for i, name in reversed(list(enumerate(names)))}  # of a name that stands twice
+            numbered = enumerate(records, 1)
+            while part := list(islice(numbered, 10_000)):
+                rows = []
+                for number, record in part:
+                    values = [value or None for value in record] + [None] * (len(names) - len(record))
+                    rows.append((file_id, number, *[values[i] for i in at], [(name, values[i]) for name, i in first.items()]))
+                yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
+
+
+def parse_exports(files: DataFrame) -> DataFrame:
+    """Every record of raw exports held as text in ``files (file_id, content)``.
+
+    Gives ``line_no`` (file and record, orderable), the raw columns of the event
+    log by name, and ``fields`` with all columns of the file.  Empty and missing
+    fields are null, other values stay as written.  A file without content or
+    without one of the needed columns has no records; see :func:`incomplete_exports`.
+    """
+    columns = ", ".join(f"{c} string" for c in RAW_EXPORT_NAMES.values())
+    parsed = files.select(F.col("file_id").cast("long"), "content").mapInArrow(
+        _parse_exports, f"file_id long, record long, {columns}, fields map<string, string>"
+    )
+    return parsed.select(F.struct("file_id", "record").alias("line_no"), *RAW_EXPORT_NAMES.values(), "fields")
+
+
+def incomplete_exports(files: DataFrame) -> DataFrame:
+    """``file_id, missing`` of each export that lacks needed columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            missing = [[c for c in RAW_EXPORT_NAMES if c not in names] for names in (_names(_records(t.as_py())) for t in batch.column("content"))]
+            found = pa.record_batch({"file_id": batch.column("file_id"), "missing": pa.array(missing, pa.list_(pa.string()))})
+            yield found.filter(pa.array([bool(m) for m in missing], pa.bool_()))
+
+    return files.select(F.col("file_id").cast("long"), "content").mapInArrow(run, "file_id long, missing array<string>")
+
+
 def _ts_text(c: str):
     return F.date_format(F.col(c), CSV_TIMESTAMP_FORMAT)
 

@@ -168,3 +168,26 @@ def test_dashboard_snapshot_is_replaced_as_a_whole(spark, sf001, scratch):
     totals = {(r[0], r[1]): r[2] for r in current_snapshot(spark, base, "event_totals").collect()}
     by_hour = current_snapshot(spark, base, "by_hour").where("week_filter = 'all' AND shift_filter = 'all'")
     assert by_hour.agg(F.sum("n_events")).first()[0] == totals[("all", "all")]
+
+
+def test_exports_held_as_text_keep_every_encounter(spark, scratch):
+    """The files are made up: other column orders and line ends, quotes, short records, missing columns."""
+    from caseflow.plans.ingest import ingest_csv_export
+    from caseflow.sources.csv_logs import parse_exports
+
+    day = "2024-01-02T10:00:00Z"
+    many = "".join(f"{day};{day};c{i};x\n" for i in range(80))
+    files = [
+        (1, f"START;STOP;ENCOUNTER;DESCRIPTION\n{many}"),
+        (2, f'\ufeffDESCRIPTION; ENCOUNTER ;WARD;START;STOP\r\n"a;""b""\\\r\nc";e1;w;{day};{day}\r\n\r\n"";e2;;{day};{day}\r\n;e3;w;{day}'),
+        (3, f"START;ENCOUNTER;DESCRIPTION\n{day};e4;x"), (4, None), (5, "START;STOP;ENCOUNTER;DESCRIPTION"),
+        (6, f"ENCOUNTER;START;STOP;DESCRIPTION\ne5;{day};{day}\n;{day};{day};x\ne6;N/A;{day};x\n"),
+    ]
+    table = spark.createDataFrame(files, "file_id long, content string")
+    table.write.parquet(f"{scratch}/export_files.parquet")
+    rows = sorted((r.file_id, r.case_id, r.activity) for r in ingest_csv_export(spark, scratch, f"{scratch}/out").collect())
+    assert [r for r in rows if r[0] == 1] == sorted((1, f"c{i}", "x") for i in range(80))
+    assert rows[80:] == [(2, "e1", 'a;"b"\\\r\nc'), (2, "e2", "UNKNOWN_ACTIVITY"), (6, "e5", "UNKNOWN_ACTIVITY")]
+    assert read_event_log(spark, f"{scratch}/out/log").count() == len(rows)
+    assert {r.file_id for r in spark.read.json(f"{scratch}/out/incomplete_files").collect()} == {3, 4}
+    assert parse_exports(table.where("file_id = 2")).first().fields["WARD"] == "w"
