@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from caseflow.sources.tables import is_missing
 
 CASE_BUCKETS = 64
+BUCKET_PARTS = 8
 
 
 def merged_batches(spark: SparkSession, state_dir: str) -> list[int]:
@@ -68,8 +69,9 @@ def commit_state(spark: SparkSession, state: DataFrame, state_dir: str, batch_id
 def append_events(batch_events: DataFrame, events_dir: str, batch_id: int) -> None:
     """Write a batch's clean events into its own partition (replacing it on a re-run)."""
     bucketed = batch_events.withColumn("case_bucket", F.pmod(F.xxhash64("case_id"), F.lit(CASE_BUCKETS)).cast("int"))
-    # Cluster by bucket first so each bucket folder gets one file per batch, not one per task.
-    (bucketed.repartition("case_bucket")
+    # Cluster by bucket first so each bucket folder gets a few files per batch, not one per task; several,
+    # so that a case with a large part of the batch isn't written by one task.
+    (bucketed.repartition("case_bucket", F.pmod(F.xxhash64("line_no"), F.lit(BUCKET_PARTS)))
         .write.mode("overwrite").partitionBy("case_bucket").parquet(f"{events_dir}/batch_id={batch_id}"))
 
 

@@ -141,6 +141,21 @@ def test_upsert_merges_lines_that_land_later_on_the_same_day_or_undated(spark, s
         assert sorted(map(tuple, table.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_a_long_case_is_written_by_several_tasks(spark, scratch):
+    from caseflow.streaming.incremental import append_events
+
+    events = spark.range(4000).select(F.col("id").alias("line_no"), F.lit("long stay").alias("case_id"))
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # small parts of a batch are written by one task
+    spark.conf.set(joined, "false")
+    try:
+        append_events(events, f"{scratch}/events", 0)
+    finally:
+        spark.conf.unset(joined)
+    written = spark.read.parquet(f"{scratch}/events")
+    assert written.count() == 4000 and written.select("case_bucket").distinct().count() == 1
+    assert written.select("_metadata.file_path").distinct().count() > 1
+
+
 def test_streams_read_a_table_of_many_files(spark, sf001, scratch):
     """A table is a folder of parts at any real size; the stream reads all of them."""
     from caseflow.plans.ingest import clean_log
