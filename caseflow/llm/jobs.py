@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import language_id, toxicity
+from caseflow.llm import language_id, personal_data, toxicity
 from caseflow.llm.decontamination import find_leaks
 from caseflow.llm.language_model import score_held_out
 from caseflow.llm.main_text import extract_main_text
@@ -92,3 +92,14 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too."""
     return repeated_passages(spark, _table(spark, data_dir, "documents"))
+
+
+def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts and a digest of what patterns find, and all spans."""
+    found = personal_data.personal_data(_table(spark, data_dir, "documents"), personal_data.train())
+    fixed = F.filter("spans", lambda s: s.by_pattern)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("fixed", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.withColumn("fixed", fixed).select(
+        "doc_id", *map(count, personal_data.PATTERN_KINDS), F.sha2(listed("fixed"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
