@@ -9,6 +9,8 @@ cannot be placed on a time line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,19 +29,20 @@ def parse_times(raw: DataFrame) -> DataFrame:
     )
 
 
-def _typed(raw: DataFrame) -> DataFrame:
+def _typed(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return raw.select(
         "line_no",
         F.col("encounter").alias("case_id"),
         F.coalesce(F.col("description"), F.lit(UNKNOWN_ACTIVITY)).alias("activity"),
         parse_timestamp("start").alias("start_ts"),
         parse_timestamp("stop").alias("end_ts"),
+        *also,
     )
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
-    """Typed events ``(line_no, case_id, activity, start_ts, end_ts)`` of the placeable lines."""
-    return _typed(raw).where(
+def clean_events(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Typed events ``(line_no, case_id, activity, start_ts, end_ts)`` of the placeable lines, and the columns ``also``."""
+    return _typed(raw, also).where(
         F.col("case_id").isNotNull() & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
     )
 

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.functions.calendar import day_name, utc_date
 from caseflow.functions.labels import trim_label
 from caseflow.functions.numeric import minutes_between
 from caseflow.operators.quantiles import exact_quantiles, ranked_values
+from caseflow.operators.sequencing import DEFAULT_HOT_CASE_ROWS, sequence_cases
 
 DEFAULT_TOP_K = 50
 
@@ -226,3 +228,18 @@ def duration_outliers(
         .where(F.col(value) > F.col("upper_fence"))
         .select(*keep_cols, value, "upper_fence")
     )
+
+
+def event_features(events: DataFrame, hot_case_rows: int = DEFAULT_HOT_CASE_ROWS, size_hint: DataFrame | None = None) -> DataFrame:
+    """One row per event: its trimmed label, place in the case, minutes since the start before it, and weekday.
+
+    Only what came before an event counts, so its features stay as they are
+    when the case goes on.
+    """
+    ordered = sequence_cases(
+        feature_labels(events), lead_cols=(), lag_cols=("start_ts",), hot_case_rows=hot_case_rows, size_hint=size_hint
+    )
+    return ordered.select(
+        "line_no", "case_id", "activity", "start_ts", "seq",
+        minutes_between("prev_start_ts", "start_ts").alias("minutes_since_previous"), day_name(utc_date("start_ts")).alias("day_name"),
+    )

@@ -22,14 +22,14 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_log(spark, data_dir)
 
 
-def _case_size_hint(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_size_hint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines per encounter: an upper bound of clean events per case, from one column."""
     return spark.read.parquet(table_path(data_dir, "procedure_log")).select(F.col("encounter").alias("case_id"))
 
 
 def sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean events with categories, ordered per case, with successor columns."""
-    return disc.discovery_log(_events(spark, data_dir), tie_col=TIE, size_hint=_case_size_hint(spark, data_dir))
+    return disc.discovery_log(_events(spark, data_dir), tie_col=TIE, size_hint=case_size_hint(spark, data_dir))
 
 
 def discovery_log(spark: SparkSession, data_dir: str) -> DataFrame:

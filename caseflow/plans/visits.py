@@ -15,6 +15,8 @@ from caseflow.operators import discovery as disc
 from caseflow.operators import kpis
 from caseflow.operators import waiting as wait
 from caseflow.operators.features import duration_outliers
+from caseflow.operators.stays import eventual_followers as followers_at_any_distance
+from caseflow.operators.stays import observed_stays, staying_curve
 from caseflow.workspace import use_utc
 from caseflow.sources.tables import care_events_as_log, read_care_events, table_path
 
@@ -157,3 +159,17 @@ def hourly_visit_census(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("present_at_start") + F.col("partial") / hour_us).alias("mean_present"),
         )
     )
+
+
+#: Steps that end a visit; without one it was only followed up to its last step.
+FINAL_STEPS = ("discharge", "admission to ward", "transfer to other hospital", "left without being seen")
+
+
+def stay_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a visit lasts longer than a given number of minutes, open visits included."""
+    return staying_curve(observed_stays(disc.with_categories(_placed_steps(spark, data_dir)), FINAL_STEPS))
+
+
+def eventual_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how soon one step of a visit is followed by another at any distance."""
+    return followers_at_any_distance(sequenced(spark, data_dir))

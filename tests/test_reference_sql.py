@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from caseflow.plans import discovery, features, ingest, kpis, visits
+from caseflow.plans import discovery, exchange, features, ingest, kpis, pathways, visits
 from caseflow.streaming import jobs as streams
 from caseflow.streaming import late_lines
 from caseflow.plans.sql import reference_sql
@@ -54,6 +54,10 @@ JOBS = {
     "visit_edge_wait_by_day_type": visits.visit_edge_wait_by_day_type,
     "resource_workload": visits.resource_workload,
     "hourly_visit_census": visits.hourly_visit_census,
+    "stay_survival": visits.stay_survival,
+    "eventual_followers": visits.eventual_followers,
+    "build_event_features": pathways.build_event_features,
+    "export_xes": exchange.export_xes,
     "kpi_service_times": kpis.kpi_service_times,
     "kpi_weeks": kpis.kpi_weeks,
     "kpi_event_total": kpis.kpi_event_total,
