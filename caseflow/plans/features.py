@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import features as feat
 from caseflow.plans.ingest import clean_log, ingest_clean_log
+from caseflow.versions import current_version, new_version, publish
 from caseflow.workspace import job_dir, use_utc
 from caseflow.sources.csv_logs import read_event_log
 from caseflow.sources.feature_tables import read_feature_table, write_feature_table
@@ -43,7 +44,7 @@ def activity_count_matrix(spark: SparkSession, data_dir: str, k: int = TOP_K) ->
 
 def cohort_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed cohort log as the feature stage reads it: written, then read leniently."""
-    path = job_dir(spark, data_dir, "processed_log_for_features")
+    path = new_version(job_dir(spark, data_dir, "processed_log_for_features"))
     ingest_clean_log(spark, data_dir, path)
     return read_event_log(spark, path, strict=False)
 
@@ -53,19 +54,29 @@ def build_case_features(
 ) -> DataFrame:
     """The feature job: cohort summary plus zero-filled top-``k`` counts, written as Parquet.
 
-    Returns the features with counts as a ``map<label, count>``.
+    Without ``out_path`` the table is published as the newest of the job's, see
+    :func:`feature_table_path`.  Returns the features with counts as a ``map<label, count>``.
     """
     use_utc(spark)
     events = cohort_events(spark, data_dir)
     vocab = feat.vocabulary(events, k)
     features = feat.case_features(events, vocab)
-    write_feature_table(features, vocab, out_path or job_dir(spark, data_dir, "features"))
+    if out_path:
+        write_feature_table(features, vocab, out_path)
+    else:
+        base = job_dir(spark, data_dir, "features")
+        publish(spark, base, write_feature_table(features, vocab, new_version(base)))
     return features
 
 
+def feature_table_path(spark: SparkSession, data_dir: str) -> str | None:
+    """Where the newest feature table of the job lies; None before its first run."""
+    return current_version(spark, job_dir(spark, data_dir, "features"))
+
+
 def feature_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table and read it back, counts gathered by label."""
-    path = job_dir(spark, data_dir, "features_roundtrip")
+    path = new_version(job_dir(spark, data_dir, "features_roundtrip"))
     build_case_features(spark, data_dir, path)
     return read_feature_table(spark, path)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import kpis
+from caseflow.versions import current_version, new_version, publish
 from caseflow.workspace import job_dir, use_utc
 from caseflow.sources.tables import raw_lines, read_procedure_log
 
@@ -53,13 +54,11 @@ def kpi_dashboard_snapshot(spark: SparkSession, data_dir: str, out_dir: str | No
     The readable lines are materialised once (a Parquet stage table in the
     snapshot folder, which also cuts lineage), and the five figure tables are
     computed from it.  The new snapshot is written to a fresh version folder
-    and then published by writing a pointer file, so readers never see a mix
-    of two snapshots.  Returns the event totals of the new snapshot.
+    and then published by a numbered pointer, so readers find the former one until
+    it is complete.  Returns the event totals of the new snapshot.
     """
-    import uuid
-
     base = out_dir or job_dir(spark, data_dir, "kpi_snapshot")
-    version = f"{base}/v-{uuid.uuid4().hex}"
+    version = new_version(base)
     kpi_service_times(spark, data_dir).write.mode("overwrite").parquet(f"{version}/service_times")
     kpi = spark.read.parquet(f"{version}/service_times")
     figures = {
@@ -71,11 +70,10 @@ def kpi_dashboard_snapshot(spark: SparkSession, data_dir: str, out_dir: str | No
     }
     for name, df in figures.items():
         df.write.mode("overwrite").parquet(f"{version}/{name}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{base}/CURRENT")
+    publish(spark, base, version)
     return spark.read.parquet(f"{version}/event_totals")
 
 
 def current_snapshot(spark: SparkSession, base: str, table: str) -> DataFrame:
     """Read one figure table of the published snapshot under ``base``."""
-    version = spark.read.json(f"{base}/CURRENT").first()["version"]
-    return spark.read.parquet(f"{version}/{table}")
+    return spark.read.parquet(f"{current_version(spark, base)}/{table}")

@@ -13,6 +13,7 @@ import csv
 import io
 import sys
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -44,20 +45,31 @@ RAW_EXPORT_NAMES = {"ENCOUNTER": "encounter", "START": "start", "STOP": "stop",
 def read_raw_export(spark: SparkSession, path: str, sep: str = ";", all_columns: bool = False) -> DataFrame:
     """Read a raw procedure export (CSV with header), picking columns by name.
 
-    Header names are stripped of surrounding white space, every value stays
+    Each file is read by its own header, so files may differ in their columns and
+    in the order of them.  Names are stripped of surrounding white space, every value stays
     text, and quoted values may hold line breaks, so a file is read by one task:
     export large logs as many files.  Other columns are ignored, or follow
     under their own names with ``all_columns``.  ``line_no`` records file order as an
     orderable struct (file, block, row) since CSV has no row index.
     """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), "value")
+    headers: dict[str, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).collect():
+        headers.setdefault(row["header"], []).append(row["file"])
+    parts = [_read_alike(spark, files, sep, all_columns) for _, files in sorted(headers.items())] or [_read_alike(spark, path, sep, all_columns)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _read_alike(spark: SparkSession, files: list[str] | str, sep: str, all_columns: bool) -> DataFrame:
+    """Exports that have the same header."""
     raw = (
         spark.read.option("header", True).option("sep", sep).option("escape", '"')
-        .option("inferSchema", False).option("multiLine", True).csv(path)
+        .option("inferSchema", False).option("multiLine", True).csv(files)
     )
-    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    raw = raw.toDF(*[c.removeprefix("\ufeff").strip() for c in raw.columns])
     missing = [c for c in RAW_EXPORT_NAMES if c not in raw.columns]
     if missing:
-        raise ValueError(f"raw export {path} lacks columns {missing}")
+        raise ValueError(f"raw export {files} lacks columns {missing}")
     return raw.select(
         F.struct(
             F.col("_metadata.file_path").alias("file"),

@@ -52,6 +52,22 @@ def test_an_export_with_quoted_line_breaks_is_ingested(spark, scratch):
     assert read_raw_export(spark, f"{scratch}/export.csv", all_columns=True).first()["WARD"] == "w1"
 
 
+def test_each_export_is_read_by_its_own_header(spark, scratch):
+    day = "2024-01-15T05:59:00Z"  # made-up rows
+    for name, text in {
+        "a": f"ENCOUNTER;START;STOP;DESCRIPTION\nc1;{day};{day};x\n", "b": f"\ufeffSTART;DESCRIPTION;STOP; ENCOUNTER ;WARD\n{day};y;{day};c2;w\n",
+        "c": f"ENCOUNTER;START;STOP;DESCRIPTION\nc3;{day};{day};z\n",
+    }.items():
+        with open(f"{scratch}/{name}.csv", "w") as out:
+            out.write(text)
+    rows = read_raw_export(spark, scratch, all_columns=True).orderBy("line_no").collect()
+    assert [(r.encounter, r.start, r.description, r.WARD) for r in rows] == [("c1", day, "x", None), ("c2", day, "y", "w"), ("c3", day, "z", None)]
+    with open(f"{scratch}/d.csv", "w") as out:
+        out.write("ENCOUNTER;START\nc4;now\n")
+    with pytest.raises(ValueError, match="lacks columns"):
+        read_raw_export(spark, scratch)
+
+
 def test_cohort_is_in_file_order(raw):
     clean = cleaning.clean_events(raw)
     cohort = cleaning.first_cases(clean, 2)
@@ -155,12 +171,13 @@ def test_quarantine_job_writes_both_tables(spark, sf001, scratch):
 
 def test_dashboard_snapshot_is_replaced_as_a_whole(spark, sf001, scratch):
     from caseflow.plans.kpis import SNAPSHOT_TABLES, current_snapshot, kpi_dashboard_snapshot
+    from caseflow.versions import current_version
 
     base = f"{scratch}/snapshot"
     first = kpi_dashboard_snapshot(spark, sf001, base)
-    v1 = spark.read.json(f"{base}/CURRENT").first()["version"]
+    v1 = current_version(spark, base)
     second = kpi_dashboard_snapshot(spark, sf001, base)
-    v2 = spark.read.json(f"{base}/CURRENT").first()["version"]
+    v2 = current_version(spark, base)
     assert v1 != v2
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     for table in SNAPSHOT_TABLES:
