@@ -11,29 +11,50 @@ order, so the model may be larger than any worker's memory.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.mapped import BLOCKS, by_shard, keep, look_up, shard_count
+from caseflow.llm.mapped import BLOCKS, keep, look_up, shard_count
 from caseflow.llm.shared import Scratch, runs
 from caseflow.llm.words import Words, cut_words, mix
 
 _BEGIN, _END = np.uint64(0x5DEECE66D1234567), np.uint64(0xB5026F5AA96619E9)
-#: Words are told apart by the leading 48 bits of their hash, which travel as 4 and 2 bytes.
-_BITS = np.uint64(2**64 - 2**16)
-_PAIR = np.dtype([("before", "<u4"), ("before_low", "<u2"), ("word", "<u4"), ("word_low", "<u2"), ("n", "<u2")])
-_MOST = 2**16 - 1  # of a row's count; more takes several rows
+#: In the file of a shard; what doesn't fit in 32 bits stands in the model's description.
 _COUNT = np.dtype([("hash", "<u8"), ("n", "<u4")])
+_MOST = 2**32 - 1
 #: count as a word; count as one before another, of these once, twice, more often; number of words it follows
 _STATS = ("n", "total", "once", "twice", "more", "follows")
 _WORD = np.dtype([("hash", "<u8"), *((name, "<i8") for name in _STATS)])
 #: What one shard of pairs knows of a word, as the first of a pair and as the second.
 _PARTS = {"first": ("total", "once", "twice", "more"), "second": ("n", "follows")}
-_PART = {kind: np.dtype([("hash", "<u8"), *((name, "<u4") for name in names)]) for kind, names in _PARTS.items()}
+
+
+def _blocks(kind: str, by: np.ndarray, shards: int, *columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of 64-bit columns, one block for each shard by the leading bits of ``by``.
+
+    A block holds one column after the other, ordered by the first, so equal
+    words and the high bytes of small counts take next to no room once Spark
+    compresses them.
+    """
+    shard = by >> np.uint64(65 - shards.bit_length()) if shards > 1 else np.zeros(len(by), np.uint64)
+    order = np.argsort((shard << np.uint64(48)) | (columns[0] >> np.uint64(16)))
+    shard = shard[order]
+    starts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]]) if len(shard) else np.zeros(0, np.int64)
+    columns = [c[order] for c in columns]
+    blocks = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(starts, [*starts[1:], len(shard)])]
+    return pa.record_batch({
+        "shard": pa.array(shard[starts].astype(np.int32)), "kind": pa.array([kind] * len(starts), pa.string()), "block": pa.array(blocks, pa.binary()),
+    })
+
+
+def _columns(blocks: Iterable[pa.BinaryScalar], n: int) -> np.ndarray:
+    """The ``n`` columns of all blocks, one below the other."""
+    parts = [np.frombuffer(b.as_py(), np.uint64).reshape(n, -1) for b in blocks]
+    return np.concatenate(parts, axis=1) if parts else np.zeros((n, 0), np.uint64)
 
 
 def _sequence(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,7 +66,7 @@ def _sequence(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tokens[is_end], tokens[~is_end] = _END, words.hash
     before = np.empty_like(tokens)
     before[1:], before[begins] = tokens[:-1], _BEGIN
-    return tokens & _BITS, before & _BITS, begins
+    return tokens, before, begins
 
 
 def _pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -59,95 +80,76 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return (order[starts], keys[starts], *(np.add.reduceat(v[order], starts) if len(keys) else v for v in values))
 
 
-def _packed(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> np.ndarray:
-    if len(n) and n.max() > _MOST:
-        times = -(-n // _MOST)
-        before, word = np.repeat(before, times), np.repeat(word, times)
-        rest = n - (times - 1) * _MOST
-        n = np.full(len(before), _MOST, np.int64)
-        n[np.cumsum(times) - 1] = rest
-    rows = np.empty(len(n), _PAIR)
-    for name, values in (("before", before), ("word", word)):
-        rows[name], rows[f"{name}_low"] = values >> np.uint64(32), (values >> np.uint64(16)) & np.uint64(0xFFFF)
-    rows["n"] = n
-    return rows
-
-
-def _unpacked(rows: np.ndarray) -> tuple[np.ndarray, ...]:
+def _distinct(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct pairs: hash, first word, second word and count."""
-    before, word = (
-        (rows[name].astype(np.uint64) << np.uint64(32)) | (rows[f"{name}_low"].astype(np.uint64) << np.uint64(16)) for name in ("before", "word")
-    )
-    first, pair, n = _summed(_pair_hash(before, word), rows["n"].astype(np.int64))
+    first, pair, n = _summed(_pair_hash(before, word), n)
     return pair, before[first], word[first], n
 
 
 def _count_pairs(shards: int):
+    def merged(held: list[np.ndarray]) -> pa.RecordBatch:
+        pair, *columns = _distinct(*np.concatenate(held, axis=1))
+        return _blocks("pairs", pair, shards, *columns)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            held, size = [], 0
             for words in cut_words(batch.column("text")):
                 tokens, before, _ = _sequence(words)
-                first, _, n = _summed(_pair_hash(before, tokens), np.ones(len(tokens), np.int64))
-                held.append(_packed(before[first], tokens[first], n))
-                size += len(first)
-                if size > 3_000_000:
-                    yield _merge(held, shards)
+                held.append(np.stack(_distinct(before, tokens, np.ones(len(tokens), np.uint64))[1:]))
+                size += held[-1].shape[1]
+                if size > 2_000_000:
+                    yield merged(held)
                     held, size = [], 0
-            if held:
-                yield _merge(held, shards)
+        if held:
+            yield merged(held)
 
     return run
 
 
-def _merge(held: list[np.ndarray], shards: int) -> pa.RecordBatch:
-    pair, before, word, n = _unpacked(np.concatenate(held))
-    few = n <= _MOST  # so that each row keeps its own hash
-    rows = [_packed(before[few], word[few], n[few]), *(_packed(before[i : i + 1], word[i : i + 1], n[i : i + 1]) for i in np.flatnonzero(~few))]
-    hashes = np.concatenate([pair[few], *(np.repeat(pair[i], len(r)) for i, r in zip(np.flatnonzero(~few), rows[1:]))])
-    return by_shard("pairs", np.concatenate(rows), hashes, shards)
-
-
 def _spectrum(n: np.ndarray) -> list[int]:
     """How many counts are 1, 2, 3 and 4."""
     return [int((n == k).sum()) for k in (1, 2, 3, 4)]
 
 
 def _store_pairs(folder: str, shards: int):
+    """Write each shard's pairs as a file; gives the file's description and what the shard knows of single words."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, "shard"):
             shard_of = table.column("shard").to_numpy()
             for shard in np.unique(shard_of):
-                blocks = table.filter(pa.array(shard_of == shard)).column("block")
-                pair, before, word, n = _unpacked(np.concatenate([np.frombuffer(b.as_py(), _PAIR) for b in blocks]))
+                pair, before, word, n = _distinct(*_columns(table.filter(pa.array(shard_of == shard)).column("block"), 3))
                 out = np.empty(len(pair), _COUNT)
-                out["hash"], out["n"] = pair, n
-                file = {"shard": int(shard), "file": keep(folder, "pairs", out), "rows": len(out), "spectrum": _spectrum(n)}
+                out["hash"], out["n"] = pair, np.minimum(n, np.uint64(_MOST))
+                large = n >= _MOST
+                file = {
+                    "kind": "pairs", "shard": int(shard), "file": keep(folder, "pairs", out), "rows": len(out), "spectrum": _spectrum(n),
+                    "large": [[int(a), int(b)] for a, b in zip(pair[large], n[large])],
+                }
                 yield pa.record_batch({"shard": pa.array([int(shard)], pa.int32()), "kind": ["file"], "block": pa.array([json.dumps(file).encode()])})
                 for kind, by, values in (
                     ("first", before, (n, n == 1, n == 2, n > 2)), ("second", word, (n, np.ones(len(n), bool)))
                 ):
-                    _, found, *sums = _summed(by, *(v.astype(np.int64) for v in values))
-                    rows = np.empty(len(found), _PART[kind])
-                    rows["hash"] = found
-                    for name, total in zip(_PARTS[kind], sums):
-                        rows[name] = total
-                    yield by_shard(kind, rows, found, shards)
+                    _, found, *sums = _summed(by, *(v.astype(np.uint64) for v in values))
+                    yield _blocks(kind, found, shards, found, *sums)
 
     return run
 
 
 def _store_words(folder: str):
+    """Write the sums over all shards of pairs for each shard of words; gives the descriptions of all files."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, "shard"):
             shard_of = table.column("shard").to_numpy()
             for shard in np.unique(shard_of):
                 part = table.filter(pa.array(shard_of == shard))
+                blocks = {kind: [b for k, b in zip(part.column("kind").to_pylist(), part.column("block")) if k == kind] for kind in ("file", *_PARTS)}
                 sums = {}
                 for kind, names in _PARTS.items():
-                    blocks = [np.frombuffer(b.as_py(), _PART[kind]) for k, b in zip(part.column("kind").to_pylist(), part.column("block")) if k == kind]
-                    rows = np.concatenate(blocks or [np.zeros(0, _PART[kind])])
-                    _, *sums[kind] = _summed(rows["hash"], *(rows[name].astype(np.int64) for name in names))
+                    found, *values = _columns(blocks[kind], 1 + len(names))
+                    _, *sums[kind] = _summed(found, *values)
                 words = np.union1d(sums["first"][0], sums["second"][0])
                 out = np.zeros(len(words), _WORD)
                 out["hash"] = words
@@ -156,11 +158,11 @@ def _store_words(folder: str):
                         out[name][np.searchsorted(words, found)] = total
                 known = out["n"] > 0
                 file = {
-                    "shard": int(shard), "file": keep(folder, "words", out), "rows": len(out), "spectrum": _spectrum(out["follows"]),
+                    "kind": "words", "shard": int(shard), "file": keep(folder, "words", out), "rows": len(out), "spectrum": _spectrum(out["follows"]),
                     "tokens": int(out["n"].sum()), "vocabulary": int(known.sum()), "pairs": int(out["follows"].sum()),
                     "follows": [int((out["follows"] == 1).sum()), int((out["follows"] == 2).sum()), int((out["follows"] > 2).sum())],
                 }
-                yield pa.record_batch({"file": [json.dumps(file)]})
+                yield pa.record_batch({"file": [*(b.as_py().decode() for b in blocks["file"]), json.dumps(file)]})
 
     return run
 
@@ -182,20 +184,18 @@ def train(spark: SparkSession, texts: DataFrame, shard_bytes: int = 8 << 20) ->
     scratch = Scratch(spark, "language-model")
     folder = scratch.path("files")
     shards = shard_count(texts, shard_bytes)
+    by_shard = lambda blocks: blocks.repartition(shards, "shard").sortWithinPartitions("shard")
     counted = texts.select("text").mapInArrow(_count_pairs(shards), BLOCKS)
-    stored = scratch.save(
-        counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_store_pairs(folder, shards), BLOCKS), "pairs"
-    )
-    pairs = [json.loads(bytes(r.block)) for r in stored.where("kind = 'file'").select("block").collect()]
-    words = stored.where("kind <> 'file'").repartition(shards, "shard").sortWithinPartitions("shard")
-    words = [json.loads(r.file) for r in scratch.save(words.mapInArrow(_store_words(folder), "file string"), "words").collect()]
-    scratch.drop(stored)
+    stored = by_shard(counted).mapInArrow(_store_pairs(folder, shards), BLOCKS)
+    files = [json.loads(r.file) for r in scratch.save(by_shard(stored).mapInArrow(_store_words(folder), "file string"), "files").collect()]
+    pairs, words = ([f for f in files if f["kind"] == kind] for kind in ("pairs", "words"))
     total = lambda name, files: np.sum([f[name] for f in files], axis=0) if files else np.zeros(4)
     return {
         "folder": folder, "shards": shards,
         "pairs": {f["shard"]: (f["file"], f["rows"]) for f in pairs}, "words": {f["shard"]: (f["file"], f["rows"]) for f in words},
         "discounts": _discounts(total("spectrum", pairs)), "lower_discounts": _discounts(total("spectrum", words)),
         "tokens": sum(f["tokens"] for f in words), "vocabulary": sum(f["vocabulary"] for f in words),
+        "large": sorted(row for f in pairs for row in f["large"]),
         "distinct_pairs": sum(f["pairs"] for f in words), "follows": [int(x) for x in total("follows", words)[:3]],
     }
 
@@ -215,7 +215,10 @@ def _log_probabilities(model: dict, before: np.ndarray, tokens: np.ndarray) -> t
     stats = _find(model, "words", distinct)
     word, context = stats[at[: len(tokens)]], stats[at[len(tokens) :]]
     pairs, at = np.unique(_pair_hash(before, tokens), return_inverse=True)
-    n = _find(model, "pairs", pairs)["n"][at].astype(float)
+    n = _find(model, "pairs", pairs)["n"].astype(float)
+    for pair, count in model["large"]:
+        n[pairs == pair] = count
+    n = n[at]
     uniform = 1 / (model["vocabulary"] + 1)
     if model["distinct_pairs"]:
         d = model["lower_discounts"]
