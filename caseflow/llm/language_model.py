@@ -69,8 +69,19 @@ def _sequence(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, begins
 
 
-def _pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9FB21C651E98DF25) + word)
+def _pair_hash(before: np.ndarray, word: np.ndarray, shards: int = 1) -> np.ndarray:
+    """A hash of each pair whose leading bits, which name its shard, keep the pairs of one first word together.
+
+    With n shards, the pairs of a word lie in about the square root of n of them:
+    few enough that little is said twice of the word, and enough for a word that
+    stands before all others.
+    """
+    pair = mix(before * np.uint64(0x9FB21C651E98DF25) + word)
+    if shards == 1:
+        return pair
+    shift = np.uint64(64 - shards.bit_length() // 2)
+    lead = mix(before * np.uint64(0xD6E8FEB86659FD93) + (word >> shift))
+    return (lead & np.uint64(0xFFFF << 48)) | (pair >> np.uint64(16))
 
 
 def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -80,15 +91,15 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return (order[starts], keys[starts], *(np.add.reduceat(v[order], starts) if len(keys) else v for v in values))
 
 
-def _distinct(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+def _distinct(shards: int, before: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct pairs: hash, first word, second word and count."""
-    first, pair, n = _summed(_pair_hash(before, word), n)
+    first, pair, n = _summed(_pair_hash(before, word, shards), n)
     return pair, before[first], word[first], n
 
 
 def _count_pairs(shards: int):
     def merged(held: list[np.ndarray]) -> pa.RecordBatch:
-        pair, *columns = _distinct(*np.concatenate(held, axis=1))
+        pair, *columns = _distinct(shards, *np.concatenate(held, axis=1))
         return _blocks("pairs", pair, shards, *columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +107,7 @@ def _count_pairs(shards: int):
         for batch in batches:
             for words in cut_words(batch.column("text")):
                 tokens, before, _ = _sequence(words)
-                held.append(np.stack(_distinct(before, tokens, np.ones(len(tokens), np.uint64))[1:]))
+                held.append(np.stack(_distinct(shards, before, tokens, np.ones(len(tokens), np.uint64))[1:]))
                 size += held[-1].shape[1]
                 if size > 2_000_000:
                     yield merged(held)
@@ -119,7 +130,7 @@ def _store_pairs(folder: str, shards: int):
         for table in runs(batches, "shard"):
             shard_of = table.column("shard").to_numpy()
             for shard in np.unique(shard_of):
-                pair, before, word, n = _distinct(*_columns(table.filter(pa.array(shard_of == shard)).column("block"), 3))
+                pair, before, word, n = _distinct(shards, *_columns(table.filter(pa.array(shard_of == shard)).column("block"), 3))
                 out = np.empty(len(pair), _COUNT)
                 out["hash"], out["n"] = pair, np.minimum(n, np.uint64(_MOST))
                 large = n >= _MOST
@@ -214,7 +225,7 @@ def _log_probabilities(model: dict, before: np.ndarray, tokens: np.ndarray) -> t
     distinct, at = np.unique(np.concatenate([tokens, before]), return_inverse=True)
     stats = _find(model, "words", distinct)
     word, context = stats[at[: len(tokens)]], stats[at[len(tokens) :]]
-    pairs, at = np.unique(_pair_hash(before, tokens), return_inverse=True)
+    pairs, at = np.unique(_pair_hash(before, tokens, model["shards"]), return_inverse=True)
     n = _find(model, "pairs", pairs)["n"].astype(float)
     for pair, count in model["large"]:
         n[pairs == pair] = count
