@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select|math)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
+    | <(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select|annotation|annotation-xml)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<more>(?:[^>"']|"[^"]*+"|'[^']*+'|["'])*?)>
     | <[!?][^>]*+>""",
     re.S | re.I | re.X,
 )
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark meta link q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark meta link q s samp small span strike strong sub sup time tt u var wbr "
+    "math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle mpadded mphantom menclose msub msup msubsup munder mover munderover mmultiscripts mtable mtr mtd semantics".split()
 )
 _VOID = frozenset("area base br col embed hr img input param source track".split())
 _CLOSES_P = frozenset(
@@ -36,58 +37,79 @@ _CLOSES_P = frozenset(
 )
 _OWN_KIND = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ()}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_LEFT_OUT = frozenset("head nav footer aside form button dialog object canvas audio video menu fieldset".split())
+_TEXT = _HEADINGS | {"p", "pre", "blockquote"}
+_LEFT_OUT = frozenset("head nav footer aside form button dialog object canvas audio video menu".split())
+_FIELDS = frozenset("form button input select textarea".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
-_NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Words in class names and ids of parts that aren't article text.
 _NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices popup modal overlay "
     "nav navbar navigation menu menus breadcrumb breadcrumbs sidebar aside footer masthead topbar toolbar pagination pager "
     "comment comments disqus respond replies share sharing social related recommended newsletter subscribe subscription signup login search widget skip".split()
 )
-#: Of these, parts that may be longer than the article.
+#: Of these, words that an article's own parts may be named with too.
+_AMBIGUOUS = frozenset("notice notices search related recommended social share sharing menu menus banner skip login signup widget aside footer navigation nav promotion".split())
+#: Words that such names are joined with.  With any other word, as in "related-work", a name may speak of something else.
+_JOINED = frozenset(
+    "page site global main top bottom left right inner outer box list item items bar block area section container wrapper wrap row col column panel unit slot "
+    "content text body title head header link links post posts article articles story stories media button buttons icon icons form field module js id the and".split()
+)
+#: Of the names, parts that may be longer than the article.
 _REPLIES = frozenset("comment comments disqus respond replies".split())
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "out", "score", "first", "last", "article", "never", "most")
+    __slots__ = ("tag", "parent", "out", "score", "first", "last", "article", "never", "most", "unsure", "fields")
 
-    def __init__(self, tag: str, parent: _Element | None, never: bool, most: float, first: int):
+    def __init__(self, tag: str, parent: _Element | None, never: bool, most: float, unsure: bool, first: int, fields: int):
         self.tag, self.parent, self.out, self.first, self.last = tag, parent, False, first, -1
         # never article text, or not by its name unless it has more than this share of the page's text
         self.never, self.most = never, most
+        # whether its name needs other evidence, such as the form fields inside
+        self.unsure, self.fields = unsure, -fields
         self.score = 25.0 if tag in ("article", "main") else 0.0
         # the outermost article or main part that holds the element
         self.article = parent and parent.article or (self if tag in ("article", "main") else None)
 
 
-def _left_out(tag: str, more: str, parent: _Element) -> tuple[bool, float]:
-    """Whether an element is never article text, and the share of the page's text up to which its name says so."""
+def _left_out(tag: str, more: str, parent: _Element) -> tuple[bool, float, bool]:
+    """Whether an element is never article text, the share of the page's text up to which its name says so, and if that needs other evidence."""
     if parent.never or tag in _LEFT_OUT or tag == "header" and not parent.article:
-        return True, 0.0
+        return True, 0.0, False
+    if tag == "fieldset":
+        return False, 0.5, True
     if not more or tag in ("html", "body", "article", "main"):
-        return False, 0.0
+        return False, 0.0, False
     if _HIDDEN.search(more):
-        return True, 0.0
-    most = 0.0
+        return True, 0.0, False
+    most, unsure = 0.0, True
     for found in _NAMED.finditer(more):
-        value = found.group(1) or found.group(2) or found.group(3) or ""
-        if value.lower() in _ROLES:
-            return True, 0.0
-        names = _NAMES.intersection(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()))
-        if names:
-            most = max(most, 0.5 if names.isdisjoint(_REPLIES) else 0.9)
-    return False, most
+        value = found.group(2) or found.group(3) or found.group(4) or ""
+        if found.group(1).lower() == "role":
+            if value.lower() in _ROLES:
+                return True, 0.0, False
+            continue
+        for name in value.split():
+            words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())) - {""}
+            names = words & _NAMES
+            if names:
+                sure = words <= _NAMES | _JOINED and not ((parent.article or tag in _TEXT) and names <= _AMBIGUOUS)
+                if sure or tag not in _TEXT:
+                    most, unsure = max(most, 0.5 if names.isdisjoint(_REPLIES) else 0.9), unsure and not sure
+    return False, most, unsure
 
 
-def _leave_out(elements: list[_Element], plain: list[int]) -> None:
-    """Set ``out``, where ``plain`` has the characters outside links up to each block.
+def _leave_out(elements: list[_Element], plain: list[int], size: list[int]) -> None:
+    """Set ``out``, where ``plain`` has the characters outside links up to each block, and ``size`` all of them.
 
     Names like "has-sidebar" also stand on wrappers of whole pages, so an element
     stays that has most of the text, or the article if none is found elsewhere.
     """
     for e in elements:
+        if e.unsure and not e.fields and 2 * (plain[e.last] - plain[e.first]) >= size[e.last] - size[e.first]:
+            e.most = 0.0  # neither a form nor mostly links
         e.out = e.never or e.most > 0 or bool(e.parent and e.parent.out)
     articles = [e for e in elements if e.tag in ("article", "main") and not e.never and plain[e.last] > plain[e.first]]
     if any(not e.out for e in articles):
@@ -108,12 +130,12 @@ def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by one space; empty if there is none."""
     if not html:
         return ""
-    root = now = _Element("body", None, False, 0.0, 0)
+    root = now = _Element("body", None, False, 0.0, False, 0, 0)
     elements = [root]
     blocks: list[tuple[str, _Element, int]] = []  # text, the element that directly holds it, and characters in links
     parts: list[str] = []
     open_tags: Counter[str] = Counter()
-    linked = in_link = at = 0
+    linked = in_link = at = fields = 0
 
     def end_block() -> None:
         nonlocal linked
@@ -130,9 +152,11 @@ def main_text(html: str | None) -> str:
         end_block()
         while now is not element:
             now.last = len(blocks)
+            now.fields += fields
             open_tags[now.tag] -= 1
             now = now.parent
         element.last = len(blocks)
+        element.fields += fields
         open_tags[element.tag] -= 1
         now = element.parent or root
 
@@ -157,6 +181,7 @@ def main_text(html: str | None) -> str:
         tag = tag.lower()
         if tag == "a":
             in_link = not markup["end"]
+        fields += tag in _FIELDS and not markup["end"]
         if tag in _INLINE or tag in ("html", "body"):
             continue
         if markup["end"]:
@@ -172,7 +197,7 @@ def main_text(html: str | None) -> str:
             elif tag in _OWN_KIND and (open_ := find(("dt", "dd") if tag in ("dt", "dd") else ("td", "th") if tag in ("td", "th") else (tag,), _OWN_KIND[tag])):
                 close(open_)
             end_block()
-            now = _Element(tag, now, *_left_out(tag, markup["more"].strip(), now), len(blocks))
+            now = _Element(tag, now, *_left_out(tag, markup["more"].strip(), now), len(blocks), fields)
             elements.append(now)
             open_tags[tag] += 1
     parts.append(html[at:end])
@@ -181,7 +206,7 @@ def main_text(html: str | None) -> str:
     close(root)
     if not blocks:
         return ""
-    _leave_out(elements, [0, *accumulate(len(text) - links for text, _, links in blocks)])
+    _leave_out(elements, [0, *accumulate(len(text) - links for text, _, links in blocks)], [0, *accumulate(len(text) for text, _, _ in blocks)])
     for text, holder, links in blocks:
         if not holder.out:
             points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))

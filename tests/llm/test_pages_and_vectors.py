@@ -38,6 +38,18 @@ def test_names_on_wrappers_dont_remove_the_article(name, tag):
     assert main_text(page) == LONG.strip()
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_parts_of_an_article_stay_whatever_their_names(tag):
+    kept = """<h2 id="search">The search</h2><section id="related-work"><p>Others did it first.</p></section><div class="social-history"><p>He smokes.</p></div>
+    <p class="notice-period">Two weeks.</p><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><fieldset><legend>Note</legend>Mind the gap.</fieldset>"""
+    gone = """<div class="related-posts"><a href=/1>One more</a> <a href=/2>And another</a></div><div class="ad">Buy, buy, buy</div><p class="ad">Now</p>
+    <div class="search-box"><input name=q>Find</div><div class="share"><a href=/s>Share this</a></div><ul class="menu"><li><a href=/m>Menu</a></ul>
+    <div class="comment-list"><div class="comment"><p>First, friends!</p></div></div>"""
+    text = f"The search Others did it first. He smokes. Two weeks. {LONG}So x=2 holds. Note Mind the gap."
+    page = kept.replace("<p>So", f"<p>{LONG}</p><p>So")
+    assert main_text(f"<body><{tag}>{page}{gone}</{tag}></body>") == text
+
+
 def test_longer_comments_arent_the_article():
     assert main_text(f"<body><div><p>{LONG}</p></div><div class='comments'><p>{LONG * 3}</p></div></body>") == LONG.strip()
 
