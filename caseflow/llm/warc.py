@@ -36,13 +36,13 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A response with its payload, or a revisit that has only the HTTP header."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     head = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{f'urn:page:{page_id}' if page_id is not None else uuid.uuid4().urn}>",
         f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(block)}",
     ]
@@ -73,12 +73,11 @@ def _write(folder: str, date: str):
     return run
 
 
-def _revisits(pages: DataFrame, least: int) -> DataFrame:
-    """``page_id, refers_to`` of pages whose payload another page with a larger id holds as well."""
-    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    sums = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size")).where(F.col("size") >= least)
-    last = sums.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return sums.join(last, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+def _revisits(sums: DataFrame, least: int) -> DataFrame:
+    """``page_id, digest, refers_to`` of pages whose payload another page with a larger id holds as well, each once."""
+    large = sums.where(F.col("size") >= least)
+    last = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1 and refers_to is not null")
+    return large.join(last, "digest").where("not page_id <=> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(spark: SparkSession, pages: DataFrame, folder: str, least: int = 1000, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
@@ -86,12 +85,19 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, least: in
 
     Of pages with equal payloads of ``least`` bytes or more, the one with the
     largest ``page_id`` is written in full and the others as revisits of it.
-    A null html is an empty payload.  A task that runs twice leaves a second
-    file, which no row names.
+    Every row is one record: rows that repeat an id are told apart by their
+    payload, and those that repeat the largest id and its payload are all written in full.
+    A page without id can revisit others, but none revisits it.  A null html is an empty payload.
+    Other columns are left out.  A task that runs twice leaves a second file, which no row names.
     """
-    pages = pages.select("page_id", "url", "html")
-    placed = pages.join(_revisits(pages, least), "page_id", "left")
-    return Scratch(spark, "warc").save(placed.mapInArrow(_write(folder, date), "archive string, records long"), "written")
+    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+    pages = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest"))
+    found = _revisits(pages.select("page_id", "digest", F.octet_length(payload).alias("size")), least).select(
+        F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "refers_to"
+    )
+    placed = pages.join(found, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest")), "left")
+    written = placed.select("page_id", "url", "html", "refers_to").mapInArrow(_write(folder, date), "archive string, records long")
+    return Scratch(spark, "warc").save(written, "written")
 
 
 class _Inflated:
@@ -182,7 +188,7 @@ def _split(member: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _page(urn: str | None) -> int | None:
-    return int(urn.strip("<>").rpartition(":")[2]) if urn else None
+    return int(urn.strip("<>").rpartition(":")[2]) if urn and urn.startswith("<urn:page:") else None
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -79,6 +79,20 @@ def test_archives_round_trip(spark, scratch):
     assert read_archives(normalise(spark, write_archives(spark, df.where("false"), f"{scratch}/none"), f"{scratch}/none2")).collect() == []
 
 
+def test_every_row_is_one_record(spark, scratch):
+    """Rows made up for the test: ids that repeat, with the same payload and with others, or are missing."""
+    a, b = "a" * 2000, "b" * 2000
+    rows = [(1, a), (1, a), (1, b), (2, a), (2, a), (2, "short"), (None, a), (None, a), (None, None), (3, b)]
+    df = spark.createDataFrame([(i, None, h, "x") for i, h in rows], "page_id long, url string, html string, digest string")
+    archives = normalise(spark, write_archives(spark, df, f"{scratch}/streams"), f"{scratch}/records")
+    got = sorted((str(r.page_id), r.payload_bytes, r.record_type, str(r.refers_to)) for r in read_archives(archives).collect())
+    full, again = ("response", "None"), ("revisit", "2")
+    assert got == sorted([
+        ("1", 2000, *again), ("1", 2000, *again), ("1", 2000, "revisit", "3"), ("2", 2000, *full), ("2", 2000, *full), ("2", 5, *full),
+        ("None", 2000, *again), ("None", 2000, *again), ("None", 0, *full), ("3", 2000, *full),
+    ])
+
+
 def test_normalised_members_open_alone_and_broken_archives_fail(scratch):
     import json
 
