@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.mapped import BLOCKS, keep, look_up, shard_count
+from caseflow.llm.mapped import BLOCKS, keep_table, look_up, shard_count
 from caseflow.llm.shared import Scratch, runs
 from caseflow.llm.words import Words, cut_words, mix
 
@@ -135,7 +135,7 @@ def _store_pairs(folder: str, shards: int):
                 out["hash"], out["n"] = pair, np.minimum(n, np.uint64(_MOST))
                 large = n >= _MOST
                 file = {
-                    "kind": "pairs", "shard": int(shard), "file": keep(folder, "pairs", out), "rows": len(out), "spectrum": _spectrum(n),
+                    "kind": "pairs", "shard": int(shard), "file": keep_table(folder, "pairs", out), "rows": len(out), "spectrum": _spectrum(n),
                     "large": [[int(a), int(b)] for a, b in zip(pair[large], n[large])],
                 }
                 yield pa.record_batch({"shard": pa.array([int(shard)], pa.int32()), "kind": ["file"], "block": pa.array([json.dumps(file).encode()])})
@@ -169,7 +169,7 @@ def _store_words(folder: str):
                         out[name][np.searchsorted(words, found)] = total
                 known = out["n"] > 0
                 file = {
-                    "kind": "words", "shard": int(shard), "file": keep(folder, "words", out), "rows": len(out), "spectrum": _spectrum(out["follows"]),
+                    "kind": "words", "shard": int(shard), "file": keep_table(folder, "words", out), "rows": len(out), "spectrum": _spectrum(out["follows"]),
                     "tokens": int(out["n"].sum()), "vocabulary": int(known.sum()), "pairs": int(out["follows"].sum()),
                     "follows": [int((out["follows"] == 1).sum()), int((out["follows"] == 2).sum()), int((out["follows"] > 2).sum())],
                 }

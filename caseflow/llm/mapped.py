@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -41,16 +42,38 @@ def by_shard(kind: str, rows: np.ndarray, by: np.ndarray, shards: int) -> pa.Rec
     })
 
 
-def keep(folder: str, name: str, rows: np.ndarray) -> str:
-    """Write an array under a new name, which is returned: a task that runs twice leaves two files."""
+def keep(folder: str, name: str, *columns: np.ndarray, mark: str | None = None) -> str:
+    """Write arrays one after the other under a new name, which is returned: a task that runs twice leaves two files."""
     files, path = open_store(folder)
     files.create_dir(path, recursive=True)
-    name = f"{name}-{uuid.uuid4().hex}"
+    name = f"{name}-{mark or uuid.uuid4().hex}"
     with files.open_output_stream(f"{path}/{name}", compression=None) as out:
-        out.write(np.ascontiguousarray(rows).tobytes())
+        for column in columns:
+            out.write(np.ascontiguousarray(column).tobytes())
     return name
 
 
+def _values(dtype: np.dtype) -> np.dtype:
+    return np.dtype([(name, dtype[name]) for name in dtype.names[1:]])
+
+
+def keep_table(folder: str, name: str, rows: np.ndarray) -> str:
+    """Write rows that are sorted by their first field, a 64-bit key.
+
+    The keys come first, so a search in them touches a few pages of the file.
+    """
+    values = np.empty(len(rows), _values(rows.dtype))
+    for field in values.dtype.names:
+        values[field] = rows[field]
+    return keep(folder, name, rows[rows.dtype.names[0]], values)
+
+
+def mapped_table(folder: str, name: str, dtype: np.dtype, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and other fields of a table of ``n`` rows."""
+    data = mapped(folder, name, np.dtype("u1"))
+    return data[: 8 * n].view("<u8"), data[8 * n :].view(_values(dtype))
+
+
 @lru_cache(maxsize=4096)
 def mapped(folder: str, name: str, dtype: np.dtype) -> np.ndarray:
     files, path = open_store(folder)
@@ -63,17 +86,25 @@ def mapped(folder: str, name: str, dtype: np.dtype) -> np.ndarray:
         return np.asarray(np.memmap(copy, dtype, "r"))
 
 
-def look_up(folder: str, files: dict[int, tuple[str, int]], shards: int, keys: np.ndarray, dtype: np.dtype) -> np.ndarray:
-    """The stored row of each key, zeros where there is none; keys and files are sorted by their first field."""
-    out = np.zeros(len(keys), dtype)
+def by_file(files: dict[int, tuple[str, int]], shards: int, keys: np.ndarray) -> Iterator[tuple[str, int, int, int]]:
+    """``name, rows, low, high`` of each file that may hold some of the sorted keys, those from low to high."""
     width = 64 - shards.bit_length() + 1
     for shard, (name, rows) in files.items():
         low = np.searchsorted(keys, np.uint64(shard << width)) if width < 64 else 0
         high = np.searchsorted(keys, np.uint64(((shard + 1) << width) - 1), side="right") if width < 64 else len(keys)
         if low < high and rows:
-            table = mapped(folder, name, dtype)
-            at = np.minimum(np.searchsorted(table[dtype.names[0]], keys[low:high]), rows - 1)
-            found = table[at]
-            hit = found[dtype.names[0]] == keys[low:high]
-            out[low:high][hit] = found[hit]
+            yield name, rows, int(low), int(high)
+
+
+def look_up(folder: str, files: dict[int, tuple[str, int]], shards: int, keys: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    """The stored row of each key, zeros where there is none; keys and tables are sorted."""
+    out = np.zeros(len(keys), dtype)
+    for name, rows, low, high in by_file(files, shards, keys):
+        known, values = mapped_table(folder, name, dtype, rows)
+        at = np.minimum(np.searchsorted(known, keys[low:high]), rows - 1)
+        hit = np.flatnonzero(known[at] == keys[low:high])
+        found = values[at[hit]]
+        out[dtype.names[0]][low + hit] = keys[low + hit]
+        for field in values.dtype.names:
+            out[field][low + hit] = found[field]
     return out
