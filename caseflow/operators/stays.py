@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from caseflow.functions.numeric import minutes_between
 from caseflow.operators.quantiles import exact_quantiles
 
+#: Steps that end an emergency visit; without one it was only followed up to its last step.
+FINAL_STEPS = ("discharge", "admission to ward", "transfer to other hospital", "left without being seen")
+
 
 def observed_stays(events: DataFrame, final_activities: Sequence[str]) -> DataFrame:
     """Per case: whole minutes from its first start to its last end, and whether one of ``final_activities`` ended it."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.labels import activity_category, discovery_label
 from caseflow.operators import cleaning
+from caseflow.versions import new_version, publish
 from caseflow.workspace import job_dir, use_utc
 from caseflow.sources.csv_logs import incomplete_exports, parse_exports, read_event_log, read_raw_export, write_event_log
 from caseflow.sources.tables import raw_lines, read_procedure_log, read_table
@@ -115,6 +116,24 @@ def ingest_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return log.select("line_no.file_id", "case_id", "activity", "start_ts", "end_ts")
 
 
+def merged_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the line feed and the exports of ``export_files`` together: every event once, and how often each sent it.
+
+    Rows that agree in case, activity, start and end are one event.  The merged
+    log is published in place of the former one.
+    """
+    use_utc(spark)
+    event = ["case_id", "activity", "start_ts", "end_ts"]
+    lines = clean_log(spark, data_dir).select(*event, F.lit(1).alias("line"), F.lit(0).alias("record"))
+    exports = cleaning.clean_events(parse_exports(read_table(spark, data_dir, "export_files")))
+    records = exports.select(*event, F.lit(0).alias("line"), F.lit(1).alias("record"))
+    merged = lines.unionByName(records).groupBy(*event).agg(F.sum("line").alias("n_lines"), F.sum("record").alias("n_records"))
+    base = out_dir or job_dir(spark, data_dir, "merged_event_log")
+    version = new_version(base)
+    merged.write.parquet(version)
+    return spark.read.parquet(publish(spark, base, version))
+
+
 def event_log_roundtrip(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the processed log and read it back with strict timestamp parsing."""
     out_path = out_path or job_dir(spark, data_dir, "processed_log_roundtrip")

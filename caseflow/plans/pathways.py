@@ -8,18 +8,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.functions.calendar import utc_date, year_week
 from caseflow.functions.labels import activity_category
 from caseflow.operators.alignment import align
+from caseflow.operators.cleaning import clean_events
 from caseflow.operators.discovery import with_categories
+from caseflow.operators.drift import weekly_drift
 from caseflow.operators.features import event_features, validation_flag
 from caseflow.operators.models import prediction_metrics
+from caseflow.operators.readmission import readmissions as stays_after_discharge
 from caseflow.operators.sequencing import sequence_cases
+from caseflow.operators.unusual import case_profile, unusual_scores
 from caseflow.operators.waiting_model import (
     TARGET, WaitingModel, case_error, fit_waiting_model, load_waiting_model, predict_waits, save_waiting_model, waiting_examples,
 )
 from caseflow.plans.discovery import case_size_hint, sequenced
 from caseflow.plans.ingest import clean_log
-from caseflow.sources.tables import read_table
+from caseflow.sources.tables import RAW_COLUMNS, read_procedure_log, read_table
 from caseflow.versions import new_version, publish
 from caseflow.workspace import job_dir, saved, use_utc
 
@@ -75,3 +80,23 @@ def train_waiting_model(spark: SparkSession, data_dir: str, out_dir: str | None
     report.coalesce(1).write.json(f"{version}/report")
     publish(spark, base, version)
     return predicted.select("line_no", "case_id", TARGET, F.col("prediction").alias("predicted_min"))
+
+
+def process_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each week's directly-follows pairs differ from those of the week before, and whether by more than chance."""
+    pairs = sequenced(spark, data_dir).where("seq < case_size")
+    return weekly_drift(pairs.select(
+        year_week(utc_date("start_ts")).alias("year_week"), "case_id", F.col("activity").alias("source"), F.col("next_activity").alias("target")
+    ))
+
+
+def unusual_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A score from 0 to 1 for every encounter of two or more events: how unlike the others its timing and path are."""
+    return unusual_scores(saved(case_profile(sequenced(spark, data_dir)), "case-profiles"))
+
+
+def readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays of every patient, and which of them begin within 30 days of a discharge."""
+    use_utc(spark)
+    lines = read_procedure_log(spark, data_dir).select(*RAW_COLUMNS, "patient")
+    return stays_after_discharge(clean_events(lines, also=["patient"]))

@@ -14,9 +14,10 @@ from caseflow.functions.numeric import floor_zero, minutes_between
 from caseflow.operators import discovery as disc
 from caseflow.operators import kpis
 from caseflow.operators import waiting as wait
+from caseflow.operators.crowding import hourly_demand, waits_by_crowding
 from caseflow.operators.features import duration_outliers
 from caseflow.operators.stays import eventual_followers as followers_at_any_distance
-from caseflow.operators.stays import observed_stays, staying_curve
+from caseflow.operators.stays import FINAL_STEPS, observed_stays, staying_curve
 from caseflow.workspace import use_utc
 from caseflow.sources.tables import care_events_as_log, read_care_events, table_path
 
@@ -161,8 +162,20 @@ def hourly_visit_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-#: Steps that end a visit; without one it was only followed up to its last step.
-FINAL_STEPS = ("discharge", "admission to ward", "transfer to other hospital", "left without being seen")
+def staff_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most steps of each role at once, and the staff hours they take, in every hour in which one runs.
+
+    Steps logged twice count once; those that don't take any time aren't counted.
+    """
+    use_utc(spark)
+    columns = ["case_id", "activity", "start_ts", "end_ts", "resource"]
+    steps = read_care_events(spark, data_dir).select(*columns).where("start_ts < end_ts").distinct()
+    return hourly_demand(steps, "resource")
+
+
+def wait_by_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the wait of each edge changes with the number of visits in the department when it begins."""
+    return waits_by_crowding(_transitions(spark, data_dir), visit_case_summary(spark, data_dir))
 
 
 def stay_survival(spark: SparkSession, data_dir: str) -> DataFrame:

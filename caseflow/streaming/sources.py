@@ -11,6 +11,11 @@ RAW_LINE_SCHEMA = (
     "reason_code string, reason_description string"
 )
 
+# Schema of logged emergency steps.
+CARE_EVENT_SCHEMA = (
+    "event_seq bigint, case_id string, activity string, start_ts timestamp, end_ts timestamp, resource string"
+)
+
 # Schema of submitted scoring requests.
 REQUEST_SCHEMA = (
     "request_id bigint, requested_at timestamp, case_id string, channel string, procedures array<string>"

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
 from xml.etree import ElementTree
 
 from caseflow.operators.release import SECRET_SETTING, release, session_secret
+from caseflow.plans import ingest
 from caseflow.sources.xes import read_xes, write_xes
 from caseflow.versions import current_version, new_version, publish
 
@@ -79,3 +81,18 @@ def test_readers_find_the_last_complete_run(spark, scratch):
         runs.append(publish(spark, scratch, version))
         assert current_version(spark, scratch) == version
     assert [spark.read.parquet(r).count() for r in runs] == list(range(12))
+
+
+def test_merged_log_holds_each_event_once(spark, data_root, scratch):
+    """Both feeds of the odd tables, counted by hand; a second run leaves the first result readable."""
+    odd = os.path.join(data_root, "odd")
+    event = ("case_id", "activity", "start_ts", "end_ts")
+    expected: dict[tuple, list[int]] = {}
+    for i, feed in enumerate([ingest.clean_log(spark, odd), ingest.ingest_csv_export(spark, odd, f"{scratch}/exports")]):
+        for row in feed.select(*event).collect():
+            expected.setdefault(tuple(row), [0, 0])[i] += 1
+    merged = ingest.merged_event_log(spark, odd, f"{scratch}/merged")
+    ingest.merged_event_log(spark, odd, f"{scratch}/merged")
+    rows = merged.collect()
+    assert len(rows) == len(expected)
+    assert {tuple(r[c] for c in event): [r.n_lines, r.n_records] for r in rows} == expected

@@ -8,7 +8,7 @@ import pytest
 
 from caseflow.plans import discovery, exchange, features, ingest, kpis, pathways, visits
 from caseflow.streaming import jobs as streams
-from caseflow.streaming import late_lines
+from caseflow.streaming import alerts, late_lines
 from caseflow.plans.sql import reference_sql
 from tests.compare import assert_matches_sql
 
@@ -56,6 +56,10 @@ JOBS = {
     "hourly_visit_census": visits.hourly_visit_census,
     "stay_survival": visits.stay_survival,
     "eventual_followers": visits.eventual_followers,
+    "staff_demand": visits.staff_demand,
+    "wait_by_crowding": visits.wait_by_crowding,
+    "readmissions": pathways.readmissions,
+    "waiting_alerts": alerts.waiting_alerts,
     "build_event_features": pathways.build_event_features,
     "export_xes": exchange.export_xes,
     "kpi_service_times": kpis.kpi_service_times,
