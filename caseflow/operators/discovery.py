@@ -16,11 +16,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.labels import DEFAULT_CATEGORY_RULES, activity_category
 from caseflow.functions.numeric import round_half_even, seconds_between
 from caseflow.operators.sequencing import DEFAULT_HOT_CASE_ROWS, sequence_cases
-from caseflow.workspace import ensure_checkpoint_dir
-
-
-# Variant representatives up to this many are broadcast into the semi-join.
-BROADCAST_REPRESENTATIVES = 1_000_000
+from caseflow.workspace import saved
 
 
 def with_categories(events: DataFrame, rules=DEFAULT_CATEGORY_RULES) -> DataFrame:
@@ -139,19 +135,13 @@ def trace_variants(seq_log: DataFrame) -> DataFrame:
     prints = seq_log.groupBy("case_id").agg(
         F.first("case_size").alias("length"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2")
     )
-    # One row per variant: checkpointed, so sizing and joining it do not rerun the log.
-    ensure_checkpoint_dir(seq_log.sparkSession)
-    variants = prints.groupBy("length", "_h1", "_h2").agg(
+    # One row per variant, written so that its size tells Spark how best to join it with the log.
+    variants = saved(prints.groupBy("length", "_h1", "_h2").agg(
         F.count(F.lit(1)).alias("n_cases"), F.min("case_id").alias("_rep")
-    ).checkpoint(eager=True)
+    ), "variants")
     # One-row total, joined on a constant key (a broadcast of a single row).
     total = variants.agg(F.sum("n_cases").alias("_total")).withColumn("_k", F.lit(1))
-    reps = variants.select(F.col("_rep").alias("case_id"))
-    # One representative per variant: broadcast when their number is bounded,
-    # so the event log is filtered in place rather than shuffled by case.
-    if reps.count() <= BROADCAST_REPRESENTATIVES:
-        reps = F.broadcast(reps)
-    rep_events = seq_log.join(reps, "case_id", "left_semi")
+    rep_events = seq_log.join(variants.select(F.col("_rep").alias("case_id")), "case_id", "left_semi")
     arrays = rep_events.groupBy("case_id").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("seq", "activity"))), lambda e: e["activity"]
