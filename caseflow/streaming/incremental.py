@@ -106,26 +106,21 @@ def merge_additive(
 ) -> DataFrame:
     """Apply one batch to an additive count table ``(keys, count_col)``; returns the new state.
 
-    The batch is read several times (append, touched keys, contributions),
-    so it is persisted for the length of the merge; it is one batch, bounded
-    by the trigger size.
+    The batch is read several times, each time from its own partition of the
+    event table, so it may be as large as a backlog of the whole log.  The first
+    batch has no history: its own events are all there is to count.
     """
     keys = list(keys)
-    batch_events = batch_events.persist()
-    try:
-        return _merge_additive(spark, batch_events, batch_id, events_dir, state_dir, contribution, keys, count_col)
-    finally:
-        batch_events.unpersist()
-
-
-def _merge_additive(spark, batch_events, batch_id, events_dir, state_dir, contribution, keys, count_col):
     append_events(batch_events, events_dir, batch_id)
-    before = touched_events(spark, events_dir, batch_events, batch_id, include_batch=False)
-    after = touched_events(spark, events_dir, batch_events, batch_id, include_batch=True)
+    batch = spark.read.schema(batch_events.schema).parquet(f"{events_dir}/batch_id={batch_id}")
+    prev = previous_version(spark, state_dir, batch_id)
+    if prev is None:
+        return commit_state(spark, contribution(batch), state_dir, batch_id)
+    before = touched_events(spark, events_dir, batch, batch_id, include_batch=False)
+    after = touched_events(spark, events_dir, batch, batch_id, include_batch=True)
     delta = contribution(after).unionByName(
         contribution(before).withColumn(count_col, -F.col(count_col))
     )
-    prev = previous_version(spark, state_dir, batch_id)
-    parts = delta if prev is None else spark.read.parquet(f"{state_dir}/v={prev}").unionByName(delta)
+    parts = spark.read.parquet(f"{state_dir}/v={prev}").unionByName(delta)
     state = parts.groupBy(*keys).agg(F.sum(count_col).alias(count_col)).where(F.col(count_col) != 0)
     return commit_state(spark, state, state_dir, batch_id)

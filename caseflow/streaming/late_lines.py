@@ -49,7 +49,7 @@ def _start(spark, landing_dir, base, file_glob, handler, available_now, max_file
 
 
 def start_streaming_dfg(spark: SparkSession, landing_dir: str, base: str, file_glob: str = "*.parquet",
-                        available_now: bool = True, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the frequency process map current under ``base``; late lines correct earlier pairs."""
 
     def handler(batch: DataFrame, batch_id: int) -> None:

@@ -14,7 +14,7 @@ from caseflow.operators import discovery as disc
 from caseflow.operators import kpis
 from caseflow.streaming import jobs
 from caseflow.streaming import late_lines
-from caseflow.streaming.incremental import latest_state
+from caseflow.streaming.incremental import latest_state, merged_batches
 from caseflow.streaming.sources import RAW_LINE_SCHEMA
 
 
@@ -172,3 +172,20 @@ def test_unreadable_state_is_not_an_empty_one(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/state/_versions")  # no JSON lines: a broken list of versions
     with pytest.raises(Exception):
         latest_state(spark, f"{scratch}/state")
+
+
+def _land_apart(spark, landing):
+    """Made-up lines that have landed as several files before the job first runs."""
+    rows = _raw_rows()
+    for i, part in enumerate(_arrivals(rows)):
+        _land(spark, part, landing, f"batch{i}")
+    return rows
+
+
+def test_a_backlog_of_many_files_enters_the_process_map_in_one_merge(spark, scratch):
+    rows = _land_apart(spark, f"{scratch}/landing")
+    late_lines.start_streaming_dfg(spark, f"{scratch}/landing", f"{scratch}/dfg").awaitTermination()
+    assert merged_batches(spark, f"{scratch}/dfg/edges") == [0]
+    want = disc.dfg_frequency(disc.discovery_log(cleaning.clean_events(_batch_truth(spark, rows))))
+    columns = ["source", "target", "frequency"]
+    assert sorted(map(tuple, latest_state(spark, f"{scratch}/dfg/edges").select(columns).collect())) == sorted(map(tuple, want.select(columns).collect()))
