@@ -189,3 +189,11 @@ def test_a_backlog_of_many_files_enters_the_process_map_in_one_merge(spark, scra
     want = disc.dfg_frequency(disc.discovery_log(cleaning.clean_events(_batch_truth(spark, rows))))
     columns = ["source", "target", "frequency"]
     assert sorted(map(tuple, latest_state(spark, f"{scratch}/dfg/edges").select(columns).collect())) == sorted(map(tuple, want.select(columns).collect()))
+
+
+def test_a_backlog_of_many_files_enters_the_wait_counts_in_one_merge(spark, scratch):
+    rows = _land_apart(spark, f"{scratch}/landing")
+    late_lines.start_streaming_waits(spark, f"{scratch}/landing", f"{scratch}/waits").awaitTermination()
+    assert merged_batches(spark, f"{scratch}/waits/waits") == [0]
+    want = late_lines.wait_contribution(cleaning.clean_events(_batch_truth(spark, rows)))
+    assert sorted(map(tuple, latest_state(spark, f"{scratch}/waits/waits").collect())) == sorted(map(tuple, want.collect()))
