@@ -197,3 +197,10 @@ def test_a_backlog_of_many_files_enters_the_wait_counts_in_one_merge(spark, scra
     assert merged_batches(spark, f"{scratch}/waits/waits") == [0]
     want = late_lines.wait_contribution(cleaning.clean_events(_batch_truth(spark, rows)))
     assert sorted(map(tuple, latest_state(spark, f"{scratch}/waits/waits").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_backlog_of_many_files_is_one_batch_of_the_hourly_figures(spark, scratch):
+    _land_apart(spark, f"{scratch}/landing")
+    query = jobs.start_kpi_by_hour(spark, f"{scratch}/landing", f"{scratch}/kpi", f"{scratch}/cp")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
