@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,6 +27,7 @@ _FORBIDDEN = r"[^\x09\x0A\x0D\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("\t", "&#9;"), ("\n", "&#10;"), ("\r", "&#13;"))
 _TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 _ROWS = 10_000
+_PIECE = 1 << 20
 
 
 def _text(key: str, value: str) -> Column:
@@ -72,33 +73,40 @@ def _open(path: str):
     return files.open_input_stream(where)
 
 
-def _name(element: ElementTree.Element) -> str:
-    return element.tag.rpartition("}")[2]
-
-
 def _events(path: str) -> Iterator[tuple]:
-    """``(trace, place in it, name, start, end)`` of each event of a file; elements are let go once they are read."""
+    """``(trace, place in it, name, start, end)`` of each event of a file, read piece by piece."""
+    above, found = [""], []
+    values: dict[str, str | None] = {}
+    case, seq = None, 0
+
+    def opened(tag: str, attributes: dict[str, str]) -> None:
+        nonlocal case, seq, values
+        name, parent = tag.rpartition(" ")[2], above[-1]
+        above.append(name)
+        if parent == "event":
+            values[attributes.get("key")] = attributes.get("value")
+        elif name == "event":
+            values = {}
+        elif name == "trace":
+            case, seq = None, 0
+        elif name == "string" and parent == "trace" and attributes.get("key") == "concept:name":
+            case = attributes.get("value")
+
+    def closed(_: str) -> None:
+        nonlocal seq
+        if above.pop() == "event" and above[-1] == "trace":
+            seq += 1
+            start = values.get("start:timestamp") or values.get("time:timestamp")
+            found.append((case, seq, values.get("concept:name"), start, values.get("end:timestamp") or values.get("time:timestamp")))
+
+    parser = expat.ParserCreate(namespace_separator=" ")
+    parser.StartElementHandler, parser.EndElementHandler = opened, closed
     with _open(path) as file:
-        above: list[ElementTree.Element] = []
-        case, seq = None, 0
-        for when, element in ElementTree.iterparse(file, ("start", "end")):
-            name = _name(element)
-            if when == "start":
-                above.append(element)
-                if name == "trace":
-                    case, seq = None, 0
-                continue
-            above.pop()
-            parent = _name(above[-1]) if above else ""
-            if name == "event" and parent == "trace":
-                seq += 1
-                values = {a.get("key"): a.get("value") for a in element}
-                start = values.get("start:timestamp") or values.get("time:timestamp")
-                yield case, seq, values.get("concept:name"), start, values.get("end:timestamp") or values.get("time:timestamp")
-            elif name == "string" and parent == "trace" and element.get("key") == "concept:name":
-                case = element.get("value")
-            if parent in ("trace", "log"):
-                above[-1].remove(element)
+        while piece := file.read(_PIECE):
+            parser.Parse(piece)
+            yield from found
+            found.clear()
+        parser.Parse(b"", True)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,5 +130,6 @@ def read_xes(spark: SparkSession, path: str) -> DataFrame:
     ends then.  The name of a trace must stand before its events.
     """
     files = spark.read.format("binaryFile").load(path).select("path")
-    events = files.repartition("path").mapInArrow(_read, "case_id string, seq int, activity string, start_ts string, end_ts string")
+    # paths are so short that Spark would otherwise give all files to one task
+    events = files.repartitionByRange(max(1, len(files.inputFiles())), "path").mapInArrow(_read, "case_id string, seq int, activity string, start_ts string, end_ts string")
     return events.withColumns({name: F.col(name).cast("timestamp") for name in ("start_ts", "end_ts")})

@@ -7,6 +7,8 @@ import glob
 import os
 from xml.etree import ElementTree
 
+from pyspark.sql import functions as F
+
 from caseflow.operators.release import SECRET_SETTING, release, session_secret
 from caseflow.plans import ingest
 from caseflow.sources.xes import read_xes, write_xes
@@ -41,6 +43,14 @@ def test_foreign_xes(spark, scratch):
     assert rows == [("7", 1, "a", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1)), ("7", 2, None, None, None)]
 
 
+def test_files_are_read_by_several_tasks(spark, scratch):
+    for i in range(12):
+        with open(f"{scratch}/{i}.xes", "w") as file:
+            file.write(f'<log><trace><string key="concept:name" value="{i}"/><event/></trace></log>')
+    tasks = read_xes(spark, scratch).select("case_id", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 12 and len({r.task for r in tasks}) > 6
+
+
 def test_nothing_to_export(spark, scratch):
     assert read_xes(spark, write_xes(spark.createDataFrame([], LOG), f"{scratch}/none")).collect() == []
 
