@@ -152,3 +152,13 @@ def test_alerts_follow_late_steps_and_restarts(spark, scratch):
     assert catch_up() == [("a", 10, 80), ("a", 80, 200), ("a", 210, None), ("c", 300, None)]
     _land(spark, [("a", "Talk", 5, 199), ("a", "Discharge", 211, 211), ("c", "Talk", 360, 400), (None, "Talk", 9000, 9001)], f"{scratch}/in/3")
     assert catch_up() == []
+
+
+def test_steps_landed_in_many_files_give_one_revision_of_a_visit(spark, scratch):
+    # made-up steps of one visit, in three files
+    for i in range(3):
+        at = dt.datetime(2024, 1, 1, 2 * i)
+        spark.createDataFrame([(i, "V1", "triage", at, at, "nurse")], CARE_EVENT_SCHEMA).write.parquet(f"{scratch}/in/{i}")
+    start_waiting_alerts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    revisions = spark.read.parquet(f"{scratch}/out")
+    assert revisions.count() == 1 and standing_alerts(revisions).count() == 2
