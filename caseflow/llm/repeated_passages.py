@@ -3,18 +3,20 @@
 1. Of each window of word shingles the smallest hash is a seed, so equal runs
    of words have equal seeds.  Seeds that several documents have go to sorted
    files, with all who have them.
-2. Each document looks its seeds up there, and finds for each the first document
-   that has it and the last one before itself.  A passage is thus found
-   even where earlier documents hold other parts of it.  Matches with one document are chained
+2. Each document looks its seeds up there, and finds all earlier documents that
+   have one of the rarer ones.  For a common seed it takes the first and the last
+   earlier document.  Where that finds no passage, pairs of common seeds, as far apart as the
+   seeds at the two ends of a passage, lead to all other documents that have both.
+   Matches with one document are chained
    in the order of both texts: a Fenwick tree holds the best chain that ends
    before each place, and gaps between matches cost points.
 3. Gaps within a chain and the words at its ends are aligned with the other document's
    words, which lie in mapped files as well.  Well aligned stretches with one document are
    joined to passages.
 
-Only seeds are shuffled, and a document is compared with at most two others for
-each, so a passage in every document costs as much as one in few, and no pairs
-of documents are formed.
+Only seeds and their pairs are shuffled.  A common line is too short to hold a
+pair, and a passage that is found already needs no other partner, so neither
+makes pairs of all documents that have it.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ from caseflow.llm.words import PUNCTUATION, Words, cut_words, mix, shingles
 #: ``at`` is a place in the words of ``file``, which holds those of many documents.
 _SEED = np.dtype([("seed", "<u8"), ("doc", "<i8"), ("at", "<u4"), ("file", "<u8")])
 _TEXT = np.dtype("<u4")
+#: Partners from pairs of seeds that are compared at once.
+_BLOCK = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,12 @@ class Passages:
     identity: float = 0.8
     fragment: int = 16
     widest_gap: int = 40
+    few: int = 16
+
+    @property
+    def apart(self) -> int:
+        """So many words at least lie between the first and the last seed of a passage: equal words beyond them would have another."""
+        return self.least - 2 * (self.window - 1) - self.shingle
 
 
 def _seeds(words: Words, how: Passages) -> tuple[np.ndarray, np.ndarray]:
@@ -108,30 +118,88 @@ def _repeated(folder: str):
     return run
 
 
-def _earlier(index: dict, seed: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For seeds in ascending order, each with its document: the first document that has it and the last one before this.
+def _held(index: dict, kind: str, key: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """File by file, the numbers of those of the sorted keys that several documents have, where their rows begin and end, and the rows."""
+    for name, rows, low, high in by_file(index[kind], index["shards"], key):
+        known, values = mapped_table(index["folder"], name, _SEED, rows)
+        first, end = np.searchsorted(known, key[low:high]), np.searchsorted(known, key[low:high], side="right")
+        hit = np.flatnonzero(end > first)
+        yield low + hit, first[hit], end[hit], values
+
+
+def _place(values: np.ndarray, first: np.ndarray, end: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """The first row between ``first`` and ``end`` whose document isn't before ``doc``."""
+    a, b = first.copy(), end.copy()
+    while (open_ := np.flatnonzero(a < b)).size:
+        middle = (a[open_] + b[open_]) // 2
+        less = values["doc"][middle] < doc[open_]
+        a[open_[less]], b[open_[~less]] = middle[less] + 1, middle[~less]
+    return a
+
+
+def _spread(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``count`` numbers from each ``first`` on: which one it belongs to, and the number."""
+    of = np.repeat(np.arange(len(first)), count)
+    return of, np.arange(len(of)) + np.repeat(first - np.cumsum(count) + count, count)
+
+
+def _links(numbers: np.ndarray, values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    link = np.zeros(len(rows), _SEED)
+    for field in values.dtype.names:
+        link[field] = values[field][rows]
+    return numbers, link
+
+
+def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    parts = [(np.zeros(0, np.int64), np.zeros(0, _SEED)), *parts]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
 
+def _earlier(index: dict, seed: np.ndarray, doc: np.ndarray, few: int) -> tuple[np.ndarray, np.ndarray]:
+    """For seeds in ascending order, each with its document: the earlier documents that have it.
+
+    Of a seed in more than ``few`` documents these are the first and the last one before; its pairs lead to the others.
     Gives the number of the seed for each link, and the link's row.
     """
-    numbers, links = [np.zeros(0, np.int64)], [np.zeros(0, _SEED)]
-    for name, rows, low, high in by_file(index["seeds"], index["shards"], seed):
-        known, values = mapped_table(index["folder"], name, _SEED, rows)
-        first = np.searchsorted(known, seed[low:high])
-        hit = np.flatnonzero(known[np.minimum(first, rows - 1)] == seed[low:high])
-        first, mine = first[hit], doc[low + hit]
-        # the place of this document among those that have the seed
-        a, b = first.copy(), np.searchsorted(known, seed[low + hit], side="right")
-        while (open_ := np.flatnonzero(a < b)).size:
-            middle = (a[open_] + b[open_]) // 2
-            less = values["doc"][middle] < mine[open_]
-            a[open_[less]], b[open_[~less]] = middle[less] + 1, middle[~less]
-        for at, there in ((first, a > first), (a - 1, a > first + 1)):
-            link = np.zeros(int(there.sum()), _SEED)
-            for field in values.dtype.names:
-                link[field] = values[field][at[there]]
-            numbers.append(low + hit[there])
-            links.append(link)
-    return np.concatenate(numbers), np.concatenate(links)
+    out = []
+    for hit, first, end, values in _held(index, "seeds", seed):
+        count = _place(values, first, end, doc[hit]) - first
+        many = end - first > few
+        of, rows = _spread(first, np.where(many, 0, count))
+        out.append(_links(hit[of], values, rows))
+        for rows, there in ((first, many & (count > 0)), (first + count - 1, many & (count > 1))):
+            out.append(_links(hit[there], values, rows[there]))
+    return _joined(out)
+
+
+def _common(index: dict, seed: np.ndarray, text: np.ndarray, partners: np.ndarray, few: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links of the seeds in more than ``few`` documents with the partners of their text: sorted rows of text and document."""
+    out = []
+    for hit, first, end, values in _held(index, "seeds", seed):
+        many = end - first > few
+        hit, first, end = hit[many], first[many], end[many]
+        low, high = (np.searchsorted(partners[:, 0], text[hit], side=side) for side in ("left", "right"))
+        of, partner = _spread(low, high - low)
+        doc = partners[partner, 1]
+        rows = _place(values, first[of], end[of], doc)
+        same = np.flatnonzero(rows < end[of])
+        same = same[values["doc"][rows[same]] == doc[same]]
+        out.append(_links(hit[of[same]], values, rows[same]))
+    return _joined(out)
+
+
+def _pairs(index: dict, seed: np.ndarray, at: np.ndarray, text: np.ndarray, nearest: int, farthest: int, few: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of seeds in more than ``few`` documents that stand so many words apart: sorted keys, and where both seeds stand."""
+    many = np.concatenate([np.zeros(0, np.int64), *(hit[end - first > few] for hit, first, end, _ in _held(index, "seeds", seed))])
+    many = many[np.argsort(at[many])]
+    seed, at, text = seed[many], at[many], text[many]
+    low, high = np.searchsorted(at, at + nearest), np.searchsorted(at, at + farthest, side="right")
+    one, other = _spread(low, high - low)
+    within = text[one] == text[other]
+    one, other = one[within], other[within]
+    key = mix(seed[one] * np.uint64(0x9FB21C651E98DF25) + seed[other])
+    order = np.argsort(key)
+    return key[order], at[one[order]], at[other[order]]
 
 
 def chains(at: np.ndarray, there: np.ndarray, size: np.ndarray, gap_cost: float = 0.05) -> list[list[int]]:
@@ -199,8 +267,10 @@ def _align(own: np.ndarray, other: np.ndarray, matches: list[tuple[int, int, int
         if out or same:
             x, y = own[end:a], other[other_end:b]
             if max(len(x), len(y)) <= how.widest_gap:
-                agree = _agreeing(x, y) if len(x) and len(y) else 0
-                if same + agree + n >= how.identity * (a + n - begin + max(0, len(y) - len(x))):
+                enough = how.identity * (a + n - begin + max(0, len(y) - len(x))) - same - n
+                # no alignment has more agreeing words than the runs have in common
+                agree = _agreeing(x, y) if len(x) and len(y) and (x[:, None] == y).any(axis=1).sum() >= enough else 0
+                if agree >= enough:
                     same, end, other_end = same + agree + n, a + n, b + n
                     continue
             out.append((begin, end, same))
@@ -215,21 +285,32 @@ def _align(own: np.ndarray, other: np.ndarray, matches: list[tuple[int, int, int
     return [*out, (begin, end + more, same + more)]
 
 
-def _passages(words: Words, ids: np.ndarray, index: dict, how: Passages) -> list[tuple[int, int, int, int, int]]:
-    """``text, first word, end, other document, agreeing words`` of each repeated passage, in order.
+def _reach(spans: list[tuple[int, int]], more: int) -> int:
+    """Length of the longest stretch that the spans cover together if each has ``more`` words at both ends."""
+    longest, start, stop = 0, 0, -(1 << 62)
+    for begin, end in sorted(spans):
+        if begin - more > stop + 1:
+            start = begin - more
+        stop = max(stop, end + more)
+        longest = max(longest, stop - start)
+    return longest
 
-    Passages may overlap where they come from different documents, but none lies within another.
-    """
-    seed, at = _seeds(words, how)
-    order = np.argsort(seed)
-    seed, at = seed[order], at[order]
-    of, link = _earlier(index, seed, ids[words.first + words.text[at]])
-    if not len(of):
+
+def _with_partners(words: Words, index: dict, how: Passages, at: np.ndarray, link: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """``text, begin, end, other document, agreeing words`` of the passages that the linked seeds lead to."""
+    if not len(at):
         return []
-    at, text, doc, there, file = at[of], words.text[at[of]], link["doc"], link["at"].astype(np.int64), link["file"]
+    text, doc, there, file = words.text[at], link["doc"], link["at"].astype(np.int64), link["file"]
     order = np.lexsort((at, doc, text))
+    order = order[np.r_[True, (np.diff(at[order]) != 0) | (np.diff(doc[order]) != 0)]]
     at, text, doc, there, file = (x[order] for x in (at, text, doc, there, file))
-    group = np.cumsum(np.r_[0, (text[1:] != text[:-1]) | (doc[1:] != doc[:-1])])
+    # no passage goes over a wide gap, and each has a seed near both of its ends
+    group = np.cumsum(np.r_[0, (text[1:] != text[:-1]) | (doc[1:] != doc[:-1]) | (np.diff(at) > how.widest_gap + how.shingle)])
+    bounds = run_bounds(group)
+    wide = np.repeat(at[bounds[1:] - 1] - at[bounds[:-1]] >= how.apart, np.diff(bounds))
+    at, text, doc, there, file, group = (x[wide] for x in (at, text, doc, there, file, group))
+    if not len(at):
+        return []
     own = (words.hash >> np.uint64(32)).astype(_TEXT)
     # matches that overlap or touch on one diagonal are one longer match
     same = (group[1:] == group[:-1]) & (at[1:] - at[:-1] == there[1:] - there[:-1]) & (at[1:] - at[:-1] <= how.shingle)
@@ -239,13 +320,17 @@ def _passages(words: Words, ids: np.ndarray, index: dict, how: Passages) -> list
     at, there, text, doc, file, group = (x[starts] for x in (at, there, text, doc, file, group))
     fragments: list[tuple[int, int, int, int, int]] = []
     bounds = run_bounds(group)
-    reach = np.maximum.reduceat(at + size, bounds[:-1]) - at[bounds[:-1]]
-    for g in np.flatnonzero(reach + 2 * how.window >= how.fragment):
-        i, j = bounds[g], bounds[g + 1]
+    for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         low, high = words.bounds[text[i]], words.bounds[text[i] + 1]
         other = mapped(index["folder"], f"words-{int(file[i]):016x}", _TEXT)
-        for best in chains(at[i:j], there[i:j], size[i:j]):
+        found = chains(at[i:j], there[i:j], size[i:j])
+        if _reach([(int(at[i + c[0]]), int(at[i + c[-1]] + size[i + c[-1]])) for c in found], how.window - 1) < how.least:
+            continue
+        until = np.zeros(high - low, np.int64)  # where what is found with this document ends, for each word in it
+        for best in found:
             a, b = i + best[0], i + best[-1]
+            if until[max(0, at[a] - low - how.window)] >= min(high - low, at[b] + size[b] - low + how.window):
+                continue  # it can't add to what a better chain has found
             if at[b] + size[b] - at[a] + 2 * how.window < how.fragment:
                 continue
             # the owner's text may end within these words, but then so does the agreement of the seeds
@@ -254,6 +339,7 @@ def _passages(words: Words, ids: np.ndarray, index: dict, how: Passages) -> list
             matches = [(int(at[i + m] - low), int(there[i + m]) - first, int(size[i + m])) for m in best]
             for begin, end, agree in _align(own[low:high], other[first:last], matches, how):
                 if end - begin >= how.fragment:
+                    until[begin:end] = np.maximum(until[begin:end], end)
                     fragments.append((int(text[i]), int(doc[i]), begin, end, agree))
     fragments.sort()
     joined: list[list[int]] = []
@@ -264,24 +350,78 @@ def _passages(words: Words, ids: np.ndarray, index: dict, how: Passages) -> list
                 joined[-1][3] = end
         else:
             joined.append([t, other_doc, begin, end, agree])
+    return [(t, begin, end, d, agree) for t, d, begin, end, agree in joined if end - begin >= how.least]
+
+
+def _passages(words: Words, ids: np.ndarray, index: dict, how: Passages) -> list[tuple[int, int, int, int, int]]:
+    """``text, first word, end, other document, agreeing words`` of each repeated passage, in order.
+
+    Passages may overlap where they come from different documents, but none lies within another.
+    """
+    seed, at = _seeds(words, how)
+    order = np.argsort(seed)
+    seed, at = seed[order], at[order]
+    text = words.text[at]
+
+    def compare(of: np.ndarray, link: np.ndarray, partners: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        more, common = _common(index, seed, text, np.unique(partners, axis=0), how.few)
+        return _with_partners(words, index, how, at[np.r_[of, more]], np.r_[link, common])
+
+    of, link = _earlier(index, seed, ids[words.first + text], how.few)
+    found = compare(of, link, np.c_[text[of], link["doc"]])
+    # what is left are passages of nothing but common seeds, in documents between the first and the last
+    until = np.zeros(len(words.hash), np.int64)
+    for t, begin, end, _, _ in found:
+        low = words.bounds[t]
+        until[low + begin : low + end] = np.maximum(until[low + begin : low + end], low + end)
+    key, one, other = _pairs(index, seed, at, text, how.apart, how.apart + how.widest_gap + how.shingle, how.few)
+    left = until[one] < other + how.shingle
+    key, one = key[left], words.text[one[left]]
+    for hit, first, end, values in _held(index, "pairs", key):
+        count = _place(values, first, end, ids[words.first + one[hit]]) - first
+        block = np.cumsum(count) // _BLOCK
+        for b in np.unique(block):
+            of, rows = _spread(first[block == b], count[block == b])
+            found += compare(*_joined([]), np.c_[one[hit[block == b][of]], values["doc"][rows]])
     out: list[tuple[int, int, int, int, int]] = []
-    for t, begin, end, other_doc, agree in sorted(
-        ((t, begin, end, d, agree) for t, d, begin, end, agree in joined if end - begin >= how.least), key=lambda p: (p[0], p[1], -p[2], p[3])
-    ):
+    for t, begin, end, other_doc, agree in sorted(found, key=lambda p: (p[0], p[1], -p[2], p[3])):
         if not (out and out[-1][0] == t and end <= out[-1][2]):
             out.append((t, begin, end, other_doc, agree))
     return out
 
 
+def _collect_pairs(how: Passages, index: dict):
+    """Pairs of common seeds in each batch, with their documents, by shard."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            for words in cut_words(batch.column("text"), PUNCTUATION):
+                seed, at = _seeds(words, how)
+                order = np.argsort(seed)
+                # words may be missing or added between them, as many as the identity allows
+                nearest, farthest = int(how.apart * how.identity) - how.shingle, int((how.apart + how.widest_gap + how.shingle) / how.identity)
+                key, one, _ = _pairs(index, seed[order], at[order], words.text[at[order]], nearest, farthest, how.few)
+                rows = np.zeros(len(key), _SEED)
+                rows["seed"], rows["doc"] = key, ids[words.first + words.text[one]]
+                rows = _holders(rows)
+                yield by_shard("", rows, rows["seed"], index["shards"])
+
+    return run
+
+
 def index_seeds(spark: SparkSession, documents: DataFrame, how: Passages = Passages(), shard_bytes: int = 32 << 20) -> dict:
     """Files of all seeds that several of ``documents (doc_id, text)`` have; gives their description."""
     scratch = Scratch(spark, "passages")
     folder = scratch.path("files")
     shards = shard_count(documents, shard_bytes)
-    rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_collect(how, shards, folder), BLOCKS)
-    rows = rows.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_repeated(folder), "file string")
-    found = [json.loads(r.file) for r in scratch.save(rows, "seeds").collect()]
-    return {"folder": folder, "shards": shards, "seeds": {f["shard"]: (f["file"], f["rows"]) for f in found}}
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    index = {"folder": folder, "shards": shards}
+    for kind, collect in (("seeds", _collect(how, shards, folder)), ("pairs", _collect_pairs(how, index))):
+        rows = texts.mapInArrow(collect, BLOCKS).repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_repeated(folder), "file string")
+        found = [json.loads(r.file) for r in scratch.save(rows, kind).collect()]
+        index[kind] = {f["shard"]: (f["file"], f["rows"]) for f in found}
+    return index
 
 
 def repeated_passages(spark: SparkSession, documents: DataFrame, how: Passages = Passages()) -> DataFrame:

@@ -209,6 +209,20 @@ def test_passages_are_those_of_one_earlier_document(spark):
     assert {i for i, t in texts if cut[i] != t} == {200} and cut[200].split() == texts[10][1].split()[80:]
 
 
+def test_passages_of_common_lines_are_found_in_any_earlier_document(spark):
+    """Made-up lines that many documents have one of; one document in their midst has the passage of them all, with two words changed."""
+    rng = random.Random(5)
+    fresh = lambda n: _words(rng, n, 10**6)
+    lines = [fresh(25) for _ in range(4)]
+    texts = [(i, " ".join([*fresh(50), *lines[i % 4], *fresh(50)])) for i in range(200) if i != 100]
+    passage = sum(lines, [])
+    edited = list(passage)
+    edited[30], edited[80] = "changed", "too"
+    texts += [(100, " ".join([*fresh(20), *edited])), (300, " ".join([*passage, *fresh(20)]))]
+    rows = [tuple(r) for r in repeated_passages(spark, _docs(spark, texts)).collect()]
+    assert rows == [(300, 100, 0, 100, 98)]
+
+
 def test_benchmark_questions_are_found_with_other_values(spark):
     item = "A farmer in Ohio sold 12 crates of apples to Maria for 30 dollars each and then bought 12 more crates from Tom"
     other = item.replace("12", "15").replace("30", "41").replace("Ohio", "Texas").replace("Maria", "Lena").replace("Tom", "Bob")
