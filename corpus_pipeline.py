@@ -67,9 +67,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     """Documents that hold no benchmark item of ``LEAST_ITEM_WORDS`` words or more."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
     telling = benchmark.where(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= LEAST_ITEM_WORDS)
-    keyed = _with_keys(docs)
+    # made from the row alone and joined with a saved table of few rows, so no text is shuffled
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     leaks = find_leaks(_by_key(keyed), telling).select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(leaks, "_key", "left_anti").select(*docs.columns)
+    return keyed.join(Scratch(spark, "benchmarks").save(leaks, "leaks"), "_key", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

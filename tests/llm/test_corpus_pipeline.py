@@ -40,3 +40,10 @@ def test_empty_table_passes_every_stage(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf001).collect() == []
+
+
+def test_the_benchmark_stage_shuffles_no_texts(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    kept = corpus_pipeline.without_benchmarks(spark, docs, sf001)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert 0 < kept.count() <= docs.count()
