@@ -47,3 +47,15 @@ def test_the_benchmark_stage_shuffles_no_texts(spark, sf001):
     kept = corpus_pipeline.without_benchmarks(spark, docs, sf001)
     assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
     assert 0 < kept.count() <= docs.count()
+
+
+def test_passages_go_whichever_earlier_document_has_them(spark):
+    """Made-up lines: many documents have one of them, and only one in their midst has them all in a row."""
+    word = lambda *at: "w" + "x".join(map(str, at))
+    lines = [" ".join(word(line, i) for i in range(25)) for line in range(4)]
+    own = lambda doc: " ".join(word(9, doc, i) for i in range(60))
+    texts = [(i, f"{own(i)} {lines[i % 4]} {own(i + 1000)}") for i in range(200) if i != 100]
+    texts += [(100, f"{own(100)} {' '.join(lines)}"), (300, f"{' '.join(lines)} {own(300)}")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in texts], "doc_id long, text string, n_chars long")
+    cut = {r.doc_id: r.text for r in corpus_pipeline.passages_once(spark, docs, "").collect()}
+    assert cut == dict(texts) | {300: own(300)}
