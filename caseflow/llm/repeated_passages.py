@@ -14,9 +14,9 @@
    words, which lie in mapped files as well.  Well aligned stretches with one document are
    joined to passages.
 
-Only seeds and their pairs are shuffled.  A common line is too short to hold a
-pair, and a passage that is found already needs no other partner, so neither
-makes pairs of all documents that have it.
+Only seeds and their pairs are shuffled.  A short common line holds no pair, and
+a passage that is found already needs no other partner, so neither compares all
+documents that have it.  A common line that is nearly as long as a passage does.
 """
 
 from __future__ import annotations
