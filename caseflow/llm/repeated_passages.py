@@ -4,9 +4,11 @@
    of words have equal seeds.  Seeds that several documents have go to sorted
    files, with all who have them.
 2. Each document looks its seeds up there, and finds all earlier documents that
-   have one of the rarer ones.  For a common seed it takes the first and the last
-   earlier document.  Where that finds no passage, pairs of common seeds, as far apart as the
-   seeds at the two ends of a passage, lead to all other documents that have both.
+   have one of the rarer ones.  A passage of nothing but common seeds is found by its
+   stretches: two common seeds as far apart as those at the ends of a passage, or
+   the ends of a run of words as long as the shortest passage.  Stretches with equal ends
+   and the same common seeds between them are copies, so the first document with
+   each different one stands for all who have it.
    Matches with one document are chained
    in the order of both texts: a Fenwick tree holds the best chain that ends
    before each place, and gaps between matches cost points.
@@ -14,9 +16,8 @@
    words, which lie in mapped files as well.  Well aligned stretches with one document are
    joined to passages.
 
-Only seeds and their pairs are shuffled.  A short common line holds no pair, and
-a passage that is found already needs no other partner, so neither compares all
-documents that have it.  A common line that is nearly as long as a passage does.
+Only seeds and stretches are shuffled.  However many documents have a common line,
+each of them is compared with one document for each different form of it.
 """
 
 from __future__ import annotations
@@ -37,9 +38,13 @@ from caseflow.llm.words import PUNCTUATION, Words, cut_words, mix, shingles
 
 #: ``at`` is a place in the words of ``file``, which holds those of many documents.
 _SEED = np.dtype([("seed", "<u8"), ("doc", "<i8"), ("at", "<u4"), ("file", "<u8")])
+#: The first document with a stretch; ``ends`` tells its two ends, ``between`` the common seeds there.
+_STRETCH = np.dtype([("ends", "<u8"), ("between", "<u8"), ("doc", "<i8")])
+_TABLES = {"seeds": _SEED, "stretches": _STRETCH}
 _TEXT = np.dtype("<u4")
-#: Partners from pairs of seeds that are compared at once.
+#: Rows of stretches that are looked at in one go.
 _BLOCK = 1 << 18
+_FACTOR = np.uint64(0x9FB21C651E98DF25)
 
 
 @dataclass(frozen=True)
@@ -101,18 +106,37 @@ def _holders(rows: np.ndarray) -> np.ndarray:
     return rows[np.r_[True, (rows["seed"][1:] != rows["seed"][:-1]) | (rows["doc"][1:] != rows["doc"][:-1])]] if len(rows) else rows
 
 
-def _repeated(folder: str):
-    """Write the seeds of each shard that several documents have as a table."""
+def _firsts(rows: np.ndarray, last: bool = False) -> np.ndarray:
+    """The first document for each different stretch, and the ``last`` too if asked for, in order of their ends."""
+    rows = rows[np.lexsort((rows["doc"], rows["between"], rows["ends"]))]
+    new = np.r_[True, (rows["ends"][1:] != rows["ends"][:-1]) | (rows["between"][1:] != rows["between"][:-1]), True][: len(rows) + 1]
+    return rows[new[:-1] | (last & new[1:])]
+
+
+def _several(rows: np.ndarray) -> np.ndarray:
+    """Rows, sorted by their first field, whose key more than one document has."""
+    bounds = run_bounds(rows[rows.dtype.names[0]])
+    if not len(rows):
+        return rows
+    low, high = (f.reduceat(rows["doc"], bounds[:-1]) for f in (np.minimum, np.maximum))
+    return rows[np.repeat(low < high, np.diff(bounds))]
+
+
+def _repeated(folder: str, kind: str):
+    """Write the seeds or stretches of each shard that several documents have as a table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, "shard"):
             shard_of = table.column("shard").to_numpy()
             for shard in np.unique(shard_of):
                 blocks = table.filter(pa.array(shard_of == shard)).column("block")
-                rows = _holders(np.concatenate([np.frombuffer(b.as_py(), _SEED) for b in blocks]))
-                bounds = run_bounds(rows["seed"])
-                rows = rows[np.repeat(np.diff(bounds) > 1, np.diff(bounds))]
-                file = {"shard": int(shard), "file": keep_table(folder, "seeds", rows), "rows": len(rows)}
+                rows = np.concatenate([np.frombuffer(b.as_py(), _TABLES[kind]) for b in blocks])
+                if kind == "seeds":
+                    rows = _several(_holders(rows))
+                else:
+                    rows = _firsts(_several(rows[np.argsort(rows["ends"])]))
+                    rows = rows[np.lexsort((rows["doc"], rows["ends"]))]
+                file = {"shard": int(shard), "file": keep_table(folder, kind, rows), "rows": len(rows)}
                 yield pa.record_batch({"file": [json.dumps(file)]})
 
     return run
@@ -121,7 +145,7 @@ def _repeated(folder: str):
 def _held(index: dict, kind: str, key: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """File by file, the numbers of those of the sorted keys that several documents have, where their rows begin and end, and the rows."""
     for name, rows, low, high in by_file(index[kind], index["shards"], key):
-        known, values = mapped_table(index["folder"], name, _SEED, rows)
+        known, values = mapped_table(index["folder"], name, _TABLES[kind], rows)
         first, end = np.searchsorted(known, key[low:high]), np.searchsorted(known, key[low:high], side="right")
         hit = np.flatnonzero(end > first)
         yield low + hit, first[hit], end[hit], values
@@ -143,6 +167,14 @@ def _spread(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return of, np.arange(len(of)) + np.repeat(first - np.cumsum(count) + count, count)
 
 
+def _distinct(partners: np.ndarray, done: np.ndarray = np.zeros((0, 2), np.int64)) -> np.ndarray:
+    """Different rows of text and document, sorted, without those that are done."""
+    rows, known = np.r_[done, partners], np.arange(len(done) + len(partners)) < len(done)
+    order = np.lexsort((rows[:, 1], rows[:, 0]))  # stable, so what is done comes first
+    rows, known = rows[order], known[order]
+    return rows[np.r_[True, (np.diff(rows, axis=0) != 0).any(axis=1)][: len(rows)] & ~known]
+
+
 def _links(numbers: np.ndarray, values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     link = np.zeros(len(rows), _SEED)
     for field in values.dtype.names:
@@ -156,19 +188,16 @@ def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def _earlier(index: dict, seed: np.ndarray, doc: np.ndarray, few: int) -> tuple[np.ndarray, np.ndarray]:
-    """For seeds in ascending order, each with its document: the earlier documents that have it.
+    """For seeds in ascending order, each with its document: all earlier documents that have it, if no more than ``few`` do.
 
-    Of a seed in more than ``few`` documents these are the first and the last one before; its pairs lead to the others.
+    Stretches lead to the documents that have common seeds.
     Gives the number of the seed for each link, and the link's row.
     """
     out = []
     for hit, first, end, values in _held(index, "seeds", seed):
         count = _place(values, first, end, doc[hit]) - first
-        many = end - first > few
-        of, rows = _spread(first, np.where(many, 0, count))
+        of, rows = _spread(first, np.where(end - first > few, 0, count))
         out.append(_links(hit[of], values, rows))
-        for rows, there in ((first, many & (count > 0)), (first + count - 1, many & (count > 1))):
-            out.append(_links(hit[there], values, rows[there]))
     return _joined(out)
 
 
@@ -188,18 +217,39 @@ def _common(index: dict, seed: np.ndarray, text: np.ndarray, partners: np.ndarra
     return _joined(out)
 
 
-def _pairs(index: dict, seed: np.ndarray, at: np.ndarray, text: np.ndarray, nearest: int, farthest: int, few: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of seeds in more than ``few`` documents that stand so many words apart: sorted keys, and where both seeds stand."""
-    many = np.concatenate([np.zeros(0, np.int64), *(hit[end - first > few] for hit, first, end, _ in _held(index, "seeds", seed))])
+def _stretches(index: dict, words: Words, seed: np.ndarray, at: np.ndarray, how: Passages, nearest: int, farthest: int, earlier: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches between common seeds, the sorted ones given: rows without document, the first word of each and its end.
+
+    One kind lies between two seeds that stand so many words apart.  The other has as many
+    words as the shortest passage, and equal words up to its first seed and from its last one on.
+    """
+    many = np.concatenate([np.zeros(0, np.int64), *(hit[end - first > how.few] for hit, first, end, _ in _held(index, "seeds", seed))])
     many = many[np.argsort(at[many])]
-    seed, at, text = seed[many], at[many], text[many]
+    seed, at = seed[many], at[many]
+    text = words.text[at]
+    # matches lead to the first place of a seed in the earlier document
+    new = np.zeros(len(seed), bool)
+    order = np.lexsort((at, text, seed))
+    new[order] = np.r_[True, (np.diff(seed[order]) != 0) | (np.diff(text[order]) != 0)][: len(seed)]
+    total = np.cumsum(mix(seed) * new)
     low, high = np.searchsorted(at, at + nearest), np.searchsorted(at, at + farthest, side="right")
-    one, other = _spread(low, high - low)
-    within = text[one] == text[other]
+    one, other = _spread(low, (high - low) * (new | (not earlier)))
+    within = (text[one] == text[other]) & (new[other] | (not earlier)) & (seed[one] != seed[other])
     one, other = one[within], other[within]
-    key = mix(seed[one] * np.uint64(0x9FB21C651E98DF25) + seed[other])
-    order = np.argsort(key)
-    return key[order], at[one[order]], at[other[order]]
+    ends = mix(seed[one] * _FACTOR + seed[other])
+    # the sum of hashes of neighbouring words tells a run of words
+    run = np.cumsum(np.r_[np.uint64(0), mix(words.hash[:-1] * _FACTOR + words.hash[1:])]) if len(words.hash) else words.hash
+    begin = np.arange(max(0, len(run) - how.least + 1))
+    begin = begin[words.text[begin] == words.text[begin + how.least - 1]]
+    a, b = np.searchsorted(at, begin), np.searchsorted(at, begin + how.least - how.shingle, side="right") - 1
+    some = np.flatnonzero(a < b)
+    some = some[(at[a[some]] - begin[some] < how.window) & (begin[some] + how.least - how.shingle - at[b[some]] < how.window)]
+    begin, a, b = begin[some], a[some], b[some]
+    whole = mix((run[at[a] + how.shingle - 1] - run[begin]) * _FACTOR + run[begin + how.least - 1] - run[at[b]])
+    rows = np.zeros(len(ends) + len(whole), _STRETCH)
+    rows["ends"], rows["between"] = np.r_[ends, whole], np.r_[total[other] - total[one], total[b] - total[a]]
+    order = np.argsort(rows["ends"])
+    return rows[order], np.r_[at[one], begin][order], np.r_[at[other] + how.shingle, begin + how.least][order]
 
 
 def chains(at: np.ndarray, there: np.ndarray, size: np.ndarray, gap_cost: float = 0.05) -> list[list[int]]:
@@ -361,28 +411,49 @@ def _passages(words: Words, ids: np.ndarray, index: dict, how: Passages) -> list
     seed, at = _seeds(words, how)
     order = np.argsort(seed)
     seed, at = seed[order], at[order]
-    text = words.text[at]
+    texts = words.text[at]
 
     def compare(of: np.ndarray, link: np.ndarray, partners: np.ndarray) -> list[tuple[int, int, int, int, int]]:
-        more, common = _common(index, seed, text, np.unique(partners, axis=0), how.few)
+        more, common = _common(index, seed, texts, _distinct(partners), how.few)
         return _with_partners(words, index, how, at[np.r_[of, more]], np.r_[link, common])
 
-    of, link = _earlier(index, seed, ids[words.first + text], how.few)
-    found = compare(of, link, np.c_[text[of], link["doc"]])
-    # what is left are passages of nothing but common seeds, in documents between the first and the last
+    of, link = _earlier(index, seed, ids[words.first + texts], how.few)
+    found = compare(of, link, np.c_[texts[of], link["doc"]])
+    # what is left are passages of nothing but common seeds
     until = np.zeros(len(words.hash), np.int64)
-    for t, begin, end, _, _ in found:
-        low = words.bounds[t]
-        until[low + begin : low + end] = np.maximum(until[low + begin : low + end], low + end)
-    key, one, other = _pairs(index, seed, at, text, how.apart, how.apart + how.widest_gap + how.shingle, how.few)
-    left = until[one] < other + how.shingle
-    key, one = key[left], words.text[one[left]]
-    for hit, first, end, values in _held(index, "pairs", key):
-        count = _place(values, first, end, ids[words.first + one[hit]]) - first
-        block = np.cumsum(count) // _BLOCK
-        for b in np.unique(block):
-            of, rows = _spread(first[block == b], count[block == b])
-            found += compare(*_joined([]), np.c_[one[hit[block == b][of]], values["doc"][rows]])
+
+    def cover(passages: list[tuple[int, int, int, int, int]]) -> None:
+        for t, begin, end, _, _ in passages:
+            low = words.bounds[t]
+            until[low + begin : low + end] = np.maximum(until[low + begin : low + end], low + end)
+
+    cover(found)
+    rows, begin, end = _stretches(index, words, seed, at, how, how.apart, how.apart + how.widest_gap + how.shingle, earlier=False)
+    left = np.flatnonzero(until[begin] < end)
+    key, begin, end = rows["ends"][left], begin[left], end[left]
+    text = words.text[begin]
+    held = []
+    for hit, first, last, values in _held(index, "stretches", key):
+        held.append((hit, first, _place(values, first, last, ids[words.first + text[hit]]), values))
+    done, size = _distinct(np.c_[texts[of], link["doc"]]), 1
+    while held:
+        new, more = [], []
+        for hit, first, last, values in held:
+            # a stretch within a passage needs no other partner
+            still = (first < last) & (until[begin[hit]] < end[hit])
+            if still.any():
+                hit, first, last = hit[still], first[still], last[still]
+                of, rows = _spread(first, np.minimum(last - first, size))
+                new.append(_distinct(np.c_[text[hit[of]], values["doc"][rows]]))
+                more.append((hit, first + size, last, values))
+        if new:
+            partners = _distinct(np.concatenate(new), done)
+            passages = compare(*_joined([]), partners)
+            cover(passages)
+            found += passages
+            done = np.concatenate([done, partners])
+        held = more
+        size = max(1, min(2 * size, _BLOCK // max(1, sum(len(hit) for hit, *_ in held))))
     out: list[tuple[int, int, int, int, int]] = []
     for t, begin, end, other_doc, agree in sorted(found, key=lambda p: (p[0], p[1], -p[2], p[3])):
         if not (out and out[-1][0] == t and end <= out[-1][2]):
@@ -390,8 +461,8 @@ def _passages(words: Words, ids: np.ndarray, index: dict, how: Passages) -> list
     return out
 
 
-def _collect_pairs(how: Passages, index: dict):
-    """Pairs of common seeds in each batch, with their documents, by shard."""
+def _collect_stretches(how: Passages, index: dict):
+    """Different stretches between common seeds in each batch, with their first documents, by shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -401,11 +472,11 @@ def _collect_pairs(how: Passages, index: dict):
                 order = np.argsort(seed)
                 # words may be missing or added between them, as many as the identity allows
                 nearest, farthest = int(how.apart * how.identity) - how.shingle, int((how.apart + how.widest_gap + how.shingle) / how.identity)
-                key, one, _ = _pairs(index, seed[order], at[order], words.text[at[order]], nearest, farthest, how.few)
-                rows = np.zeros(len(key), _SEED)
-                rows["seed"], rows["doc"] = key, ids[words.first + words.text[one]]
-                rows = _holders(rows)
-                yield by_shard("", rows, rows["seed"], index["shards"])
+                rows, begin, _ = _stretches(index, words, seed[order], at[order], how, nearest, farthest, earlier=True)
+                rows["doc"] = ids[words.first + words.text[begin]]
+                # the last document tells whether there are several
+                rows = _firsts(rows, last=True)
+                yield by_shard("", rows, rows["ends"], index["shards"])
 
     return run
 
@@ -417,8 +488,8 @@ def index_seeds(spark: SparkSession, documents: DataFrame, how: Passages = Passa
     shards = shard_count(documents, shard_bytes)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     index = {"folder": folder, "shards": shards}
-    for kind, collect in (("seeds", _collect(how, shards, folder)), ("pairs", _collect_pairs(how, index))):
-        rows = texts.mapInArrow(collect, BLOCKS).repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_repeated(folder), "file string")
+    for kind, collect in (("seeds", _collect(how, shards, folder)), ("stretches", _collect_stretches(how, index))):
+        rows = texts.mapInArrow(collect, BLOCKS).repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_repeated(folder, kind), "file string")
         found = [json.loads(r.file) for r in scratch.save(rows, kind).collect()]
         index[kind] = {f["shard"]: (f["file"], f["rows"]) for f in found}
     return index

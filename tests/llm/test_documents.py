@@ -12,15 +12,17 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from caseflow.llm import language_id, toxicity
+from caseflow.llm import repeated_passages as passages
 from caseflow.llm.decontamination import find_leaks
 from caseflow.llm.language_model import _blocks, _log_probabilities, _pair_hash, _store_pairs, score, score_held_out, train
 from caseflow.llm.near_duplicates import NearDuplicates, near_duplicates
 from caseflow.llm.packing import pack, token_pieces
 from caseflow.llm.repeated_passages import repeated_passages, without_repeats
-from caseflow.llm.words import word_hash
+from caseflow.llm.words import PUNCTUATION, cut_words, word_hash
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, source string, block long"  # 'block' clashes with a column in use inside
@@ -223,6 +225,29 @@ def test_passages_of_common_lines_are_found_in_any_earlier_document(spark):
     assert rows == [(300, 100, 0, 100, 98)]
 
 
+def test_documents_with_a_common_line_are_not_all_compared(spark, monkeypatch):
+    """Made-up texts with one line that is nearly a passage; in two of them some words beside it are the same too."""
+    rng = random.Random(8)
+    fresh = lambda n: _words(rng, n, 10**6)
+    line, before, after = fresh(45), fresh(3), fresh(3)
+    texts = [(i, " ".join([*fresh(30), *(before if i in (150, 290) else fresh(3)), *line, *(after if i in (150, 290) else fresh(3)), *fresh(30)])) for i in range(300)]
+    docs = _docs(spark, texts)
+    assert [tuple(r) for r in repeated_passages(spark, docs).collect()] == [(290, 150, 30, 51, 51)]
+
+    compared = set()
+    with_partners = passages._with_partners
+
+    def counted(words, index, how, at, link):
+        compared.update(zip(words.text[at].tolist(), link["doc"].tolist()))
+        return with_partners(words, index, how, at, link)
+
+    monkeypatch.setattr(passages, "_with_partners", counted)
+    index = passages.index_seeds(spark, docs)
+    for words in cut_words(pa.array([t for _, t in texts]), PUNCTUATION):
+        passages._passages(words, np.arange(300), index, passages.Passages())
+    assert len(compared) < 10 * len(texts)
+
+
 def test_benchmark_questions_are_found_with_other_values(spark):
     item = "A farmer in Ohio sold 12 crates of apples to Maria for 30 dollars each and then bought 12 more crates from Tom"
     other = item.replace("12", "15").replace("30", "41").replace("Ohio", "Texas").replace("Maria", "Lena").replace("Tom", "Bob")
