@@ -300,13 +300,40 @@ def chains(at: np.ndarray, there: np.ndarray, size: np.ndarray, gap_cost: float
     return out
 
 
-def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
-    """Words that agree in the best alignment of two short runs."""
-    best = np.zeros(len(b) + 1, np.int64)
-    for word in a:
-        new = np.maximum(best[1:], best[:-1] + (b == word))
+def _agreeing(a: np.ndarray, b: np.ndarray, enough: float) -> int:
+    """Words that agree in the best alignment of two short runs; 0 if it can't have ``enough``."""
+    x, y = a.tolist(), b.tolist()
+    n, same = min(len(x), len(y)), 0
+    while same < n and x[same] == y[same]:
+        same += 1
+    x, y, n = x[same:], y[same:], n - same
+    after = 0
+    while after < n and x[-1 - after] == y[-1 - after]:
+        after += 1
+    x, y, same = x[: len(x) - after], y[: len(y) - after], same + after
+    # no alignment has more agreeing words than the runs have in common
+    known = set(y)
+    common = sum(word in known for word in x)
+    if same + common < enough:
+        return 0
+    if common < 2:
+        return same + common
+    other, best = np.array(y), np.zeros(len(y) + 1, np.int64)
+    for word in x:
+        new = np.maximum(best[1:], best[:-1] + (other == word))
         best[1:] = np.maximum.accumulate(new)
-    return int(best[-1])
+    return same + int(best[-1])
+
+
+def _equal(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the equal beginning of two runs of one length."""
+    begin, size = 0, 16
+    while begin < len(a):
+        differ = a[begin : begin + size] != b[begin : begin + size]
+        if differ.any():
+            return begin + int(differ.argmax())
+        begin, size = begin + size, 4 * size
+    return len(a)
 
 
 def _align(own: np.ndarray, other: np.ndarray, matches: list[tuple[int, int, int]], how: Passages) -> list[tuple[int, int, int]]:
@@ -318,20 +345,17 @@ def _align(own: np.ndarray, other: np.ndarray, matches: list[tuple[int, int, int
             x, y = own[end:a], other[other_end:b]
             if max(len(x), len(y)) <= how.widest_gap:
                 enough = how.identity * (a + n - begin + max(0, len(y) - len(x))) - same - n
-                # no alignment has more agreeing words than the runs have in common
-                agree = _agreeing(x, y) if len(x) and len(y) and (x[:, None] == y).any(axis=1).sum() >= enough else 0
+                agree = _agreeing(x, y, enough)
                 if agree >= enough:
                     same, end, other_end = same + agree + n, a + n, b + n
                     continue
             out.append((begin, end, same))
         # equal words before the first match belong to it
         back = min(a - end, b - other_end)
-        differ = np.flatnonzero(own[a - back : a][::-1] != other[b - back : b][::-1])
-        back = int(differ[0]) if len(differ) else back
+        back = _equal(own[a - back : a][::-1], other[b - back : b][::-1])
         begin, end, other_end, same = a - back, a + n, b + n, n + back
     more = min(len(own) - end, len(other) - other_end)
-    differ = np.flatnonzero(own[end : end + more] != other[other_end : other_end + more])
-    more = int(differ[0]) if len(differ) else more
+    more = _equal(own[end : end + more], other[other_end : other_end + more])
     return [*out, (begin, end + more, same + more)]
 
 
